@@ -1,4 +1,4 @@
-"""Joins and unions shared by the operators."""
+"""Joins, unions and small tables shared by the operators."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -24,6 +24,27 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
 
 
+def as_lookup(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Mark `rows`, of which there are no more than in the scan `source`, as the smaller side of a join.
+
+    They are broadcast if the source's files are within `spark.sql.autoBroadcastJoinThreshold`, and otherwise
+    both sides are shuffled. Left alone, Spark sizes joined rows as the product of their inputs, and would rather
+    broadcast the large side if it is read with few columns.
+    """
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    file_bytes = source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.hint("broadcast" if file_bytes <= threshold else "merge")
+
+
+def spread(scanned: DataFrame, *key: str) -> DataFrame:
+    """Share a scan out by `key` if it has fewer splits than there are cores. A large scan is left alone.
+
+    JSON compresses so well that one small file can hold more text than a single task should parse.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, *key) if scanned.rdd.getNumPartitions() < cores else scanned
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A handful of rows, such as settings or metrics, as constants of the plan. No Python worker is started.
 

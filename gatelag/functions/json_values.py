@@ -77,10 +77,8 @@ def or_else(value: Column, stand_in: Column) -> Column:
 
 def whole_number(value: Column) -> Column:
     """A number cut toward zero, a boolean as 1 or 0, or a string of digits. Else, or beyond 64 bits, null."""
-    text = as_text(value)
-    return F.when(text.rlike(r"\A\s*[+-]?\d+\s*\z"), text.try_cast("bigint")).when(
-        F.schema_of_variant(value) != "STRING", F.try_variant_get(value, "$", "bigint")
-    )
+    convertible = (F.schema_of_variant(value) != "STRING") | as_text(value).rlike(r"\A\s*[+-]?\d+\s*\z")
+    return F.when(convertible, F.try_variant_get(value, "$", "bigint"))
 
 
 def json_type(variant_schema: Column) -> Column:

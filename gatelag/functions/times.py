@@ -1,4 +1,4 @@
-"""Parsing and bucketing of instants, always in UTC whatever the session's time zone."""
+"""Parsing of instants, and their UTC dates, hours and time slots."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,20 +8,17 @@ MICROS = 1_000_000
 
 # A date, optionally with a time and an offset. Spark's own cast would also accept '2025' and '14:30'.
 _ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d:\d\d)?)?\z"
-_DATE_LENGTH, _MINUTE_LENGTH = len("yyyy-MM-dd"), len("yyyy-MM-dd HH:mm")
 
 
 def parse_instant(text: Column) -> Column:
-    """The instant that ISO-style text names, UTC unless it has an offset. Null if unreadable or impossible."""
-    tail = F.substr(text, F.lit(_MINUTE_LENGTH + 1))
-    seconds = F.coalesce(F.regexp_substr(tail, F.lit(r"\A:[\d.]+")), F.lit(":00"))
-    offset = F.coalesce(F.regexp_substr(tail, F.lit(r"[Z+-].*")), F.lit("Z"))
-    spelled_out = (
-        F.when(F.octet_length(text) == _MINUTE_LENGTH, F.concat(text, F.lit(":00Z")))
-        .when(F.octet_length(text) == _DATE_LENGTH, F.concat(text, F.lit(" 00:00:00Z")))
-        .otherwise(F.concat(F.substring(text, 1, _MINUTE_LENGTH), seconds, offset))
-    )
-    return F.when(text.rlike(_ISO_INSTANT), spelled_out.try_cast("timestamp"))
+    """The instant that ISO-style text names. Null if the text is unreadable or the date impossible.
+
+    Text without an offset is in the session's time zone, which `session.configure` sets to UTC.
+    """
+    # The cast reads an offset only after seconds.
+    with_seconds = F.regexp_replace(text, r"(?<=[ T]\d\d:\d\d)(?=[Z+-])", ":00")
+    castable = F.when(F.octet_length(text) > len("yyyy-MM-dd HH:mm"), with_seconds).otherwise(text)
+    return F.when(text.rlike(_ISO_INSTANT), castable.try_cast("timestamp"))
 
 
 def slot_no(instant: Column | str, seconds: int) -> Column:

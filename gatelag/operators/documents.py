@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatelag.functions import json_values as J
-from gatelag.functions.frames import join_null_safe, union_all
+from gatelag.functions.frames import join_null_safe
 from gatelag.functions.times import MINUTE, slot_no
 from gatelag.operators.replies import explode_records, of_feeds, record_order
 from gatelag.operators.sequences import running_total
@@ -77,28 +77,28 @@ def fold_records(records: DataFrame, key: Sequence[str]) -> DataFrame:
     return patches.select("*", "origin.*", "last_record.collected_at").drop("origin")
 
 
-def address_patches(patches: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the `doc_id` that each patch applies to: the lowest of its key, or null if the key is new."""
-    return join_null_safe(patches, stored.groupBy(*key).agg(F.min("doc_id").alias("doc_id")), key, "left")
+def patched_documents(patches: DataFrame, stored: DataFrame, key: Sequence[str], ids_above: int) -> DataFrame:
+    """The documents that the patches of `fold_records` change or create. `patches` is read repeatedly.
 
+    A patch goes to the stored document with its key and the lowest `doc_id`. Without one it is a new document,
+    and those get ids greater than `ids_above` that rise with their first records.
+    """
+    others = [name for name in stored.columns if name not in key]
+    targets = stored.groupBy(*key).agg(F.min_by(F.struct(*others), "doc_id").alias("target"))
+    minute = slot_no("first_record.collected_at", MINUTE)
+    numbered = running_total(patches, "number", F.lit(1), key=[], order=["first_record"], slice_by=minute)
+    patch = F.struct(*_PATCH_COLUMNS, (F.col("number") + ids_above).alias("doc_id")).alias("patch")
+    joined = join_null_safe(numbered.select(*key, patch), targets.select(*key, "target.*"), key, "left")
+    return _overlay(joined).select(*stored.columns)
 
-def apply_patches(stored: DataFrame, addressed: DataFrame, ids_above: int | None = None) -> DataFrame:
-    """All documents after the `address_patches`: untouched, patched and new ones.
 
-    New documents are numbered from `ids_above` in order of first record, or keep a null `doc_id` without it.
-    """
-    patches = addressed.where(F.col("doc_id").isNotNull())
-    new = addressed.where(F.col("doc_id").isNull())
-    if ids_above is not None:
-        minute = slot_no("first_record.collected_at", MINUTE)
-        new = running_total(new, "doc_id", F.lit(1), key=[], order=["first_record"], slice_by=minute)
-        new = new.withColumn("doc_id", F.col("doc_id") + ids_above)
-    joined = stored.join(patches.select("doc_id", F.struct(*_PATCH_COLUMNS).alias("patch")), "doc_id", "left")
-    return union_all([_overlay(joined), new])
+def merge_documents(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The whole collection: the `patched_documents`, and the stored ones that they leave untouched."""
+    return stored.join(changed.select("doc_id"), "doc_id", "left_anti").unionByName(changed)
 
 
 def _overlay(joined: DataFrame) -> DataFrame:
-    """Lay each row's `patch` over its document. Rows without a patch pass through unparsed."""
+    """Lay each row's `patch` over its document, which is all null if new. Drop those that stay as they are."""
     patch, newer = F.col("patch"), F.col("newer")
 
     def is_later(order: Column, than: Column) -> Column:
@@ -113,13 +113,16 @@ def _overlay(joined: DataFrame) -> DataFrame:
     old_orders = F.col("field_orders")
     newer_orders = F.map_filter(patch["field_orders"], lambda name, order: is_later(order, old_orders[name]))
     merged_doc = F.to_json(combined(J.field_map("doc"), J.field_map(patch["doc"])))
-    is_latest = is_later(patch["last_record"], F.col("last_record"))
+    is_new, is_latest = F.col("doc_id").isNull(), is_later(patch["last_record"], F.col("last_record"))
+    # A document that was stored before any record has no first record, and never gets one.
+    is_earliest = is_new | (patch["first_record"] < F.col("first_record"))
     changes = {
-        "doc": F.when(F.size(newer) > 0, merged_doc).otherwise(F.col("doc")),
-        "field_orders": F.coalesce(combined(old_orders, newer), newer, old_orders),
-        # A document that was stored before any record has no first record, and never gets one.
-        "first_record": F.when(F.col("first_record").isNotNull(), F.least("first_record", patch["first_record"])),
+        "doc_id": F.coalesce("doc_id", patch["doc_id"]),
+        "doc": F.when(is_new, patch["doc"]).otherwise(merged_doc),
+        "field_orders": F.coalesce(combined(old_orders, newer), newer),
+        "first_record": F.when(is_earliest, patch["first_record"]).otherwise(F.col("first_record")),
     }
     for name in ("last_record", *_LINEAGE):
         changes[name] = F.when(is_latest, patch[name]).otherwise(F.col(name))
-    return joined.withColumn("newer", newer_orders).withColumns(changes).drop("patch", "newer")
+    compared = joined.withColumn("newer", newer_orders)
+    return compared.where(is_latest | is_earliest | (F.size(newer) > 0)).withColumns(changes)

@@ -76,9 +76,8 @@ def classify_responses(replies: DataFrame) -> DataFrame:
 
 
 def failed_replies(replies: DataFrame) -> DataFrame:
-    """One row per reply that ended in a transport or API error."""
-    failed = classify_responses(replies).where(F.col("outcome").isin(*FAILURES))
-    return distinct_replies(failed.drop("payload"))
+    """The replies that ended in a transport or API error."""
+    return classify_responses(replies).where(F.col("outcome").isin(*FAILURES)).drop("payload")
 
 
 def quota_stops(classified: DataFrame) -> DataFrame:

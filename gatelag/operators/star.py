@@ -1,12 +1,13 @@
 """Joins along the warehouse's star schema.
 
-`flights` grows with the data, so nothing here asks for a broadcast: Spark broadcasts a side if its size
-allows, and otherwise shuffles it and splits hot keys. Reports total the facts per flight before they join.
+`flights` grows with the data, so it is broadcast to the facts only behind a check of its size. Beyond that
+both are shuffled, and adaptive execution splits hot flights. Reports total the facts per flight before they join.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatelag.functions.frames import as_lookup
 from gatelag.schemas import Warehouse
 
 
@@ -31,7 +32,7 @@ def described_flights(
         if role:
             members = dimension.select(dimension.columns[0], "iata_code", "name")
             flights = flights.join(members.toDF(link, role, f"{role}_name"), link, how)
-    return flights
+    return as_lookup(flights, warehouse.flights)
 
 
 def reported_flights(warehouse: Warehouse) -> DataFrame:

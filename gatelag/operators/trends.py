@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatelag.functions.frames import join_null_safe, union_all
+from gatelag.functions.frames import as_lookup, join_null_safe, union_all
 from gatelag.functions.text import filled
 from gatelag.functions.times import DAY, HOUR, MICROS, utc_date, utc_month
 from gatelag.operators import star
@@ -142,7 +142,7 @@ def inbound_delay_context(warehouse: Warehouse) -> DataFrame:
     they are due and leave it three hours later; departures read the sum off. Each airport and day has a sum
     of its own, so arrivals of the last hours of a day are entered into the next day's as well.
     """
-    facts = warehouse.flight_delays.join(warehouse.flights, "flight_id")
+    facts = warehouse.flight_delays.join(as_lookup(warehouse.flights, warehouse.flights), "flight_id")
     at, day = F.col("at"), F.expr(f"(at - pmod(at, {DAY * MICROS})) div {DAY * MICROS}")
     departures = facts.where(F.col("dep_airport_id").isNotNull()).select(
         "delay_id", "dep_airport_id", "dep_delay", F.unix_micros("dep_time_utc").alias("at")

@@ -8,11 +8,11 @@ before the shuffle. New rows get ids greater than `ids_above`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatelag.functions.frames import join_null_safe, union_all
+from gatelag.functions.frames import as_lookup, join_null_safe, union_all
 from gatelag.functions.text import empty_to_null
 from gatelag.operators.conform import valid_rows
 from gatelag.operators.sequences import assign_surrogate_keys
-from gatelag.schemas import Warehouse
+from gatelag.schemas import RECORD_ORDER, Warehouse
 
 FLIGHT_KEY = ["flight_iata", "dep_iata", "arr_iata"]
 FACT_KEY = ["flight_id", "dep_time_utc"]
@@ -33,14 +33,18 @@ LINKS = {"dep_airport_id": "dep_iata", "arr_airport_id": "arr_iata", "airline_id
 AIRPORT_LINKS = ["dep_airport_id", "arr_airport_id"]
 
 
+def _load_order() -> Column:
+    return F.struct("collected_at", "first_record", "doc_id")
+
+
 def loadable(judged: DataFrame) -> DataFrame:
     """The valid rows, with the order in which their documents were `inserted` and are to be `applied`.
 
     Collected documents follow those stored before any record, in the order of their first record.
     """
-    inserted = F.struct(*(name for name in ("first_record", "doc_id") if name in judged.columns))
-    rows = valid_rows(judged).withColumn("inserted", inserted)
-    return rows.withColumn("applied", F.struct("collected_at", "inserted"))
+    if "first_record" not in judged.columns:
+        judged = judged.withColumn("first_record", F.lit(None).cast(RECORD_ORDER))
+    return valid_rows(judged).withColumns({"inserted": F.struct("first_record", "doc_id"), "applied": _load_order()})
 
 
 def loadable_delays(judged: DataFrame) -> DataFrame:
@@ -52,8 +56,8 @@ def last_non_null(name: str, order: str) -> Column:
     return F.max_by(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(name)
 
 
-def mentions(delays: DataFrame, *by: str) -> DataFrame:
-    """The airports and airlines that delay rows name: one row per `kind`, IATA code, ICAO code and `by`."""
+def mentions(delays: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The airports and airlines that delay rows or `earlier` mentions name, per `kind`, IATA and ICAO code."""
     roles = (("airport", "dep"), ("airport", "arr"), ("airline", "airline"))
     named = [
         F.struct(
@@ -65,12 +69,16 @@ def mentions(delays: DataFrame, *by: str) -> DataFrame:
         for place, (kind, prefix) in enumerate(roles)
     ]
     codes = [f"{prefix}_{system}" for _, prefix in roles for system in ("iata", "icao")]
-    routes = delays.groupBy(*by, *codes).agg(F.count("*").alias("n"), F.max("applied").alias("applied"))
-    return (
-        routes.select(*by, "n", "applied", F.inline(F.array(*named)))
+    routes = delays.groupBy(*codes).agg(F.count("*").alias("n_mentions"), F.max(_load_order()).alias("last"))
+    found = (
+        routes.select("n_mentions", "last", F.inline(F.array(*named)))
         .where(F.col("iata_code").isNotNull())
-        .groupBy(*by, "kind", "iata_code", "icao_code")
-        .agg(F.sum("n").alias("n_mentions"), F.max(F.struct("applied", "place")).alias("last_mention"))
+        .withColumn("last_mention", F.struct("last", "place"))
+    )
+    return (
+        union_all([found] if earlier is None else [found, earlier])
+        .groupBy("kind", "iata_code", "icao_code")
+        .agg(F.sum("n_mentions").alias("n_mentions"), F.max("last_mention").alias("last_mention"))
     )
 
 
@@ -121,7 +129,7 @@ def resolve_flights(delays: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     routed = _routed(warehouse.flights, warehouse.airports)
     lowest = routed.groupBy(*FLIGHT_KEY).agg(F.min("flight_id").alias("flight_id"))
-    return join_null_safe(delays, lowest, FLIGHT_KEY, "left")
+    return join_null_safe(delays, as_lookup(lowest, warehouse.flights), FLIGHT_KEY, "left")
 
 
 def with_airport_codes(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -150,24 +158,22 @@ def new_flights(delays: DataFrame, warehouse: Warehouse, ids_above: int) -> Data
     return assign_surrogate_keys(linked, "flight_id", FLIGHT_KEY, ids_above).select(*warehouse.flights.columns)
 
 
-def fact_changes(resolved: DataFrame, facts: DataFrame) -> DataFrame:
-    """One row per fact that `resolve_flights` rows name, with the last row's values.
+def last_claims(resolved: DataFrame) -> DataFrame:
+    """One row per fact that rows of `resolve_flights` name, with the last row's values, nulls included."""
+    last = F.max_by(F.struct(*FACT_VALUES), "applied").alias("last")
+    return resolved.groupBy(*FACT_KEY).agg(last).select(*FACT_KEY, "last.*")
 
-    `delay_id` is the stored fact's, and `change` says whether this is an insert, an update or the same.
-    """
+
+def fact_changes(claimed: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add to `last_claims` the stored fact's `delay_id`, and the `change`: 'insert', 'update' or 'same'."""
     values = F.struct(*FACT_VALUES)
-    claimed = resolved.groupBy(*FACT_KEY).agg(F.max_by(values, "applied").alias("new"))
     stored = facts.groupBy(*FACT_KEY).agg(
-        F.min("delay_id").alias("delay_id"), F.min_by(values, "delay_id").alias("old")
-    )
-    change = F.when(F.col("delay_id").isNull(), "insert").when(F.col("new") == F.col("old"), "same")
-    return claimed.join(stored, FACT_KEY, "left").select(
-        "delay_id", *FACT_KEY, "new.*", change.otherwise("update").alias("change")
+        F.min("delay_id").alias("delay_id"), F.min_by(values, "delay_id").alias("stored")
     )
+    change = F.when(F.col("delay_id").isNull(), "insert").when(values == F.col("stored"), "same")
+    return claimed.join(stored, FACT_KEY, "left").withColumn("change", change.otherwise("update")).drop("stored")
 
 
-def apply_fact_changes(facts: DataFrame, changes: DataFrame, ids_above: int) -> DataFrame:
-    """The facts after `fact_changes`. Nothing is deleted, and an updated fact keeps its id."""
-    updates, inserts = (changes.where(F.col("change") == change).drop("change") for change in ("update", "insert"))
-    untouched = facts.join(updates.select("delay_id"), "delay_id", "left_anti")
-    return union_all([untouched, updates, assign_surrogate_keys(inserts, "delay_id", FACT_KEY, ids_above)])
+def changed_facts(changes: DataFrame, ids_above: int) -> DataFrame:
+    """The facts to write. An updated one keeps its id."""
+    return assign_surrogate_keys(changes.where(F.col("change") != "same"), "delay_id", FACT_KEY, ids_above)

@@ -1,8 +1,8 @@
 """The loader: validate raw documents and upsert them into the warehouse, in one commit.
 
-The warehouse remembers which folders of the delays collection it has loaded, and a load reads only the
-departure periods that changed since. The outcome is that of reloading every document: all documents of one
-fact lie in one period, and what the other periods say about airports and airlines is kept in `mentions`.
+The warehouse remembers how far it has loaded the delays collection. A load parses only the documents written
+since, and those that name the same flight and instant, which may have to take a fact back. What earlier
+documents said about airports and airlines is kept in the table `mentions`.
 """
 
 import logging
@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelag import schemas
-from gatelag.functions.frames import union_all
+from gatelag.functions.frames import join_null_safe, union_all
 from gatelag.operators import conform, upserts
 from gatelag.operators.replies import REFERENCE_FEEDS
 from gatelag.running import concurrently, only_run
 from gatelag.sources.raw import DEFAULT_COLLECTIONS, Collections
 from gatelag.sources.scratch import Scratch
-from gatelag.sources.store import Periods, Store, Table
+from gatelag.sources.store import Store, Table
 from gatelag.sources.warehouse import AIRLINES, AIRPORTS, FLIGHT_DELAYS, FLIGHTS, TABLES, warehouse_of
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,7 @@ QUARANTINED_COLUMNS = (*schemas.DOCUMENTS.names, "reason")
 QUARANTINE = Table(
     "quarantine",
     schemas.struct(*schemas.DOCUMENTS, collection=schemas.TEXT, reason=schemas.TEXT, fingerprint=schemas.TEXT),
+    key=("fingerprint",),
     dated_by="collected_at",
 )
 
@@ -40,11 +41,10 @@ def create_warehouse(
 ) -> Store:
     """Create each table that is absent, with the rows of the dataset `seed` or else empty."""
     store = Store(spark, warehouse_dir, seed, period)
-    absent = [table for table in TABLES if not store.has(table)]
-    if absent:
-        concurrently(spark, [partial(store.replace, table, store.read(table)) for table in absent])
-        store.commit()
-    return store
+    if all(map(store.has, TABLES)):
+        return store
+    concurrently(spark, [partial(store.create, table) for table in TABLES])
+    return store.commit()
 
 
 def run_load(
@@ -67,18 +67,17 @@ def run_load(
 
 def load(raw: Store, store: Store, collections: Collections = DEFAULT_COLLECTIONS) -> Store:
     """Load what `raw` holds and the warehouse has not seen. Returns the warehouse's `store`, yet to commit."""
-    periods = _unloaded_periods(raw, store, collections.table("delays"))
     with Scratch(store.spark) as scratch:
-        judged = judge_collections(raw, collections, periods=periods)
-        judged["delays"] = keep_parsed(judged["delays"], scratch)
-        delays = upserts.loadable_delays(judged["delays"])
-        verdicts = union_all(judged.values())
+        judged = judge_collections(raw, collections, REFERENCE_FEEDS)
+        waiting = judge(_waiting_delays(raw, store, collections.table("delays")), "delays", collections)
+        parse = partial(keep_parsed, waiting, scratch)
+        parsed, *_ = concurrently(store.spark, [parse, *(partial(store.create, table) for table in TABLES)])
+        verdicts, delays = union_all([parsed, *judged.values()]), upserts.loadable_delays(parsed)
 
         def load_tables() -> None:
-            members = upserts.infer_dimension_members(_update_mentions(store, delays, periods))
-            load_dimensions(store, {feed: judged[feed] for feed in REFERENCE_FEEDS}, members)
+            load_dimensions(store, judged, delays)
             load_flights(store, delays)
-            load_facts(store, delays, scratch, periods)
+            load_facts(store, delays, scratch)
 
         def count() -> dict[str, int]:
             return conform.load_summary(verdicts).first().asDict()
@@ -89,22 +88,16 @@ def load(raw: Store, store: Store, collections: Collections = DEFAULT_COLLECTION
     return store
 
 
+def judge(documents: DataFrame, feed: str, collections: Collections = DEFAULT_COLLECTIONS) -> DataFrame:
+    """A feed's documents typed and judged, and marked with their `feed` and `collection`."""
+    validate = conform.validate_delays if feed == "delays" else conform.validate_references
+    return validate(documents).withColumns({"feed": F.lit(feed), "collection": F.lit(collections.name(feed))})
+
+
 def judge_collections(
-    raw: Store,
-    collections: Collections = DEFAULT_COLLECTIONS,
-    feeds: Sequence[str] = LOADED_FEEDS,
-    periods: Periods = None,
+    raw: Store, collections: Collections = DEFAULT_COLLECTIONS, feeds: Sequence[str] = LOADED_FEEDS
 ) -> dict[str, DataFrame]:
-    """Each feed's typed and judged documents, marked with `feed` and `collection`. `periods` limits the delays."""
-    judged = {}
-    for feed in feeds:
-        table = collections.table(feed)
-        if feed == "delays":
-            rows = conform.validate_delays(raw.read(table, periods))
-        else:
-            rows = conform.validate_references(raw.read(table))
-        judged[feed] = rows.withColumns({"feed": F.lit(feed), "collection": F.lit(table.name)})
-    return judged
+    return {feed: judge(raw.read(collections.table(feed)), feed, collections) for feed in feeds}
 
 
 def keep_parsed(judged: DataFrame, scratch: Scratch) -> DataFrame:
@@ -117,16 +110,17 @@ def quarantine(store: Store, judged: DataFrame) -> None:
     """Keep every rejected state of a document once, whole and with its reason."""
     rejected = conform.rejected_rows(judged).select("collection", *QUARANTINED_COLUMNS)
     fingerprint = F.sha2(F.to_json(F.struct("collection", "doc_id", F.unix_micros("collected_at"), "doc")), 256)
-    store.append_unseen(QUARANTINE, rejected.withColumn("fingerprint", fingerprint), ["fingerprint"])
+    store.append(QUARANTINE, store.unseen(QUARANTINE, rejected.withColumn("fingerprint", fingerprint)))
 
 
-def load_dimensions(store: Store, judged: dict[str, DataFrame], members: DataFrame) -> None:
-    """Upsert the dimension of each reference feed in `judged`, then the members inferred from delays."""
+def load_dimensions(store: Store, judged: dict[str, DataFrame], delays: DataFrame) -> None:
+    """Upsert the dimension of each reference feed in `judged`, and then the members that delay rows mention."""
+    earlier = store.read(MENTIONS) if store.has(MENTIONS) else None
+    members = upserts.infer_dimension_members(store.replace(MENTIONS, upserts.mentions(delays, earlier)))
 
     def load_one(feed: str) -> None:
         kind, table = DIMENSIONS[feed]
-        references = upserts.loadable(judged[feed])
-        inferred = members.where(F.col("kind") == kind)
+        references, inferred = upserts.loadable(judged[feed]), members.where(F.col("kind") == kind)
         store.replace(table, upserts.upsert_dimension(store.read(table), references, inferred, store.max_id(table)))
 
     concurrently(store.spark, [partial(load_one, feed) for feed in judged])
@@ -134,36 +128,25 @@ def load_dimensions(store: Store, judged: dict[str, DataFrame], members: DataFra
 
 def load_flights(store: Store, delays: DataFrame) -> None:
     """Add the flights that the warehouse lacks. Their airports and airlines must have been loaded."""
-    store.append(FLIGHTS, upserts.new_flights(delays, warehouse_of(store, periods=()), store.max_id(FLIGHTS)))
+    store.append(FLIGHTS, upserts.new_flights(delays, warehouse_of(store), store.max_id(FLIGHTS)))
 
 
-def load_facts(store: Store, delays: DataFrame, scratch: Scratch, periods: Periods = None) -> DataFrame:
-    """Upsert the facts of delay rows that lie in those periods, and return the `fact_changes`.
-
-    Their flights must have been loaded. Only periods in which a fact really changes are rewritten.
-    """
-    warehouse = warehouse_of(store, periods)
-    resolved = upserts.resolve_flights(delays, warehouse)
-    changes = scratch.keep(upserts.fact_changes(resolved, warehouse.flight_delays))
-    touched = store.periods_touched(FLIGHT_DELAYS, changes.where(F.col("change") != "same"))
-    facts = upserts.apply_fact_changes(store.read(FLIGHT_DELAYS, touched), changes, store.max_id(FLIGHT_DELAYS))
-    store.replace(FLIGHT_DELAYS, facts, touched)
+def load_facts(store: Store, delays: DataFrame, scratch: Scratch) -> DataFrame:
+    """Write the facts that are new or changed, and return all `fact_changes`. Their flights must be loaded."""
+    claimed = scratch.keep(upserts.last_claims(upserts.resolve_flights(delays, warehouse_of(store))))
+    changes = upserts.fact_changes(claimed, store.matching(FLIGHT_DELAYS, claimed, upserts.FACT_KEY))
+    store.upsert(FLIGHT_DELAYS, upserts.changed_facts(changes, store.max_id(FLIGHT_DELAYS)))
     return changes
 
 
-def _unloaded_periods(raw: Store, store: Store, table: Table) -> Periods:
-    """The periods whose folders differ from those of the last load, which these now replace in the notes."""
-    source, current = f"{raw.folder}/{table.name}", raw.folders(table)
-    before = store.notes.get("loaded", {})
-    store.notes["loaded"] = {"source": source, "folders": current}
-    if not raw.has(table) or raw.period != store.period or before.get("source") != source:
-        return None
-    return {period for period, folders in current.items() if before["folders"].get(period) != folders}
-
-
-def _update_mentions(store: Store, delays: DataFrame, periods: Periods) -> DataFrame:
-    mentioned = upserts.mentions(delays.withColumn("period", store.period_of("dep_time_utc")), "period")
-    if periods is not None:
-        mentioned = mentioned.unionByName(store.read(MENTIONS).where(~F.col("period").isin(*periods)))
-    store.replace(MENTIONS, mentioned)
-    return store.read(MENTIONS)
+def _waiting_delays(raw: Store, store: Store, table: Table) -> DataFrame:
+    """The delay documents to load, all of them the first time. Notes in `store` that they are loaded."""
+    source = f"{raw.folder}/{table.name}"
+    loaded = store.notes.get("loaded", {}).get(source)
+    store.notes["loaded"] = {source: raw.write_count(table)}
+    if not loaded:
+        return raw.read(table)
+    written = raw.written_after(table, loaded).withColumn("departs", table.instant())
+    stored = raw.read(table, raw.periods_of(table, written)).withColumn("departs", table.instant())
+    departure = ["flight_iata", "departs"]
+    return join_null_safe(stored, written.select(*departure), departure, "left_semi").drop("departs")

@@ -28,14 +28,9 @@ def read_report(spark: SparkSession, report_dir: str, name: str) -> DataFrame:
 def publish_reports(warehouse: Warehouse, store: Store, filters: DataFrame | None = None) -> None:
     """Write all report tables from a single pass over the facts, and commit."""
     filters = reports.DashboardFilter().as_table(store.spark) if filters is None else filters
-
-    def publish(name: str, rows: DataFrame) -> DataFrame:
-        store.replace(Table(name), rows)
-        return store.read(Table(name))
-
-    hourly = publish("hourly_totals", reports.hourly_totals(warehouse))
+    hourly = store.replace(Table("hourly_totals"), reports.hourly_totals(warehouse))
     pairs = reports.pair_stats(hourly)
-    kept = publish("pairs", reports.filter_pairs(pairs, filters))
+    kept = store.replace(Table("pairs"), reports.filter_pairs(pairs, filters))
     tables = {
         "all_pairs": partial(reports.ranked_pairs, pairs),
         "filter_options": partial(reports.filter_options, pairs),

@@ -1,6 +1,7 @@
 """Queries on the landed replies and the raw collections."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from gatelag.operators import departures, discovery, documents, monitoring, qual
 from gatelag.operators import replies as R
 from gatelag.plans.collect import run_collection
 from gatelag.plans.exchange import run_export, run_import
+from gatelag.running import concurrently
 from gatelag.sources.datasets import read_table, table_path
-from gatelag.sources.raw import DEFAULT_COLLECTIONS, merge_key, scan_collections, scan_raw_documents
+from gatelag.sources.raw import DEFAULT_COLLECTIONS, merge_key, scan_collections
 from gatelag.sources.scratch import Scratch, materialize
 from gatelag.sources.store import Store
 
@@ -30,13 +32,16 @@ def _texts(fields: str, *names: str) -> list[Column]:
 
 def _merged(spark: SparkSession, data_dir: str, feed: str, records: DataFrame) -> DataFrame:
     """A feed's stored documents after its records, with their `collection`, `stored_id` and parsed `fields`."""
-    stored, key = scan_raw_documents(spark, data_dir, feed), merge_key(feed)
-    addressed = materialize(documents.address_patches(documents.fold_records(records, key), stored, key))
-    return documents.apply_patches(stored, addressed).select(
-        "*",
-        F.lit(DEFAULT_COLLECTIONS.name(feed)).alias("collection"),
-        F.col("doc_id").alias("stored_id"),
-        once(J.field_map("doc")).alias("fields"),
+    raw, table, key = Store(spark, data_dir), DEFAULT_COLLECTIONS.table(feed), merge_key(feed)
+    patches = materialize(documents.fold_records(records, key))
+    changed = documents.patched_documents(patches, raw.matching(table, patches, key), key, raw.max_id(table))
+    merged = documents.merge_documents(raw.read(table), materialize(changed))
+    return merged.withColumn("fields", once(J.field_map("doc"))).select(
+        F.lit(table.name).alias("collection"),
+        F.when(F.col("first_record").isNull(), F.col("doc_id")).alias("stored_id"),
+        *_texts("fields", *key),
+        *("airport", "collected_at", "fields"),
+        F.when(F.size("fields") > 0, F.col("doc")).otherwise("{}").alias("doc"),
     )
 
 
@@ -74,8 +79,8 @@ def first_reference_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored flight and delay documents, patched with the landed records and joined by unseen departures."""
     replies = _replies(spark, data_dir)
-    merged = union_all(_merged(spark, data_dir, feed, documents.event_records(replies, feed)) for feed in R.EVENT_FEEDS)
-    return merged.select(
+    merges = [partial(_merged, spark, data_dir, feed, documents.event_records(replies, feed)) for feed in R.EVENT_FEEDS]
+    return union_all(concurrently(spark, merges)).select(
         *("collection", "stored_id", *documents.EVENT_KEY, "airport", "collected_at"),
         *_texts("fields", "status"),
         F.size("fields").alias("n_fields"),
@@ -87,10 +92,10 @@ def merge_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_raw_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored airport and airline documents, patched with the landed records and joined by unseen codes."""
     first = R.first_reference_records(R.reference_replies(_replies(spark, data_dir)))
-    merged = union_all(
-        _merged(spark, data_dir, feed, documents.reference_records(first, feed)) for feed in R.REFERENCE_FEEDS
-    )
-    return merged.select(
+    merges = [
+        partial(_merged, spark, data_dir, feed, documents.reference_records(first, feed)) for feed in R.REFERENCE_FEEDS
+    ]
+    return union_all(concurrently(spark, merges)).select(
         *("collection", "stored_id", "iata_code"),
         *_texts("fields", "icao_code", "name"),
         F.size("fields").alias("n_fields"),

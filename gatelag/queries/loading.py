@@ -40,8 +40,8 @@ def _loaded_facts(store: Store, data_dir: str) -> DataFrame:
 
 def _upsert_dimension(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     store, _ = _working_copy(spark, data_dir)
-    members = upserts.infer_dimension_members(upserts.mentions(_valid_delays(spark, data_dir)))
-    load.load_dimensions(store, load.judge_collections(Store(spark, data_dir), feeds=[feed]), members)
+    references = load.judge_collections(Store(spark, data_dir), feeds=[feed])
+    load.load_dimensions(store, references, _valid_delays(spark, data_dir))
     _, table = load.DIMENSIONS[feed]
     written = _with_stored_id(store.commit().read(table), data_dir, table)
     first = F.min(F.struct("stored_id", "icao_code", "name")).alias("first")
@@ -53,7 +53,7 @@ def _load_flights(store: Store, scratch: Scratch, data_dir: str) -> DataFrame:
     judged = conform.validate_delays(read_table(store.spark, data_dir, "delays_raw"))
     delays = upserts.loadable_delays(load.keep_parsed(judged, scratch))
     references = load.judge_collections(Store(store.spark, data_dir), feeds=list(load.DIMENSIONS))
-    load.load_dimensions(store, references, scratch.keep(upserts.infer_dimension_members(upserts.mentions(delays))))
+    load.load_dimensions(store, references, delays)
     load.load_flights(store, delays)
     return delays
 
@@ -125,7 +125,7 @@ def upsert_flight_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the facts of the delay documents, and show for each whether it is new, changed or the same."""
     store, scratch = _working_copy(spark, data_dir)
     changes = load.load_facts(store, _load_flights(store, scratch, data_dir), scratch)
-    described = star.described_facts(warehouse_of(store.commit(), periods=())._replace(flight_delays=changes))
+    described = star.described_facts(warehouse_of(store.commit())._replace(flight_delays=changes))
     stored_id = F.col("delay_id").alias("stored_id")
     return described.select(*upserts.FLIGHT_KEY, "dep_time_utc", stored_id, "change", *upserts.FACT_VALUES)
 

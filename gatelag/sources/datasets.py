@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gatelag import schemas
+from gatelag.functions.frames import spread
 from gatelag.session import configure
 
+# The tables that hold much JSON text, and the keys by which to share out its parsing.
+_JSON_TABLES = {"api_responses": ["run_id", "request_no"], "flights_raw": ["doc_id"], "delays_raw": ["doc_id"]}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -32,7 +36,7 @@ def follow(
 
 def scan_responses(spark: SparkSession, landing_dir: str, file_format: str = "parquet") -> DataFrame:
     """The landed API replies, one row each, with the body still unparsed."""
-    return scan(spark, landing_dir, schemas.REPLIES, file_format)
+    return spread(scan(spark, landing_dir, schemas.REPLIES, file_format), *_JSON_TABLES["api_responses"])
 
 
 def follow_responses(
@@ -43,7 +47,8 @@ def follow_responses(
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return scan(spark, table_path(data_dir, name), schemas.BY_TABLE[name])
+    rows = scan(spark, table_path(data_dir, name), schemas.BY_TABLE[name])
+    return spread(rows, *_JSON_TABLES[name]) if name in _JSON_TABLES else rows
 
 
 def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

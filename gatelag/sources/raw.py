@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from gatelag import schemas
-from gatelag.functions.frames import union_all
+from gatelag.functions.frames import spread, union_all
 from gatelag.functions.times import parse_instant
 from gatelag.operators.documents import EVENT_KEY, REFERENCE_KEY, with_key
 from gatelag.operators.replies import EVENT_FEEDS, REFERENCE_FEEDS
@@ -26,6 +26,10 @@ def scheduled_departure() -> Column:
     return parse_instant(F.col("dep_time_utc"))
 
 
+def _keyed_events(documents: DataFrame) -> DataFrame:
+    return with_key(spread(documents, "doc_id"), EVENT_KEY)
+
+
 @dataclass(frozen=True)
 class Collections:
     """The name of each feed's collection."""
@@ -48,8 +52,9 @@ class Collections:
             last_record=schemas.RECORD_ORDER,
             field_orders=MapType(schemas.TEXT, schemas.RECORD_ORDER),
         )
-        dated_by = scheduled_departure if feed in EVENT_FEEDS else None
-        return Table(self.name(feed), schema, dated_by, "doc_id", partial(with_key, key=key))
+        if feed in EVENT_FEEDS:
+            return Table(self.name(feed), schema, ("doc_id",), scheduled_departure, _keyed_events)
+        return Table(self.name(feed), schema, ("doc_id",), from_seed=partial(with_key, key=key))
 
 
 DEFAULT_COLLECTIONS = Collections()

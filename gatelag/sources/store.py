@@ -1,20 +1,20 @@
 """Parquet tables that are published together.
 
-Parquet can neither update a row nor replace several folders at once. So a job writes the periods that it
-changed to new folders, and then one small commit note that lists the current folders of every table.
-Readers see all of a job's changes or none, a job that stops leaves nothing to repair, and nothing is ever
-overwritten or deleted.
+Parquet can neither update a row nor replace several folders at once. So a job writes its new and changed rows
+to new folders, and then one small commit note that lists the current folders of every table. Readers see all
+of a job's changes or none, a job that stops leaves nothing to repair, and nothing is overwritten or deleted.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gatelag.functions.frames import join_null_safe, literal_rows
+from gatelag.functions.frames import join_null_safe, literal_rows, union_all
 from gatelag.functions.times import utc_date
 from gatelag.session import configure
 from gatelag.sources.datasets import table_path
@@ -23,8 +23,8 @@ from gatelag.sources.files import CommitLog, Location
 UNDATED = "undated"
 PERIOD_LENGTHS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 
-# A period that has been appended to this often is rewritten as one folder.
-MAX_FOLDERS_PER_PERIOD = 24
+# A period that has been written to this often is rewritten as one folder.
+MAX_FOLDERS_PER_PERIOD = 48
 
 Periods = Collection[str] | None
 
@@ -33,16 +33,22 @@ Periods = Collection[str] | None
 class Table:
     """How a table is laid out.
 
-    `dated_by` is the instant that partitions it: a column name, or a function that builds the expression.
-    The greatest `id_column` ever written is remembered. `from_seed` adds columns that a dataset lacks.
+    `key` identifies a row. `dated_by` is the instant that partitions the table, as a column name or a function
+    that builds the expression; it must never change for a key. `from_seed` adds columns that a dataset lacks.
+    Without a `schema` the table takes that of the rows written to it.
     """
 
     name: str
     schema: StructType | None = None
+    key: tuple[str, ...] = ()
     dated_by: str | Callable[[], Column] | None = None
-    id_column: str | None = None
     from_seed: Callable[[DataFrame], DataFrame] | None = None
 
+    @property
+    def id_column(self) -> str:
+        (name,) = self.key
+        return name
+
     def instant(self) -> Column:
         return F.col(self.dated_by) if isinstance(self.dated_by, str) else self.dated_by()
 
@@ -51,25 +57,23 @@ class Store:
     """The tables in `folder` as last committed, plus the changes made through this object.
 
     A table that was never written is read from the dataset `seed` (by default `folder` itself), or else is
-    empty. `period` is 'month' or 'day', and is fixed by the first commit. Wherever a method takes periods,
-    None means all of them.
+    empty. `period` is 'month' or 'day'. Both are fixed by the first commit. Wherever a method takes periods,
+    None means all of them. Different tables may be written from different threads.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed: str | None = None, period: str = "month"):
         if period not in PERIOD_LENGTHS:
             raise ValueError(f"period must be one of {sorted(PERIOD_LENGTHS)}, not {period!r}")
-        if seed and not Location(spark, seed).exists():
-            raise FileNotFoundError(f"no dataset at {seed}")
         self.spark = configure(spark)
         self.folder = str(folder)
         self._log = CommitLog(spark, self.folder)
         self.version = self._log.latest_version()
-        first = {"period": period, "seed": seed and str(seed), "tables": {}, "notes": {}}
-        self._state = self._log.read(self.version) if self.version else first
-
-    @property
-    def period(self) -> str:
-        return self._state["period"]
+        if self.version:
+            self._state = self._log.read(self.version)
+        elif seed and not Location(spark, seed).exists():
+            raise FileNotFoundError(f"no dataset at {seed}")
+        else:
+            self._state = {"period": period, "seed": seed and str(seed), "tables": {}, "notes": {}}
 
     @property
     def notes(self) -> dict:
@@ -79,64 +83,75 @@ class Store:
     def has(self, table: Table) -> bool:
         return table.name in self._state["tables"]
 
-    def folders(self, table: Table) -> dict[str, list[str]]:
-        """The current folders of each period. They differ between two commits if the period was written."""
-        return dict(self._state["tables"][table.name]["folders"]) if self.has(table) else {}
-
     def read(self, table: Table, periods: Periods = None) -> DataFrame:
-        """The table, or at least its rows of those periods."""
+        """The table, or at least its rows of those periods. Only periods with updates cost a join."""
         if not self.has(table):
             return self._read_seed(table)
-        chosen = [names for period, names in self.folders(table).items() if periods is None or period in periods]
-        return self._read_folders(table, [name for names in chosen for name in names])
+        parts = [part for part in self._parts(table) if periods is None or part["period"] in periods]
+        updated = {part["period"] for part in parts if part["updates"]}
+        settled = self._scan(table, (part for part in parts if part["period"] not in updated))
+        if not updated:
+            return settled
+        older = self._scan(table, (part for part in parts if part["period"] in updated and not part["updates"]))
+        updates = self._scan(table, (part for part in parts if part["updates"]))
+        updates = updates.withColumn("_file", F.col("_metadata.file_path"))
+        newest = updates.groupBy(*table.key).agg(F.max("_file").alias("_file"))
+        current = updates.join(newest, [*table.key, "_file"], "left_semi").drop("_file")
+        return union_all([settled, older.join(updates, list(table.key), "left_anti"), current])
+
+    def write_count(self, table: Table) -> int:
+        return self._state["tables"][table.name]["writes"] if self.has(table) else 0
+
+    def written_after(self, table: Table, write_count: int) -> DataFrame:
+        """Every row that changed since the table had that `write_count`, among outdated and unchanged ones."""
+        return self._scan(table, (part for part in self._parts(table) if part["write"] > write_count))
 
     def max_id(self, table: Table) -> int:
-        if self.has(table):
-            return self._state["tables"][table.name]["max_id"]
-        return self.read(table).agg(F.max(table.id_column)).first()[0] or 0
-
-    def period_of(self, instant: Column | str) -> Column:
-        day = utc_date(instant).cast("string")
-        return F.coalesce(F.substring(day, 1, PERIOD_LENGTHS[self.period]), F.lit(UNDATED))
-
-    def periods_touched(self, table: Table, rows: DataFrame) -> Periods:
-        """The periods to read and write in order to merge `rows`: all, for a table not yet in the store."""
+        """The greatest id so far, or 0. Only rows written since the last call are looked at."""
+        entry = self._state["tables"].get(table.name, {})
+        greatest, as_of = entry.get("max_id", (0, 0))
+        rows = self.written_after(table, as_of) if entry else self.read(table)
+        greatest = max(greatest, rows.agg(F.max(table.id_column)).first()[0] or 0)
+        entry["max_id"] = (greatest, self.write_count(table))
+        return greatest
+
+    def periods_of(self, table: Table, rows: DataFrame) -> Periods:
+        """The periods in which `rows` belong. All, without computing `rows`, if there are none to choose from."""
         if not (self.has(table) and table.dated_by):
             return None
-        return set(rows.agg(F.collect_set(self.period_of(table.instant()))).first()[0])
+        return set(rows.agg(F.collect_set(self._period(table))).first()[0])
 
-    def unseen(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key was never written to the table. A key must always lie in the same period."""
-        if not self.has(table):
-            return rows
-        return join_null_safe(rows, self.read(table, self.periods_touched(table, rows)).select(*key), key, "left_anti")
+    def matching(self, table: Table, rows: DataFrame, key: Iterable[str]) -> DataFrame:
+        """The stored rows that agree with one of `rows` in `key`, which must determine the period."""
+        return join_null_safe(self.read(table, self.periods_of(table, rows)), rows.select(*key), key, "left_semi")
 
-    def replace(self, table: Table, rows: DataFrame, periods: Periods = None) -> None:
-        """Make `rows` the whole content of those periods."""
-        if periods is not None and not periods:
-            return
-        kept = {} if periods is None else {p: f for p, f in self.folders(table).items() if p not in periods}
-        self._write(table, rows, kept)
+    def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
+        """One copy of each row whose key was never written to the table. Rows with equal keys must be copies."""
+        distinct = rows.dropDuplicates(list(table.key))
+        if not self.has(table):
+            return distinct
+        seen = self.read(table, self.periods_of(table, rows)).select(*table.key)
+        return join_null_safe(distinct, seen, table.key, "left_anti")
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows` and return them as written, so that they need not be computed again."""
-        if not self.has(table) and self._seed_of(table).exists():
+    def create(self, table: Table) -> None:
+        """Copy the table from the seed, or make it empty, unless the store has it."""
+        if not self.has(table):
             self.replace(table, self.read(table))
-        crowded = {p for p, names in self.folders(table).items() if len(names) >= MAX_FOLDERS_PER_PERIOD}
-        if crowded:
-            self.replace(table, self.read(table, crowded), crowded)
-        return self._write(table, rows, self.folders(table))
 
-    def append_unseen(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """`append` one copy of each row whose key the table lacks. Rows with equal keys must be copies."""
-        return self.append(table, self.unseen(table, rows.dropDuplicates(list(key)), key))
+    def replace(self, table: Table, rows: DataFrame, periods: Periods = None) -> DataFrame:
+        """Make `rows` the whole content of those periods. Like the other writers, returns them as written."""
+        kept = [part for part in self._parts(table) if periods is not None and part["period"] not in periods]
+        return self._write(table, rows, kept)
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows with new keys."""
+        self._make_room(table)
+        return self._write(table, rows, self._parts(table))
 
-    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add `rows`, dropping the stored rows with their keys. A key must always lie in the same period."""
-        periods = self.periods_touched(table, rows)
-        if self.has(table) or self._seed_of(table).exists():
-            rows = rows.unionByName(join_null_safe(self.read(table, periods), rows.select(*key), key, "left_anti"))
-        self.replace(table, rows, periods)
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows with distinct, non-null keys, which take the place of stored rows with those keys."""
+        self._make_room(table)
+        return self._write(table, rows, self._parts(table), updates=True)
 
     def commit(self) -> "Store":
         """Publish the changes. Fails if another run has committed since this object was made."""
@@ -144,6 +159,17 @@ class Store:
         self.version += 1
         return self
 
+    def current_folders(self) -> set[str]:
+        """The data folders that the tables consist of. Once no reader needs an older commit, others can go."""
+        return {part["path"] for entry in self._state["tables"].values() for part in entry["parts"]}
+
+    def _parts(self, table: Table) -> list[dict]:
+        return self._state["tables"][table.name]["parts"] if self.has(table) else []
+
+    def _period(self, table: Table) -> Column:
+        day = utc_date(table.instant()).cast("string")
+        return F.coalesce(F.substring(day, 1, PERIOD_LENGTHS[self._state["period"]]), F.lit(UNDATED))
+
     def _seed_of(self, table: Table) -> Location:
         return Location(self.spark, table_path(self._state["seed"] or self.folder, table.name))
 
@@ -156,35 +182,43 @@ class Store:
         rows = self.spark.read.schema(table.schema).parquet(seed.uri)
         return table.from_seed(rows) if table.from_seed else rows
 
-    def _read_folders(self, table: Table, names: list[str]) -> DataFrame:
+    def _scan(self, table: Table, parts: Iterable[dict]) -> DataFrame:
         schema = StructType.fromJson(self._state["tables"][table.name]["schema"])
-        if not names:
+        paths = [f"{self.folder}/{part['path']}" for part in parts]
+        if not paths:
             return literal_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*(f"{self.folder}/{name}" for name in names))
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+
+    def _make_room(self, table: Table) -> None:
+        if self._seed_of(table).exists():
+            self.create(table)
+        folders = Counter(part["period"] for part in self._parts(table))
+        if crowded := {period for period, count in folders.items() if count >= MAX_FOLDERS_PER_PERIOD}:
+            self.replace(table, self.read(table, crowded), crowded)
 
-    def _write(self, table: Table, rows: DataFrame, kept: dict[str, list[str]]) -> DataFrame:
-        """Write `rows` to new folders, make those and `kept` the table, and read the new ones back."""
+    def _write(self, table: Table, rows: DataFrame, kept: list[dict], updates: bool = False) -> DataFrame:
+        """Folder names begin with the number of the write, so of two files the newer has the greater path."""
+        write = self.write_count(table) + 1
         rows = rows.select(*table.schema.names) if table.schema else rows
-        written = self._write_periods(table, rows)
-        folders = kept | {period: [*kept.get(period, []), name] for period, name in written.items()}
-        entry = self._state["tables"].setdefault(table.name, {"max_id": 0})
-        entry.update(schema=rows.schema.jsonValue(), folders=dict(sorted(folders.items())))
-        stored = self._read_folders(table, list(written.values()))
-        if table.id_column:
-            entry["max_id"] = max(entry["max_id"], stored.agg(F.max(table.id_column)).first()[0] or 0)
-        return stored
-
-    def _write_periods(self, table: Table, rows: DataFrame) -> dict[str, str]:
+        paths = self._write_periods(table, rows, f"{table.name}/{write:010d}-{uuid.uuid4().hex[:12]}")
+        occupied = {part["period"] for part in kept}
+        parts = [
+            {"path": path, "period": period, "write": write, "updates": updates and period in occupied}
+            for period, path in sorted(paths.items())
+        ]
+        entry = {"schema": rows.schema.jsonValue(), "writes": write, "parts": kept + parts}
+        self._state["tables"][table.name] = self._state["tables"].get(table.name, {}) | entry
+        return self._scan(table, parts)
+
+    def _write_periods(self, table: Table, rows: DataFrame, path: str) -> dict[str, str]:
         """Rebalancing splits a large period over many tasks and keeps a small one from becoming many files."""
-        name = f"{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        target = Location(self.spark, f"{self.folder}/{name}")
+        target = Location(self.spark, f"{self.folder}/{path}")
         if not table.dated_by:
             rows.hint("rebalance").write.parquet(target.uri)
-            return {UNDATED: name}
-        rows = rows.withColumn("period", self.period_of(table.instant())).hint("rebalance", "period")
+            return {UNDATED: path}
+        rows = rows.withColumn("period", self._period(table)).hint("rebalance", "period")
         if isinstance(table.dated_by, str):
             rows = rows.sortWithinPartitions("period", table.dated_by)
         rows.write.partitionBy("period").parquet(target.uri)
-        parts = [part for part in target.modification_times() if part.startswith("period=")]
-        return {part.removeprefix("period="): f"{name}/{part}" for part in parts}
+        names = [name for name in target.modification_times() if name.startswith("period=")]
+        return {name.removeprefix("period="): f"{path}/{name}" for name in names}

@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from gatelag import schemas
 from gatelag.schemas import Warehouse
-from gatelag.sources.store import Periods, Store, Table
+from gatelag.sources.store import PERIOD_LENGTHS, Store, Table
 
-AIRPORTS = Table("airports", schemas.AIRPORTS, id_column="airport_id")
-AIRLINES = Table("airlines", schemas.AIRLINES, id_column="airline_id")
-FLIGHTS = Table("flights", schemas.FLIGHTS, id_column="flight_id")
-FLIGHT_DELAYS = Table("flight_delays", schemas.FLIGHT_DELAYS, dated_by="dep_time_utc", id_column="delay_id")
+AIRPORTS = Table("airports", schemas.AIRPORTS, ("airport_id",))
+AIRLINES = Table("airlines", schemas.AIRLINES, ("airline_id",))
+FLIGHTS = Table("flights", schemas.FLIGHTS, ("flight_id",))
+FLIGHT_DELAYS = Table("flight_delays", schemas.FLIGHT_DELAYS, ("delay_id",), dated_by="dep_time_utc")
 
 # In the order of `Warehouse`: each table comes after those that it points to.
 TABLES = (AIRPORTS, AIRLINES, FLIGHTS, FLIGHT_DELAYS)
 
 
-def warehouse_of(store: Store, periods: Periods = None) -> Warehouse:
-    """The store's four tables, with at least the facts of those periods."""
-    return Warehouse(*(store.read(table, periods if table.dated_by else None) for table in TABLES))
+def warehouse_of(store: Store) -> Warehouse:
+    return Warehouse(*(store.read(table) for table in TABLES))
 
 
 def read_warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -30,8 +29,8 @@ def read_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 
 def read_facts_between(store: Store, first_day: date, last_day: date) -> DataFrame:
     """The facts that depart on those UTC days, both included. Folders of other periods are not even listed."""
-    first, last = first_day.isoformat(), last_day.isoformat()
-    periods = {p for p in store.folders(FLIGHT_DELAYS) if first[: len(p)] <= p <= last[: len(p)]}
+    days = (first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1))
+    periods = {day.isoformat()[:length] for day in days for length in PERIOD_LENGTHS.values()}
     start, end = (datetime.combine(day, time(), UTC) for day in (first_day, last_day + timedelta(days=1)))
     departure = F.col("dep_time_utc")
     return store.read(FLIGHT_DELAYS, periods).where((departure >= start) & (departure < end))

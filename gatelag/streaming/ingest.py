@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gatelag.functions.frames import literal_rows, union_all
-from gatelag.operators.documents import EVENT_KEY, with_key
+from gatelag.functions.frames import literal_rows, spread, union_all
+from gatelag.operators.replies import REPLY_KEY
 from gatelag.plans.collect import collect
 from gatelag.plans.cycle import Site
 from gatelag.plans.load import load
@@ -27,7 +27,7 @@ def start_collecting(
 
     def handle(batch: DataFrame) -> None:
         spark = batch.sparkSession
-        raw = collect(batch, site.raw(spark), site.collections, watch_list).commit()
+        raw = collect(spread(batch, *REPLY_KEY), site.raw(spark), site.collections, watch_list).commit()
         if load_warehouse:
             load(raw, site.warehouse(spark), site.collections).commit()
 
@@ -52,7 +52,7 @@ def start_refreshing_reports(
     def handle(batch: DataFrame) -> None:
         spark = batch.sparkSession
         raw = site.raw(spark)
-        raw.upsert(table, union_all([literal_rows(spark, [], table.schema), with_key(batch, EVENT_KEY)]), ["doc_id"])
+        raw.upsert(table, union_all([literal_rows(spark, [], table.schema), table.from_seed(batch)]))
         load(raw.commit(), site.warehouse(spark), site.collections).commit()
         run_reports(spark, site.warehouse_dir, site.report_dir, filters)
 

@@ -4,8 +4,8 @@ Where a reply that lands twice would count twice, the view keeps a narrow table
 is committed together with the result, which also makes a replayed batch harmless.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,23 +21,32 @@ from gatelag.sources.scratch import Scratch
 from gatelag.sources.store import Store, Table
 from gatelag.streaming.batches import keep_current
 
-REPLY_OUTCOMES = Table("reply_outcomes", dated_by="collected_at")
-FEED_HEALTH = Table("feed_health", dated_by="window_start")
+_REPLY, _DEPARTURE = tuple(R.REPLY_KEY), tuple(departures.DEPARTURE)
 
-ALERT_STATES = Table("alert_states", dated_by=scheduled_departure)
-ALERTS = Table("alerts", dated_by=scheduled_departure)
+REPLY_OUTCOMES = Table("reply_outcomes", key=_REPLY, dated_by="collected_at")
+FEED_HEALTH = Table("feed_health", key=("feed", "window_start"), dated_by="window_start")
 
-AIRPORT_WINDOWS = Table("airport_windows", dated_by="window_start")
+ALERT_STATES = Table("alert_states", key=_DEPARTURE, dated_by=scheduled_departure)
+ALERTS = Table("alerts", key=_DEPARTURE, dated_by=scheduled_departure)
 
-SEEN_POLLS = Table("seen_polls", dated_by="collected_at")
-AIRLINE_REPLIES = Table("airline_replies", dated_by="collected_at")
+AIRPORT_WINDOWS = Table("airport_windows", key=("airport", "window_start"), dated_by="window_start")
+
+SEEN_POLLS = Table("seen_polls", key=_REPLY, dated_by="collected_at")
+AIRLINE_REPLIES = Table("airline_replies", key=_REPLY, dated_by="collected_at")
 AIRLINE_SIGHTINGS = Table("airline_sightings")
 FETCH_QUEUE = Table("fetch_queue")
 
-SIGHTINGS = Table("sightings", dated_by="collected_at")
+SIGHTINGS = Table("sightings", key=(*_REPLY, "pos"), dated_by="collected_at")
 MATCHES = Table("matches", dated_by="collected_at")
 
 
+def _accumulate(store: Store, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Upsert `rows` combined with the stored rows of their keys, and return the outcome for those keys."""
+    if store.has(table):
+        rows = combine(rows.unionByName(store.matching(table, rows, table.key)))
+    return store.upsert(table, rows)
+
+
 def start_feed_health(
     replies: DataFrame, output_dir: str, *, every: timedelta | None = None, period: str = "day"
 ) -> StreamingQuery:
@@ -45,9 +54,8 @@ def start_feed_health(
 
     def update(batch: DataFrame, store: Store, scratch: Scratch) -> None:
         outcomes = scratch.keep(monitoring.reply_outcomes(batch))
-        periods = store.periods_touched(REPLY_OUTCOMES, outcomes)
-        store.append_unseen(REPLY_OUTCOMES, outcomes, R.REPLY_KEY)
-        store.replace(FEED_HEALTH, monitoring.feed_health(store.read(REPLY_OUTCOMES, periods)), periods)
+        fresh = store.append(REPLY_OUTCOMES, store.unseen(REPLY_OUTCOMES, outcomes))
+        _accumulate(store, FEED_HEALTH, monitoring.feed_health(fresh), monitoring.add_health)
 
     return keep_current(replies, update, output_dir, every, period)
 
@@ -63,13 +71,9 @@ def start_delay_alerts(
     """Keep `ALERTS` current: one row per departure whose announced delay has reached the threshold."""
 
     def update(batch: DataFrame, store: Store, scratch: Scratch) -> None:
-        states, periods = departures.alert_states(departures.delay_reports(batch), threshold), None
-        if store.has(ALERT_STATES):
-            states = scratch.keep(states)
-            periods = store.periods_touched(ALERT_STATES, states)
-            states = departures.merge_alert_states(states.unionByName(store.read(ALERT_STATES, periods)))
-        store.replace(ALERT_STATES, states, periods)
-        store.replace(ALERTS, departures.delay_alerts(store.read(ALERT_STATES, periods), threshold), periods)
+        states = scratch.keep(departures.alert_states(departures.delay_reports(batch), threshold))
+        states = _accumulate(store, ALERT_STATES, states, departures.merge_alert_states)
+        store.upsert(ALERTS, departures.delay_alerts(states, threshold))
 
     return keep_current(replies, update, output_dir, every, period)
 
@@ -83,7 +87,7 @@ def start_airport_windows(
     """
 
     def update(changed: DataFrame, store: Store, scratch: Scratch) -> None:
-        store.upsert(AIRPORT_WINDOWS, scratch.keep(changed), ["airport", "window_start"])
+        store.upsert(AIRPORT_WINDOWS, changed)
 
     return keep_current(trends.airport_delay_windows(facts, warehouse), update, output_dir, every, period, "update")
 
@@ -95,12 +99,17 @@ def start_fetch_queue(
 
     def update(batch: DataFrame, store: Store, scratch: Scratch) -> None:
         def count_sightings() -> None:
-            fresh = store.append_unseen(SEEN_POLLS, scratch.keep(discovery.airline_spellings(batch)), R.REPLY_KEY)
-            earlier = [store.read(AIRLINE_SIGHTINGS)] if store.has(AIRLINE_SIGHTINGS) else []
-            store.replace(AIRLINE_SIGHTINGS, discovery.add_sightings(union_all([discovery.count_airlines(fresh), *earlier])))
+            fresh = store.append(SEEN_POLLS, store.unseen(SEEN_POLLS, scratch.keep(discovery.airline_spellings(batch))))
+            counts = discovery.count_airlines(fresh)
+            if store.has(AIRLINE_SIGHTINGS):
+                counts = discovery.add_sightings(counts.unionByName(store.read(AIRLINE_SIGHTINGS)))
+            store.replace(AIRLINE_SIGHTINGS, counts)
+
+        def note_answers() -> None:
+            answers = R.reference_replies(R.of_feeds(batch, "airlines")).drop("doc")
+            store.append(AIRLINE_REPLIES, store.unseen(AIRLINE_REPLIES, answers))
 
-        answers = R.reference_replies(R.of_feeds(batch, "airlines")).drop("doc")
-        concurrently(store.spark, [count_sightings, partial(store.append_unseen, AIRLINE_REPLIES, answers, R.REPLY_KEY)])
+        concurrently(store.spark, [count_sightings, note_answers])
         queue = discovery.fetch_queue(store.read(AIRLINE_SIGHTINGS), store.read(AIRLINE_REPLIES), airlines_raw)
         store.replace(FETCH_QUEUE, queue)
 
@@ -118,8 +127,8 @@ def start_matching_feeds(
         if store.has(SIGHTINGS):
             at, reach = F.col("collected_at"), timedelta(seconds=departures.MATCH_SECONDS)
             nearby = arrived.select(F.explode(F.array(at - reach, at + reach)).alias("collected_at"))
-            earlier = store.read(SIGHTINGS, store.periods_touched(SIGHTINGS, nearby))
-        fresh = store.append_unseen(SIGHTINGS, arrived, [*R.REPLY_KEY, "pos"])
+            earlier = store.read(SIGHTINGS, store.periods_of(SIGHTINGS, nearby))
+        fresh = store.append(SIGHTINGS, store.unseen(SIGHTINGS, arrived))
         new_pairs = [departures.match_feeds(fresh, earlier.unionByName(fresh)), departures.match_feeds(earlier, fresh)]
         store.append(MATCHES, union_all(new_pairs))
 
