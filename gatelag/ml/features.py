@@ -65,10 +65,11 @@ def fit_one_hot_encoder(rows: DataFrame) -> PipelineModel:
 
     The slot that the encoder drops is that of unknown codes, whose block is therefore all zeros.
     """
-    blocks = [f"{name}_block" for name in CODES]
-    encoder = OneHotEncoder(inputCols=CODE_INDEXES, outputCols=blocks, dropLast=True)
+    indexer = code_indexer().fit(rows)
+    blocks = [f"{name}_block" for name in CODES] if all(indexer.labelsArray) else []
+    encoders = [OneHotEncoder(inputCols=CODE_INDEXES, outputCols=blocks, dropLast=True)] if blocks else []
     assembler = VectorAssembler(inputCols=[*blocks, *NUMBERS], outputCol="features")
-    return Pipeline(stages=[code_indexer(), encoder, assembler]).fit(rows)
+    return Pipeline(stages=[indexer, *encoders, assembler]).fit(rows)
 
 
 def encode_features(rows: DataFrame, encoder: PipelineModel) -> DataFrame:

@@ -1,7 +1,4 @@
-"""The route network: best connections, and where delay flows.
-
-Both are iterated joins. Each pass is written to a `Scratch`, which cuts the lineage and survives lost executors.
-"""
+"""The route network: its weighted routes, and the best connections through it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +9,6 @@ from gatelag.schemas import Warehouse
 from gatelag.sources.scratch import Scratch
 
 ROUTE = ["origin", "destination"]
-DAMPING = 0.85
-TOLERANCE = 1e-10
-STEPS_PER_PASS = 10
 
 
 def _route_totals(facts: DataFrame, warehouse: Warehouse, measure: str) -> DataFrame:
@@ -27,7 +21,8 @@ def route_connections(warehouse: Warehouse, watch_list: DataFrame, scratch: Scra
     """From each watched airport to each reachable one, the fewest legs and the least expected minutes.
 
     A leg costs its mean duration plus arrival delay. This is Bellman-Ford from all origins at once: each pass
-    extends by one leg only the connections that the pass before improved, until none improves.
+    extends by one leg only the connections that the pass before improved, until none improves. Each pass is
+    written to `scratch`, which cuts the lineage and survives lost executors.
     """
     flown = warehouse.flight_delays.where((F.col("duration") > 0) & F.col("arr_delay").isNotNull())
     timed = flown.withColumn("taken", F.col("duration").cast("long") + F.greatest("arr_delay", F.lit(0)))
@@ -60,53 +55,7 @@ def route_connections(warehouse: Warehouse, watch_list: DataFrame, scratch: Scra
     return best.drop("improved")
 
 
-def airport_delay_centrality(warehouse: Warehouse, scratch: Scratch) -> DataFrame:
-    """Each airport's minutes of departure delay out and in, and its PageRank over routes weighted by them.
-
-    The walker's random jump leads through one extra node, the null airport. That gives every airport one
-    more edge instead of one to every other, and a step needs nothing but a join and a sum.
-    """
+def delay_flows(warehouse: Warehouse) -> DataFrame:
+    """Each directed route between two different airports, with its `minutes` of positive departure delay."""
     late = warehouse.flight_delays.where(F.col("dep_delay") > 0)
-    routes = scratch.keep(_route_totals(late, warehouse, "dep_delay").select(*ROUTE, "minutes"))
-    ends = [routes.select(F.col(end).alias("airport"), F.col("minutes").alias(side)) for end, side in
-            zip(ROUTE, ("minutes_out", "minutes_in"))]
-    airports = scratch.keep(
-        union_all(ends)
-        .groupBy("airport")
-        .agg(*(F.zeroifnull(F.sum(side)).alias(side) for side in ("minutes_out", "minutes_in")))
-    )
-    n_airports = airports.count()
-    if not n_airports:
-        return airports.withColumn("score", F.lit(0.0))
-
-    jump = F.lit(None).cast("string")
-    moves = [
-        routes.join(airports, F.col("origin") == F.col("airport")).select(
-            *ROUTE, DAMPING * F.col("minutes") / F.col("minutes_out")
-        ),
-        airports.select("airport", jump, F.when(F.col("minutes_out") > 0, 1 - DAMPING).otherwise(1.0)),
-        # Half of the walkers rest a step on the extra node, which keeps the scores from swinging to and fro.
-        airports.select(jump, "airport", F.lit(0.5 / n_airports)),
-        airports.agg(jump, jump, F.max(F.lit(0.5))),
-    ]
-    chances = scratch.keep(union_all(move.toDF(*ROUTE, "chance") for move in moves))
-
-    scores, change = airports.select("airport", F.lit(1 / n_airports).alias("score")), 1.0
-    while change > TOLERANCE:
-        for _ in range(STEPS_PER_PASS):
-            scores = _step(scores, chances)
-        scores = scratch.keep(scores)
-        on_airports = F.sum(F.when(F.col("airport").isNotNull(), F.col("score")))
-        change, total = scores.agg(F.sum(F.abs(F.col("score") - F.col("before"))), on_airports).first()
-    return airports.join(scores, "airport").select(*airports.columns, (F.col("score") / total).alias("score"))
-
-
-def _step(scores: DataFrame, chances: DataFrame) -> DataFrame:
-    """Move the walkers once. Each node's former score travels along as `before`, so `scores` is read once."""
-    flow = F.col("score") * F.col("chance")
-    sides = F.array(
-        F.struct(F.col("destination").alias("airport"), flow.alias("score"), F.lit(0.0).alias("before")),
-        F.struct(F.col("origin").alias("airport"), F.lit(0.0).alias("score"), flow.alias("before")),
-    )
-    moved = scores.join(chances, F.col("airport").eqNullSafe(F.col("origin"))).select(F.inline(sides))
-    return moved.groupBy("airport").agg(F.sum("score").alias("score"), F.sum("before").alias("before"))
+    return _route_totals(late, warehouse, "dep_delay").select(*ROUTE, "minutes")

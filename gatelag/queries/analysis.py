@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatelag.ml import effects, profiles
+from gatelag.ml import centrality, effects, profiles
 from gatelag.operators import network, reports, trends
 from gatelag.sources.datasets import read_table
 from gatelag.sources.scratch import Scratch, materialize
@@ -57,7 +57,7 @@ def route_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_delay_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports scored by how much departure delay flows to them through the route network."""
-    return network.airport_delay_centrality(read_warehouse(spark, data_dir), Scratch(spark))
+    return centrality.airport_delay_centrality(materialize(network.delay_flows(read_warehouse(spark, data_dir))))
 
 
 def airport_airline_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,42 +17,45 @@ RESERVED = ("_id", "_metadata")
 _EXACT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
 
 # How a line from `to_lines` begins. What follows is the document's text as it was stored.
-_ENVELOPE = r'\A\{"_id":-?\d+,"_metadata":\{[^{}]*+\},?(?!.*"(?:_id|_metadata)")'
+_ENVELOPE = r'\A\{"_id":-?\d+,"_metadata":\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\},?'
 
 
-def _own_fields(fields: Column) -> Column:
-    return F.to_json(F.map_filter(fields, lambda name, _: ~name.isin(*RESERVED)))
+def _own_fields(text: str) -> Column:
+    return F.to_json(F.map_filter(J.field_map(text), lambda name, _: ~name.isin(*RESERVED)))
+
+
+def _may_use_reserved_name(text: str) -> Column:
+    return F.col(text).contains('"_id"') | F.col(text).contains('"_metadata"')
 
 
 def to_lines(documents: DataFrame) -> DataFrame:
     """One `line` per document. Its text is kept as spelled, unless it is no object or uses a reserved name."""
-    fields = F.col("fields")
-    as_spelled = (F.size(fields) > 0) & ~F.arrays_overlap(F.map_keys(fields), F.lit(list(RESERVED)))
+    is_object = J.object_fields("doc", J.some_fields(RESERVED)).isNotNull()
     one_line = F.trim(F.regexp_replace("doc", r"[\r\n\t]", " "))
-    envelope = F.to_json(
-        F.struct(F.col("doc_id").alias("_id"), F.struct("airport", "source", "collected_at").alias("_metadata")),
-        _EXACT,
-    )
-    parts = documents.withColumn("fields", once(J.field_map("doc"))).select(
-        envelope.alias("head"), F.when(as_spelled, one_line).otherwise(_own_fields(fields)).alias("body")
+    lineage = F.struct("airport", "source", "collected_at")
+    parts = documents.select(
+        F.to_json(F.struct(F.col("doc_id").alias("_id"), lineage.alias("_metadata")), _EXACT).alias("head"),
+        F.when(is_object & ~_may_use_reserved_name("doc"), one_line).otherwise(_own_fields("doc")).alias("body"),
     )
     spliced = F.concat(F.left("head", F.length("head") - 1), F.lit(","), F.substr("body", F.lit(2)))
-    return parts.select(F.when(F.col("body") == "{}", F.col("head")).otherwise(spliced).alias("line"))
+    return parts.select(F.when(F.col("body").contains('"'), spliced).otherwise(F.col("head")).alias("line"))
 
 
 def from_lines(lines: DataFrame) -> DataFrame:
     """Add the document that each `line` holds. `doc_id` is null for a line that is no object with an `_id`."""
-    parsed = F.col("parsed")
-    doc = F.when(F.col("line").rlike(_ENVELOPE), F.regexp_replace("line", _ENVELOPE, "{")).otherwise(
-        _own_fields(J.field_map("line"))
-    )
-    return lines.withColumn("parsed", once(J.parse("line"))).select(
+    head = J.object_fields("line", J.some_fields(values=RESERVED))
+    parsed = lines.select("line", once(head).alias("head"), F.regexp_replace("line", _ENVELOPE, "{").alias("rest"))
+
+    def lineage(name: str) -> Column:
+        return F.try_variant_get("head._metadata", f"$.{name}", "string")
+
+    return parsed.select(
         "line",
-        F.when(J.is_valid(parsed), J.member(parsed, "_id", "bigint")).alias("doc_id"),
-        J.member(parsed, "_metadata.airport", "string").alias("airport"),
-        parse_instant(J.member(parsed, "_metadata.collected_at", "string")).alias("collected_at"),
-        J.member(parsed, "_metadata.source", "string").alias("source"),
-        doc.alias("doc"),
+        J.whole_number(F.col("head._id")).alias("doc_id"),
+        lineage("airport").alias("airport"),
+        parse_instant(lineage("collected_at")).alias("collected_at"),
+        lineage("source").alias("source"),
+        F.when(_may_use_reserved_name("rest"), _own_fields("line")).otherwise(F.col("rest")).alias("doc"),
     )
 
 

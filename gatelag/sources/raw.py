@@ -64,7 +64,7 @@ def scan_raw_documents(
     spark: SparkSession, folder: str, feed: str, collections: Collections = DEFAULT_COLLECTIONS
 ) -> DataFrame:
     """A feed's whole collection, from the collector's output folder or from a dataset."""
-    return Store(spark, folder).read(collections.table(feed))
+    return Store(spark, folder, seed=folder).read(collections.table(feed))
 
 
 def scan_collections(raw: Store, collections: Collections = DEFAULT_COLLECTIONS) -> DataFrame:

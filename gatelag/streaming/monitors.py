@@ -48,7 +48,7 @@ def _accumulate(store: Store, table: Table, rows: DataFrame, combine: Callable[[
 
 
 def start_feed_health(
-    replies: DataFrame, output_dir: str, *, every: timedelta | None = None, period: str = "day"
+    replies: DataFrame, output_dir: str, checkpoint_dir: str, *, every: timedelta | None = None, period: str = "day"
 ) -> StreamingQuery:
     """Keep `FEED_HEALTH` current: replies, failures and quota errors per feed and half hour."""
 
@@ -57,12 +57,13 @@ def start_feed_health(
         fresh = store.append(REPLY_OUTCOMES, store.unseen(REPLY_OUTCOMES, outcomes))
         _accumulate(store, FEED_HEALTH, monitoring.feed_health(fresh), monitoring.add_health)
 
-    return keep_current(replies, update, output_dir, every, period)
+    return keep_current(replies, update, output_dir, checkpoint_dir, every, period)
 
 
 def start_delay_alerts(
     replies: DataFrame,
     output_dir: str,
+    checkpoint_dir: str,
     *,
     threshold: int = departures.ALERT_MINUTES,
     every: timedelta | None = None,
@@ -75,11 +76,11 @@ def start_delay_alerts(
         states = _accumulate(store, ALERT_STATES, states, departures.merge_alert_states)
         store.upsert(ALERTS, departures.delay_alerts(states, threshold))
 
-    return keep_current(replies, update, output_dir, every, period)
+    return keep_current(replies, update, output_dir, checkpoint_dir, every, period)
 
 
 def start_airport_windows(
-    facts: DataFrame, warehouse: Warehouse, output_dir: str, *, every: timedelta | None = None, period: str = "month"
+    facts: DataFrame, warehouse: Warehouse, output_dir: str, checkpoint_dir: str, *, every: timedelta | None = None, period: str = "month"
 ) -> StreamingQuery:
     """Keep `AIRPORT_WINDOWS` current: a rolling three-hour view of each airport's delays.
 
@@ -89,11 +90,11 @@ def start_airport_windows(
     def update(changed: DataFrame, store: Store, scratch: Scratch) -> None:
         store.upsert(AIRPORT_WINDOWS, changed)
 
-    return keep_current(trends.airport_delay_windows(facts, warehouse), update, output_dir, every, period, "update")
+    return keep_current(trends.airport_delay_windows(facts, warehouse), update, output_dir, checkpoint_dir, every, period, "update")
 
 
 def start_fetch_queue(
-    replies: DataFrame, airlines_raw: DataFrame, output_dir: str, *, every: timedelta | None = None, period: str = "day"
+    replies: DataFrame, airlines_raw: DataFrame, output_dir: str, checkpoint_dir: str, *, every: timedelta | None = None, period: str = "day"
 ) -> StreamingQuery:
     """Keep `FETCH_QUEUE` current: the airlines that the feeds mention and no document or reply describes."""
 
@@ -113,11 +114,11 @@ def start_fetch_queue(
         queue = discovery.fetch_queue(store.read(AIRLINE_SIGHTINGS), store.read(AIRLINE_REPLIES), airlines_raw)
         store.replace(FETCH_QUEUE, queue)
 
-    return keep_current(replies, update, output_dir, every, period)
+    return keep_current(replies, update, output_dir, checkpoint_dir, every, period)
 
 
 def start_matching_feeds(
-    replies: DataFrame, output_dir: str, *, every: timedelta | None = None, period: str = "day"
+    replies: DataFrame, output_dir: str, checkpoint_dir: str, *, every: timedelta | None = None, period: str = "day"
 ) -> StreamingQuery:
     """Append to `MATCHES` each pair of a delay report and a sighting, once, when its second half arrives."""
 
@@ -132,4 +133,4 @@ def start_matching_feeds(
         new_pairs = [departures.match_feeds(fresh, earlier.unionByName(fresh)), departures.match_feeds(earlier, fresh)]
         store.append(MATCHES, union_all(new_pairs))
 
-    return keep_current(replies, update, output_dir, every, period)
+    return keep_current(replies, update, output_dir, checkpoint_dir, every, period)

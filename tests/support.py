@@ -60,9 +60,10 @@ def write_dataset(folder: Path, **tables: Iterable[dict | tuple]) -> str:
 
 
 def land(folder: Path, name: str, rows: Iterable[dict | tuple]) -> str:
-    """Add one more file to a landing folder."""
+    """Add one more file to a landing folder. A running stream never sees it half written."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+    pq.write_table(arrow_table(name, rows), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
     return str(folder)
 
 
