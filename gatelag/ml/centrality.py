@@ -13,7 +13,8 @@ DAMPING = 0.85
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """Spark has no function that builds one, but its JSON reader does so without leaving the JVM."""
-    vector = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items()))
     return F.from_json(F.to_json(F.struct(vector.alias("vector"))), schemas.struct(vector=VectorUDT()))["vector"]
 
 

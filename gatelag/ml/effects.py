@@ -39,4 +39,5 @@ def airport_airline_effects(pairs: DataFrame, penalty: float = PENALTY) -> DataF
     encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**24).fit(members)
     regression = LinearRegression(weightCol="weight", fitIntercept=False, maxIter=1000, tol=1e-12)
     fitted = regression.fit(encoder.transform(observations)).transform(encoder.transform(members))
-    return fitted.select("kind", "code", "n_flights", "avg_delay", (F.col("prediction") + overall).alias("adjusted_delay"))
+    adjusted = (F.col("prediction") + overall).alias("adjusted_delay")
+    return fitted.select("kind", "code", "n_flights", "avg_delay", adjusted)

@@ -47,9 +47,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS, seed: int =
         return F.sqrt(sum((coordinate - value) ** 2 for coordinate, value in zip(point, centre)))
 
     centres = _centres(profiles.select(F.array(*point).alias("point")), clusters, seed)
-    options = [F.struct(distance_to(c).alias("distance"), F.lit(no).alias("cluster_no")) for no, c in enumerate(centres)]
-    nearest = profiles.withColumn("nearest", F.array_min(F.array(*options)))
-    return nearest.select(*profiles.columns, "nearest.cluster_no", "nearest.distance")
+    measured = profiles.withColumn("distances", F.array(*map(distance_to, centres)))
+    least = F.array_min("distances")
+    nearest = (F.array_position("distances", least) - 1).cast("int")
+    return measured.select(*profiles.columns, nearest.alias("cluster_no"), least.alias("distance"))
 
 
 def _centres(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:

@@ -10,7 +10,7 @@ from gatelag.functions import json_values as J
 from gatelag.functions.columns import once
 from gatelag.functions.frames import union_all
 from gatelag.functions.text import filled
-from gatelag.functions.times import HALF_HOUR, HOUR, MICROS, parse_instant, slot_no, utc_date
+from gatelag.functions.times import HALF_HOUR, MICROS, MINUTE, parse_instant, slot_no, utc_date
 from gatelag.operators import conform
 from gatelag.operators import replies as R
 from gatelag.operators.documents import EVENT_KEY as DEPARTURE
@@ -45,12 +45,12 @@ def delay_reports(replies: DataFrame) -> DataFrame:
 def delay_revisions(reports: DataFrame) -> DataFrame:
     """Per departure, how its announced delay moved from report to report. Copies of a report count once.
 
-    A report is a span of one. Spans are joined up within each hour and then across hours, so the reports of
+    A report is a span of one. Spans are joined up within each minute and then across minutes, so the reports of
     one departure are never all in one task.
     """
 
     def join_up(spans: DataFrame, *group: str) -> DataFrame:
-        step = F.col("first_delay"), F.col("before")
+        opens, before = F.col("first_delay"), F.col("before")
         return (
             spans.withColumn("before", F.lag("last_delay").over(Window.partitionBy(*group).orderBy("first")))
             .groupBy(*group)
@@ -59,23 +59,23 @@ def delay_revisions(reports: DataFrame) -> DataFrame:
                 F.min_by("first_delay", "first").alias("first_delay"),
                 F.max_by("last_delay", "first").alias("last_delay"),
                 F.max("max_delay").alias("max_delay"),
-                (F.sum("n_raised") + F.count_if(step[0] > step[1])).alias("n_raised"),
-                (F.sum("n_lowered") + F.count_if(step[0] < step[1])).alias("n_lowered"),
+                (F.sum("n_raised") + F.count_if(opens > before)).alias("n_raised"),
+                (F.sum("n_lowered") + F.count_if(opens < before)).alias("n_lowered"),
                 F.min("first").alias("first"),
                 F.max("last_seen").alias("last_seen"),
             )
         )
 
-    in_hour = Window.partitionBy(*DEPARTURE, "hour").orderBy("first")
+    in_minute = Window.partitionBy(*DEPARTURE, "minute").orderBy("first")
     spans = reports.select(
         *DEPARTURE,
-        slot_no("order.collected_at", HOUR).alias("hour"),
+        slot_no("order.collected_at", MINUTE).alias("minute"),
         *(F.col("delay").alias(name) for name in ("first_delay", "last_delay", "max_delay")),
         *(F.lit(0).alias(name) for name in ("n_raised", "n_lowered")),
         F.col("order").alias("first"),
         F.col("order.collected_at").alias("last_seen"),
-    ).withColumn("n_reports", (~F.col("first").eqNullSafe(F.lag("first").over(in_hour))).cast("int"))
-    whole = join_up(join_up(spans, *DEPARTURE, "hour"), *DEPARTURE)
+    ).withColumn("n_reports", (~F.col("first").eqNullSafe(F.lag("first").over(in_minute))).cast("int"))
+    whole = join_up(join_up(spans, *DEPARTURE, "minute"), *DEPARTURE)
     return whole.withColumn("first", F.col("first.collected_at")).withColumnRenamed("first", "first_seen")
 
 
@@ -87,8 +87,8 @@ def status_reports(replies: DataFrame) -> DataFrame:
 
 def status_history(reports: DataFrame) -> DataFrame:
     """The `status_reports` of each departure as validity periods without gaps."""
-    hour = slot_no("order.collected_at", HOUR)
-    return stretches(reports, key=DEPARTURE, state="status", order="order", slice_by=hour).select(
+    minute = slot_no("order.collected_at", MINUTE)
+    return stretches(reports, key=DEPARTURE, state="status", order="order", slice_by=minute).select(
         *DEPARTURE,
         F.col("stretch_no").cast("int").alias("version_no"),
         "status",
@@ -130,6 +130,7 @@ def match_feeds(reported: DataFrame, sighted: DataFrame) -> DataFrame:
     """
     slot = slot_no("collected_at", MATCH_SECONDS)
     own = [*R.REPLY_KEY, "pos"]
+    both_records = [*own, *(f"seen_{name}" for name in own)]
     reports = R.of_feeds(reported, "delays").withColumn("slot", slot)
     seen = R.of_feeds(sighted, "flights").select(
         *DEPARTURE,
@@ -141,7 +142,7 @@ def match_feeds(reported: DataFrame, sighted: DataFrame) -> DataFrame:
         reports.join(seen, [*DEPARTURE, "slot"])
         .where(lag.between(0, MATCH_SECONDS * MICROS))
         .withColumn("lag_seconds", F.floor(lag / MICROS))
-        .select(*own, *(f"seen_{name}" for name in own), *DEPARTURE, "status", "seen_status", "lag_seconds", "collected_at")
+        .select(*both_records, *DEPARTURE, "status", "seen_status", "lag_seconds", "collected_at")
     )
 
 

@@ -57,6 +57,16 @@ def discover_airlines(replies: DataFrame) -> DataFrame:
     return count_airlines(R.distinct_replies(airline_spellings(replies)))
 
 
+def codes_in_use(replies: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add the polled airports and discovered airlines to `earlier` rows, each under the `feed` that describes it.
+
+    For an airport, `seen_at` is the time of its latest poll.
+    """
+    airports = R.of_feeds(replies, *R.EVENT_FEEDS).select(F.lit("airports"), "request_key", "collected_at")
+    airlines = count_airlines(airline_spellings(replies)).select(F.lit("airlines"), "iata_code", "first_seen")
+    return earlier.union(airports).union(airlines).groupBy("feed", "iata_code").agg(F.max("seen_at").alias("seen_at"))
+
+
 def stored_codes(documents: DataFrame) -> DataFrame:
     """The distinct `iata_code` strings of reference documents, as spelled."""
     fields = documents.select(once(J.object_fields("doc", J.some_fields(values=["iata_code"]))).alias("fields"))
@@ -89,7 +99,7 @@ def fetch_queue(discovered: DataFrame, airline_replies: DataFrame, airlines_raw:
 
 
 def stale_references(
-    wanted: DataFrame, documents: DataFrame, as_of: datetime, period: timedelta = REFRESH_PERIOD
+    wanted: DataFrame, documents: DataFrame, as_of: datetime | Column, period: timedelta = REFRESH_PERIOD
 ) -> DataFrame:
     """The wanted codes without a document collected within `period` of `as_of`, and the `reason` why."""
     code = J.object_fields("doc", J.some_fields(["iata_code"]))["iata_code"]

@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from gatelag.functions import json_values as J
 from gatelag.functions.frames import join_null_safe
-from gatelag.functions.times import MINUTE, slot_no
 from gatelag.operators.replies import explode_records, of_feeds, record_order
-from gatelag.operators.sequences import running_total
 
 EVENT_KEY = ["flight_iata", "dep_time_utc"]
 REFERENCE_KEY = ["iata_code"]
@@ -81,13 +79,14 @@ def patched_documents(patches: DataFrame, stored: DataFrame, key: Sequence[str],
     """The documents that the patches of `fold_records` change or create. `patches` is read repeatedly.
 
     A patch goes to the stored document with its key and the lowest `doc_id`. Without one it is a new document,
-    and those get ids greater than `ids_above` that rise with their first records.
+    and those get ids greater than `ids_above` that rise, with gaps, with their first records.
     """
     others = [name for name in stored.columns if name not in key]
     targets = stored.groupBy(*key).agg(F.min_by(F.struct(*others), "doc_id").alias("target"))
-    minute = slot_no("first_record.collected_at", MINUTE)
-    numbered = running_total(patches, "number", F.lit(1), key=[], order=["first_record"], slice_by=minute)
-    patch = F.struct(*_PATCH_COLUMNS, (F.col("number") + ids_above).alias("doc_id")).alias("patch")
+    # All records of a batch may share one minute, so the patches are numbered by ranges and not by time slices.
+    # No two have the same first record; a task that is run again therefore counts in the same order.
+    numbered = patches.orderBy("first_record").withColumn("doc_id", F.monotonically_increasing_id() + ids_above + 1)
+    patch = F.struct("doc_id", *_PATCH_COLUMNS).alias("patch")
     joined = join_null_safe(numbered.select(*key, patch), targets.select(*key, "target.*"), key, "left")
     return _overlay(joined).select(*stored.columns)
 

@@ -1,6 +1,6 @@
 """Order-dependent calculations that never put all rows of one key into one task.
 
-A window over a key does just that. Here the rows of a key are cut into consecutive slices, such as hours.
+A window over a key does just that. Here the rows of a key are cut into consecutive slices, such as minutes.
 The window runs within each slice, and a second one over one summary row per slice carries the state across.
 Keys and slices must not be null. The input is read more than once, so materialize it if it is costly.
 """

@@ -149,4 +149,4 @@ def _waiting_delays(raw: Store, store: Store, table: Table) -> DataFrame:
     written = raw.written_after(table, loaded).withColumn("departs", table.instant())
     stored = raw.read(table, raw.periods_of(table, written)).withColumn("departs", table.instant())
     departure = ["flight_iata", "departs"]
-    return join_null_safe(stored, written.select(*departure), departure, "left_semi").drop("departs")
+    return join_null_safe(stored, written.select(*departure).distinct(), departure, "left_semi").drop("departs")

@@ -6,3 +6,22 @@ there. That folder lasts as long as the process; call the job itself to keep its
 
 Beside each module, a `_sql` module states the same results in DuckDB's SQL, which the tests compare with.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("collection", "loading", "dashboard", "analysis", "forecast", "streams")
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions that the modules of `AREAS` define."""
+    modules = [import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -120,9 +120,9 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: ForestSetti
 def tune_delay_model(spark: SparkSession, data_dir: str, settings: ForestSettings = COMPACT_FOREST) -> DataFrame:
     """Cross-validate depths and leaf sizes, save the best model, and return each candidate's error."""
     errors, model = run_tuning(spark, data_dir, Scratch(spark).path("model"), validation.candidates(settings))
-    best, n_rows = validation.best_candidate(errors), model.metrics["n_rows"]
+    best, n_rows, test_rmse = validation.best_candidate(errors), model.metrics["n_rows"], model.metrics["rmse"]
     rows = [
-        (tried.max_depth, tried.min_leaf, n_rows, error, tried == best, model.metrics["rmse"] if tried == best else None)
+        (tried.max_depth, tried.min_leaf, n_rows, error, tried == best, test_rmse if tried == best else None)
         for tried, error in errors.items()
     ]
     schema = "max_depth int, min_leaf int, n_rows bigint, cv_rmse double, is_best boolean, test_rmse double"

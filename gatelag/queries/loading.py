@@ -1,5 +1,7 @@
 """Queries on the way from raw documents into the warehouse, and on the warehouse's upkeep."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from gatelag.plans.backfill import REPLAYED_FACTS, run_replay
 from gatelag.plans.cycle import LOAD_RETRIES, Site, run_collect_and_load
 from gatelag.sources.database import Database, embedded_database, publish_to_database, read_database
 from gatelag.sources.datasets import read_table, table_path
-from gatelag.sources.scratch import Scratch
+from gatelag.sources.scratch import Scratch, materialize
 from gatelag.sources.store import Store, Table
 from gatelag.sources.warehouse import FLIGHT_DELAYS, FLIGHTS, TABLES, read_warehouse, warehouse_of
 
@@ -200,8 +202,9 @@ def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_round_trip(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Publish the warehouse to a database, read it back and compare each column.
 
-    Without a `database`, a local session uses one in its own memory. On a cluster one must be given.
+    Without a `database`, a local session uses one that only its own process sees. On a cluster one must be given.
     """
-    database, warehouse = database or embedded_database(spark), read_warehouse(spark, data_dir)
-    publish_to_database(warehouse, database)
-    return quality.compare_columns(read_database(spark, database), warehouse)
+    warehouse = read_warehouse(spark, data_dir)
+    with nullcontext(database) if database else embedded_database(spark) as target:
+        publish_to_database(warehouse, target)
+        return materialize(quality.compare_columns(read_database(spark, target), warehouse))

@@ -268,7 +268,10 @@ DATABASE_ROUND_TRIP = " UNION ALL ".join(
 )
 
 _CHECKS = [
-    *((table, "primary", key, "count(*)", f"count(*) - count(DISTINCT {key})") for table, (key, *_) in _COLUMNS.items()),
+    *(
+        (table, "primary", key, "count(*)", f"count(*) - count(DISTINCT {key})")
+        for table, (key, *_) in _COLUMNS.items()
+    ),
     *(
         (table, "not_null", column, "count(*)", f"count(*) - count({column})")
         for table, column in (("airports", "iata_code"), ("airlines", "iata_code"), ("flight_delays", "flight_id"))

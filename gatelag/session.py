@@ -13,6 +13,15 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Settings that a running session cannot change. The library also works without them.
+START_UP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A batch runs several hundred generated classes. With room for only 100, each batch compiles them all again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Noting the Python call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply `SETTINGS`. Every reader of this library does so; call it yourself for DataFrames of your own."""
@@ -21,6 +30,7 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(app_name: str = "gatelag") -> SparkSession:
-    """A configured session. Master, memory and `spark.checkpoint.dir` come from the submit command."""
-    return configure(SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate())
+def build_session(settings: dict[str, str] | None = None) -> SparkSession:
+    """A configured session. Master, memory and `spark.checkpoint.dir` come from `settings` or spark-submit."""
+    builder = SparkSession.builder.appName("gatelag").config(map=START_UP_SETTINGS | (settings or {}))
+    return configure(builder.getOrCreate())

@@ -23,7 +23,7 @@ def warehouse_of(store: Store) -> Warehouse:
 
 
 def read_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse in a loader's output folder or in a dataset. An absent table is empty, an absent folder an error."""
+    """The warehouse in a loader's output or in a dataset. An absent table is empty, an absent folder an error."""
     return warehouse_of(Store(spark, folder, seed=folder))
 
 

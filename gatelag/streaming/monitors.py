@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gatelag.functions.frames import union_all
+from gatelag.functions.frames import spread, union_all
 from gatelag.operators import departures, discovery, monitoring, trends
 from gatelag.operators import replies as R
 from gatelag.running import concurrently
@@ -53,7 +53,7 @@ def start_feed_health(
     """Keep `FEED_HEALTH` current: replies, failures and quota errors per feed and half hour."""
 
     def update(batch: DataFrame, store: Store, scratch: Scratch) -> None:
-        outcomes = scratch.keep(monitoring.reply_outcomes(batch))
+        outcomes = scratch.keep(monitoring.reply_outcomes(spread(batch, *_REPLY)))
         fresh = store.append(REPLY_OUTCOMES, store.unseen(REPLY_OUTCOMES, outcomes))
         _accumulate(store, FEED_HEALTH, monitoring.feed_health(fresh), monitoring.add_health)
 
@@ -72,7 +72,7 @@ def start_delay_alerts(
     """Keep `ALERTS` current: one row per departure whose announced delay has reached the threshold."""
 
     def update(batch: DataFrame, store: Store, scratch: Scratch) -> None:
-        states = scratch.keep(departures.alert_states(departures.delay_reports(batch), threshold))
+        states = scratch.keep(departures.alert_states(departures.delay_reports(spread(batch, *_REPLY)), threshold))
         states = _accumulate(store, ALERT_STATES, states, departures.merge_alert_states)
         store.upsert(ALERTS, departures.delay_alerts(states, threshold))
 
@@ -80,7 +80,13 @@ def start_delay_alerts(
 
 
 def start_airport_windows(
-    facts: DataFrame, warehouse: Warehouse, output_dir: str, checkpoint_dir: str, *, every: timedelta | None = None, period: str = "month"
+    facts: DataFrame,
+    warehouse: Warehouse,
+    output_dir: str,
+    checkpoint_dir: str,
+    *,
+    every: timedelta | None = None,
+    period: str = "month",
 ) -> StreamingQuery:
     """Keep `AIRPORT_WINDOWS` current: a rolling three-hour view of each airport's delays.
 
@@ -90,18 +96,25 @@ def start_airport_windows(
     def update(changed: DataFrame, store: Store, scratch: Scratch) -> None:
         store.upsert(AIRPORT_WINDOWS, changed)
 
-    return keep_current(trends.airport_delay_windows(facts, warehouse), update, output_dir, checkpoint_dir, every, period, "update")
+    windows = trends.airport_delay_windows(facts, warehouse)
+    return keep_current(windows, update, output_dir, checkpoint_dir, every, period, "update")
 
 
 def start_fetch_queue(
-    replies: DataFrame, airlines_raw: DataFrame, output_dir: str, checkpoint_dir: str, *, every: timedelta | None = None, period: str = "day"
+    replies: DataFrame,
+    airlines_raw: DataFrame,
+    output_dir: str,
+    checkpoint_dir: str,
+    *,
+    every: timedelta | None = None,
+    period: str = "day",
 ) -> StreamingQuery:
     """Keep `FETCH_QUEUE` current: the airlines that the feeds mention and no document or reply describes."""
 
     def update(batch: DataFrame, store: Store, scratch: Scratch) -> None:
         def count_sightings() -> None:
-            fresh = store.append(SEEN_POLLS, store.unseen(SEEN_POLLS, scratch.keep(discovery.airline_spellings(batch))))
-            counts = discovery.count_airlines(fresh)
+            polls = scratch.keep(discovery.airline_spellings(spread(batch, *_REPLY)))
+            counts = discovery.count_airlines(store.append(SEEN_POLLS, store.unseen(SEEN_POLLS, polls)))
             if store.has(AIRLINE_SIGHTINGS):
                 counts = discovery.add_sightings(counts.unionByName(store.read(AIRLINE_SIGHTINGS)))
             store.replace(AIRLINE_SIGHTINGS, counts)
@@ -123,7 +136,7 @@ def start_matching_feeds(
     """Append to `MATCHES` each pair of a delay report and a sighting, once, when its second half arrives."""
 
     def update(batch: DataFrame, store: Store, scratch: Scratch) -> None:
-        arrived = scratch.keep(departures.sightings(batch))
+        arrived = scratch.keep(departures.sightings(spread(batch, *_REPLY)))
         earlier = arrived.limit(0)
         if store.has(SIGHTINGS):
             at, reach = F.col("collected_at"), timedelta(seconds=departures.MATCH_SECONDS)

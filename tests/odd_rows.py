@@ -159,7 +159,8 @@ class OddRows(random.Random):
     def facts(self) -> list[tuple]:
         rows = []
         for delay_id in range(3, 1500, 3):
-            departs = at(600) - timedelta(days=self.choice([0, 0, 1, 2, 3, 7, 8, 40]), hours=self.choice([0, 0, 3, 9, 10]))
+            days, hours = self.choice([0, 0, 1, 2, 3, 7, 8, 40]), self.choice([0, 0, 3, 9, 10])
+            departs = at(600) - timedelta(days=days, hours=hours)
             due = departs + timedelta(minutes=self.choice([-180, -181, -1, 0, 780]))
             figures = [self.either([-5, 0, 10, 10, 25, 90, 400], [None]) for _ in range(3)]
             rows.append(

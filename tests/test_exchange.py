@@ -47,13 +47,18 @@ def warehouse(spark, **tables) -> Warehouse:
     return Warehouse(*(table(spark, name, tables.get(name, [])) for name in Warehouse._fields))
 
 
+@pytest.fixture
+def database(spark):
+    with db.embedded_database(spark) as embedded:
+        yield embedded
+
+
 def assert_published(spark, published: Warehouse, database: db.Database) -> None:
-    db.publish_to_database(published, database)
+    db.publish_to_database(published, database, prune=True)
     assert list(map(values, db.read_database(spark, database))) == list(map(values, published))
 
 
-def test_publishing_again_inserts_updates_and_removes(spark):
-    database = db.embedded_database(spark)
+def test_publishing_again_inserts_updates_and_removes(spark, database):
     first = warehouse(
         spark,
         airports=[(1, "AAA ", "", "空港 " * 20_000), (2**62, "aaa", None, None)],
@@ -61,11 +66,13 @@ def test_publishing_again_inserts_updates_and_removes(spark):
     )
     assert_published(spark, first, database)
     assert_published(spark, first, database)
+    db.publish_to_database(warehouse(spark), database)
+    assert db.read_database(spark, database).flight_delays.count() == 3
     facts = [(1, 1, None, at(0)), (3, 1, "", at(2)), (4, 1, "landed", at(3))]
     assert_published(spark, warehouse(spark, airports=[(1, "AAA", "X", "New")], flight_delays=facts), database)
 
 
-def test_an_insert_that_goes_through_twice_leaves_each_row_once(spark, monkeypatch):
+def test_an_insert_that_goes_through_twice_leaves_each_row_once(spark, database, monkeypatch):
     insert, repeated = db._insert, []
 
     def insert_again_once(rows, database, name):
@@ -75,7 +82,7 @@ def test_an_insert_that_goes_through_twice_leaves_each_row_once(spark, monkeypat
             insert(rows, database, name)
 
     monkeypatch.setattr(db, "_insert", insert_again_once)
-    assert_published(spark, warehouse(spark, airports=[(1, "AAA"), (2, "BBB")]), db.embedded_database(spark))
+    assert_published(spark, warehouse(spark, airports=[(1, "AAA"), (2, "BBB")]), database)
 
 
 def test_connection_settings_are_not_shown(spark):

@@ -113,7 +113,8 @@ def test_a_stop_in_the_load_loses_and_doubles_nothing(spark, tmp_path, monkeypat
 
     landing = land(tmp_path / "second", "api_responses", [reply(2, "delays", [FLIGHT | {"flight_iata": "AF2"}])])
     cycle.run_collect_and_load(spark, landing, site)
-    assert values(star.described_facts(read_warehouse(spark, site.warehouse_dir)), "flight_iata") == [("AF1",), ("AF2",)]
+    facts = star.described_facts(read_warehouse(spark, site.warehouse_dir))
+    assert values(facts, "flight_iata") == [("AF1",), ("AF2",)]
 
 
 def test_nothing_is_loaded_if_the_collection_fails(spark, tmp_path, monkeypatch):

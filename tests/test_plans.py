@@ -65,7 +65,8 @@ def test_flights_are_broadcast_to_the_facts_and_never_the_reverse(spark, small_d
 
 @pytest.mark.parametrize("query", [dashboard.delay_heatmap, dashboard.delay_kpis, dashboard.filter_options])
 def test_reports_scan_the_facts_once(spark, small_dir, query):
-    assert len(re.findall(r"FileScan parquet \[flight_id#\d+L,total_delay", plan(query(spark, small_dir), run=True))) == 1
+    steps = plan(query(spark, small_dir), run=True)
+    assert len(re.findall(r"FileScan parquet \[flight_id#\d+L,total_delay", steps)) == 1
 
 
 def test_filters_do_not_repeat_the_parsing(spark, small_dir):

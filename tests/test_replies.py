@@ -51,7 +51,8 @@ def test_lists_and_lone_objects_give_records(spark):
 
 
 def test_only_a_reference_feed_stops_at_its_quota_error(spark):
-    bodies = [("airports", []), ("airports", QUOTA), ("airports", []), ("airlines", []), ("delays", QUOTA), ("delays", [])]
+    bodies = [("airports", []), ("airports", QUOTA), ("airports", []), ("airlines", [])]
+    bodies += [("delays", QUOTA), ("delays", [])]
     rows = [*(reply(no, *body) for no, body in enumerate(bodies, 1)), reply(3, "airports", [], run_id=2)]
     replies = table(spark, "api_responses", rows)
     kept = R.cut_at_quota(replies, R.quota_stops(R.classify_responses(replies)))

@@ -57,7 +57,8 @@ def test_upserts_keep_the_newest_row_and_leave_earlier_readers_alone(spark, tmp_
         store.commit()
     assert len(store.current_folders()) <= 3 + 1
     assert statuses(earlier) == [(1, "old"), (2, "old"), (3, "old")]
-    assert statuses(store.written_after(FLIGHT_DELAYS, store.write_count(FLIGHT_DELAYS) - 1)) == [(1, "v3"), (13, "new")]
+    last_write = store.written_after(FLIGHT_DELAYS, store.write_count(FLIGHT_DELAYS) - 1)
+    assert statuses(last_write) == [(1, "v3"), (13, "new")]
 
 
 @pytest.mark.parametrize(("period", "n_files"), [("month", 1), ("day", 2)])

@@ -16,7 +16,7 @@ from gatelag.plans.cycle import Site
 from gatelag.plans.report import read_report
 from gatelag.plans.train import run_training
 from gatelag.queries import collection_sql, streams_sql
-from gatelag.sources.datasets import follow, read_table
+from gatelag.sources.datasets import follow, follow_table, read_table
 from gatelag.sources.raw import scan_collections
 from gatelag.sources.store import Store
 from gatelag.sources.warehouse import read_warehouse, warehouse_of
@@ -58,7 +58,8 @@ def test_views_of_the_feeds(spark, tmp_path, odd_tables, odd_dir, start, publish
 
 def test_fetch_queue(spark, tmp_path, odd_tables, odd_dir):
     def run(replies, checkpoint):
-        return monitors.start_fetch_queue(replies, read_table(spark, odd_dir, "airlines_raw"), tmp_path / "out", checkpoint)
+        stored = read_table(spark, odd_dir, "airlines_raw")
+        return monitors.start_fetch_queue(replies, stored, tmp_path / "out", checkpoint)
 
     stream_in_batches(spark, tmp_path, "api_responses", odd_tables["api_responses"], run)
     queue = Store(spark, tmp_path / "out").read(monitors.FETCH_QUEUE)
@@ -112,7 +113,8 @@ def test_reports(spark, tmp_path, odd_tables, odd_dir):
 
 def test_a_running_stream_picks_up_a_new_model_and_answers_once(spark, tmp_path, odd_dir, small_dir):
     model_dir, settings = tmp_path / "model", ForestSettings(n_trees=3, max_depth=3)
-    early, invalid, late = (1, at(0), "qz", "AAA", "BBB"), (2, at(0), None, "AAA", "BBB"), (3, at(-9), "QZ", "AAA", "BBB")
+    route = ("AAA", "BBB")
+    early, invalid, late = (1, at(0), "qz", *route), (2, at(0), None, *route), (3, at(-9), "QZ", *route)
 
     def forecast_by(model) -> float:
         prepared = scoring.prepare_scoring_rows(table(spark, "prediction_requests", [early]))
@@ -131,6 +133,22 @@ def test_a_running_stream_picks_up_a_new_model_and_answers_once(spark, tmp_path,
         query.processAllAvailable()
     finally:
         query.stop()
-    answers = values(Store(spark, tmp_path / "out").read(predictions.ANSWERS), "request_id", "reason", "predicted_dep_delay")
+    answers = Store(spark, tmp_path / "out").read(predictions.ANSWERS)
+    expected = [(1, None, old), (2, "airline", None), (3, None, new)]
     assert old != new
-    assert answers == [(1, None, old), (2, "airline", None), (3, None, new)]
+    assert values(answers, "request_id", "reason", "predicted_dep_delay") == expected
+
+
+def test_many_batches_in_one_run_over_a_table_that_is_a_folder(spark, tmp_path, odd_tables, odd_dir):
+    for part in range(3):
+        landing = land(tmp_path / "flight_delays.parquet", "flight_delays", odd_tables["flight_delays"][part::3])
+    streams = {
+        3: follow(spark, landing, schemas.FLIGHT_DELAYS, files_per_batch=1),
+        1: follow_table(spark, tmp_path, "flight_delays"),
+    }
+    for n_batches, facts in streams.items():
+        output, checkpoint = tmp_path / f"output{n_batches}", tmp_path / f"checkpoint{n_batches}"
+        monitors.start_airport_windows(facts, read_warehouse(spark, odd_dir), output, checkpoint).awaitTermination()
+        store = Store(spark, output)
+        assert store.version == n_batches
+        assert_matches_sql(store.read(monitors.AIRPORT_WINDOWS), streams_sql.STREAM_AIRPORT_DELAY_WINDOWS, odd_dir)
