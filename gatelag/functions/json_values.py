@@ -16,10 +16,19 @@ ALL_FIELDS = "map<string,variant>"
 _END = "end of text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Everything up to and including the next fraction of only zeros that is not inside a string.
+_UP_TO_ZERO_FRACTION = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^".]++|\.(?!0++[\s,}\]]))*+\.0++'
+
+
+def _keep_fractions(text: Column | str) -> Column:
+    """Spell 65.0 as 65.0e0. A variant would hold it as a decimal and write it back as the integer 65."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.contains(".0"), F.regexp_replace(text, _UP_TO_ZERO_FRACTION, "$0e0")).otherwise(text)
+
 
 def parse(text: Column | str) -> Column:
     """Parsed JSON text, to be read with `is_valid` and `member`. Keep it in a column of its own."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), _keep_fractions(text), F.lit(f',"{_END}"]')))
 
 
 def is_valid(parsed: Column) -> Column:
@@ -40,7 +49,7 @@ def some_fields(text: Iterable[str] = (), values: Iterable[str] = ()) -> str:
 
 def object_fields(doc: Column | str, data_type: str = ALL_FIELDS) -> Column:
     """The fields of a JSON object, in one pass over its text. Null for text that is no object."""
-    items = F.from_json(F.concat(F.lit("["), doc, F.lit(",{}]")), f"array<{data_type}>", _STRICT)
+    items = F.from_json(F.concat(F.lit("["), _keep_fractions(doc), F.lit(",{}]")), f"array<{data_type}>", _STRICT)
     return F.transform(F.array(items), lambda found: F.when(F.size(found) == 2, found[0]))[0]
 
 

@@ -11,6 +11,8 @@ SETTINGS = {
     # Split the hot key of a join even where the following step then needs a shuffle of its own.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Shuffled JSON compresses so well that the default of 1 MB leaves most cores idle on a small batch.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 # Settings that a running session cannot change. The library also works without them.

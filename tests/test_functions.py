@@ -45,6 +45,16 @@ def test_fields_of_a_document(spark):
     check(spark, lambda given: J.object_fields(given, J.some_fields(["a"]))["a"], named)
 
 
+def test_a_float_stays_a_float(spark):
+    long_text = '"' + '\\"1.0,' * 50_000 + '"'
+    cases = {
+        '{"a":-65.00,"b":[1.0 ,2.50,3],"c":1.0e1}': '{"a":-65.0,"b":[1.0,2.5,3],"c":10.0}',
+        f'{{"a":{long_text},"b":0.0}}': f'{{"a":{long_text},"b":0.0}}',
+    }
+    check(spark, lambda given: F.to_json(J.field_map(given)), cases)
+    check(spark, lambda given: J.member(J.parse(given), "a", "string"), {'{"a":12.0}': "12.0", '{"a":12.01}': "12.01"})
+
+
 def test_instants(spark):
     ten = datetime(2025, 3, 4, 10, tzinfo=UTC)
     same = ["2025-03-04 10:00", "2025-03-04T10:00Z", "2025-03-04 12:00+02:00", "2025-03-04T05:00:00.0-05:00"]
