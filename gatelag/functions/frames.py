@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Spark gives a scan's task at least this many bytes. For compressed JSON, far fewer are worth a task.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+JSON_BYTES_PER_TASK = 128 * 2**10
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null matches null. The key columns appear once.
@@ -24,6 +28,10 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
 
 
+def _file_bytes(scanned: DataFrame) -> int:
+    return scanned._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def as_lookup(rows: DataFrame, source: DataFrame) -> DataFrame:
     """Mark `rows`, of which there are no more than in the scan `source`, as the smaller side of a join.
 
@@ -32,8 +40,7 @@ def as_lookup(rows: DataFrame, source: DataFrame) -> DataFrame:
     broadcast the large side if it is read with few columns.
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    file_bytes = source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.hint("broadcast" if file_bytes <= threshold else "merge")
+    return rows.hint("broadcast" if _file_bytes(source) <= threshold else "merge")
 
 
 def spread(scanned: DataFrame, *key: str) -> DataFrame:
@@ -41,8 +48,9 @@ def spread(scanned: DataFrame, *key: str) -> DataFrame:
 
     JSON compresses so well that one small file can hold more text than a single task should parse.
     """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores, *key) if scanned.rdd.getNumPartitions() < cores else scanned
+    cores, size = scanned.sparkSession.sparkContext.defaultParallelism, _file_bytes(scanned)
+    tasks = min(cores, size // JSON_BYTES_PER_TASK)
+    return scanned.repartition(tasks, *key) if tasks > 1 + size // SMALLEST_SPLIT_BYTES else scanned
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:

@@ -23,7 +23,8 @@ _UP_TO_ZERO_FRACTION = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^".]++|\.(?!0++[\s,}\]]))*+\
 def _keep_fractions(text: Column | str) -> Column:
     """Spell 65.0 as 65.0e0. A variant would hold it as a decimal and write it back as the integer 65."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.contains(".0"), F.regexp_replace(text, _UP_TO_ZERO_FRACTION, "$0e0")).otherwise(text)
+    may_have_one = text.contains(".0") & text.rlike(r"\.0++[\s,}\]]")
+    return F.when(may_have_one, F.regexp_replace(text, _UP_TO_ZERO_FRACTION, "$0e0")).otherwise(text)
 
 
 def parse(text: Column | str) -> Column:

@@ -3,10 +3,12 @@
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from gatelag.running import concurrently
-from gatelag.sources.datasets import table_path
-from gatelag.sources.json_lines import scan_json_lines, write_json_lines
+from gatelag.schemas import DOCUMENTS
+from gatelag.sources.datasets import scan, table_path
+from gatelag.sources.json_lines import from_lines, scan_lines, write_json_lines
 from gatelag.sources.raw import DEFAULT_COLLECTIONS, FEEDS, Collections
 from gatelag.sources.store import Store
 
@@ -28,11 +30,14 @@ def run_import(
 ) -> None:
     """Turn an export into a new dataset, fit to be loaded or used as a seed.
 
-    Lines that cannot be read are set aside in its tables `<collection>_unreadable`.
+    Lines that cannot be read, if there are any, are set aside in its tables `<collection>_unreadable`.
     """
-    writes = []
-    for name in map(collections.name, FEEDS):
-        documents, unreadable = scan_json_lines(spark, f"{export_dir}/{name}")
-        writes.append(partial(documents.write.parquet, table_path(data_dir, name)))
-        writes.append(partial(unreadable.write.parquet, table_path(data_dir, f"{name}_unreadable")))
-    concurrently(spark, writes)
+
+    def take_in(name: str) -> None:
+        lines, path = scan_lines(spark, f"{export_dir}/{name}"), table_path(data_dir, name)
+        parsed, readable = from_lines(lines), F.col("doc_id").isNotNull()
+        parsed.where(readable).select(*DOCUMENTS.names).write.parquet(path)
+        if scan(spark, path, DOCUMENTS).count() < lines.count():
+            parsed.where(~readable).select("line").write.parquet(table_path(data_dir, f"{name}_unreadable"))
+
+    concurrently(spark, [partial(take_in, collections.name(feed)) for feed in FEEDS])

@@ -1,12 +1,12 @@
 """Raw collections as JSON lines, the form in which document databases import and export them.
 
-A line is one object: `_id`, the lineage as `_metadata`, and then the document's own fields.
+A line is one object: `_id`, the lineage as `_metadata`, and then the document's own fields. The reader also
+understands the object ids and dates of MongoDB's Extended JSON.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelag import schemas
 from gatelag.functions import json_values as J
 from gatelag.functions.columns import once
 from gatelag.functions.times import parse_instant
@@ -28,6 +28,12 @@ def _may_use_reserved_name(text: str) -> Column:
     return F.col(text).contains('"_id"') | F.col(text).contains('"_metadata"')
 
 
+def _from_object_id(value: Column) -> Column:
+    """An object id's second of creation followed by its last 28 bits, which hold its counter."""
+    digits = F.regexp_substr(F.try_variant_get(value, "$['$oid']", "string"), F.lit(r"\A\p{XDigit}{24}\z"))
+    return F.conv(F.concat(F.substring(digits, 1, 8), F.substring(digits, -7, 7)), 16, 10).cast("long")
+
+
 def to_lines(documents: DataFrame) -> DataFrame:
     """One `line` per document. Its text is kept as spelled, unless it is no object or uses a reserved name."""
     is_object = J.object_fields("doc", J.some_fields(RESERVED)).isNotNull()
@@ -46,14 +52,14 @@ def from_lines(lines: DataFrame) -> DataFrame:
     head = J.object_fields("line", J.some_fields(values=RESERVED))
     parsed = lines.select("line", once(head).alias("head"), F.regexp_replace("line", _ENVELOPE, "{").alias("rest"))
 
-    def lineage(name: str) -> Column:
-        return F.try_variant_get("head._metadata", f"$.{name}", "string")
+    def lineage(path: str) -> Column:
+        return F.try_variant_get("head._metadata", f"$.{path}", "string")
 
     return parsed.select(
         "line",
-        J.whole_number(F.col("head._id")).alias("doc_id"),
+        F.coalesce(J.whole_number(F.col("head._id")), _from_object_id(F.col("head._id"))).alias("doc_id"),
         lineage("airport").alias("airport"),
-        parse_instant(lineage("collected_at")).alias("collected_at"),
+        parse_instant(F.coalesce(lineage("collected_at['$date']"), lineage("collected_at"))).alias("collected_at"),
         lineage("source").alias("source"),
         F.when(_may_use_reserved_name("rest"), _own_fields("line")).otherwise(F.col("rest")).alias("doc"),
     )
@@ -64,8 +70,6 @@ def write_json_lines(documents: DataFrame, folder: str) -> None:
     to_lines(documents).write.text(str(folder))
 
 
-def scan_json_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The documents of an export, and the lines that could not be read."""
-    scanned = from_lines(configure(spark).read.text(str(folder)).toDF("line"))
-    readable = F.col("doc_id").isNotNull()
-    return scanned.where(readable).select(*schemas.DOCUMENTS.names), scanned.where(~readable).select("line")
+def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of an export, for `from_lines`."""
+    return configure(spark).read.text(str(folder)).toDF("line")

@@ -1,11 +1,13 @@
 """The four warehouse tables as tables of a `Store`."""
 
 from datetime import UTC, date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelag import schemas
+from gatelag.running import concurrently
 from gatelag.schemas import Warehouse
 from gatelag.sources.store import PERIOD_LENGTHS, Store, Table
 
@@ -34,3 +36,11 @@ def read_facts_between(store: Store, first_day: date, last_day: date) -> DataFra
     start, end = (datetime.combine(day, time(), UTC) for day in (first_day, last_day + timedelta(days=1)))
     departure = F.col("dep_time_utc")
     return store.read(FLIGHT_DELAYS, periods).where((departure >= start) & (departure < end))
+
+
+def write_warehouse(warehouse: Warehouse, folder: str, period: str = "month") -> Store:
+    """Make those four tables, say from `database.read_database`, the warehouse in `folder`, in one commit."""
+    store = Store(warehouse.flights.sparkSession, folder, period=period)
+    concurrently(store.spark, [partial(store.replace, table, rows) for table, rows in zip(TABLES, warehouse)])
+    store.notes.clear()
+    return store.commit()

@@ -10,6 +10,7 @@ from gatelag.sources import database as db
 from gatelag.sources.json_lines import from_lines, to_lines
 from gatelag.sources.raw import Collections, scan_raw_documents
 from gatelag.sources.store import Store
+from gatelag.sources.warehouse import read_warehouse, write_warehouse
 from tests.support import at, document, table, values
 
 
@@ -33,12 +34,16 @@ def test_an_import_reads_foreign_lines_and_sets_broken_ones_aside(spark, tmp_pat
     names = Collections(delays="late_flights")
     Store(spark, tmp_path / "raw").commit()
     run_export(spark, tmp_path / "raw", tmp_path / "export", names)
-    foreign = '{"a": 1, "_metadata": {"collected_at": "2025-12-28 01:00+01:00"}, "_id": 4}'
+    foreign = [
+        '{"a": 1, "_metadata": {"collected_at": "2025-12-28 01:00+01:00"}, "_id": 4}',
+        '{"_id":{"$oid":"6950730011223344550000ff"},"_metadata":{"collected_at":{"$date":"2025-12-28T00:01:00Z"}}}',
+    ]
     broken = ['{"_id":5,"a"', "[1]", '{"a":1}']
-    (tmp_path / "export" / "late_flights" / "more.json").write_text("\n".join([*broken, foreign]))
+    (tmp_path / "export" / "late_flights" / "more.json").write_text("\n".join(broken + foreign))
     run_import(spark, tmp_path / "export", tmp_path / "data", names)
     imported = scan_raw_documents(spark, tmp_path / "data", "delays", names)
-    assert values(imported, "doc_id", "collected_at", "doc") == [(4, at(0), '{"a":1}')]
+    expected = [(4, at(0), '{"a":1}'), (0x6950730050000FF, at(1), "{}")]
+    assert values(imported, "doc_id", "collected_at", "doc") == expected
     set_aside = spark.read.parquet(str(tmp_path / "data" / "late_flights_unreadable.parquet"))
     assert values(set_aside) == sorted((line,) for line in broken)
 
@@ -72,6 +77,13 @@ def test_publishing_again_inserts_updates_and_removes(spark, database):
     assert_published(spark, warehouse(spark, airports=[(1, "AAA", "X", "New")], flight_delays=facts), database)
 
 
+def test_a_database_can_become_the_warehouse(spark, database, tmp_path):
+    published = warehouse(spark, airlines=[(1, "QZ")], flight_delays=[(1, 1, "active", at(0))])
+    db.publish_to_database(published, database)
+    write_warehouse(db.read_database(spark, database), tmp_path)
+    assert list(map(values, read_warehouse(spark, tmp_path))) == list(map(values, published))
+
+
 def test_an_insert_that_goes_through_twice_leaves_each_row_once(spark, database, monkeypatch):
     insert, repeated = db._insert, []
 
