@@ -6,6 +6,8 @@ from gatelag import build_session
 from tests.odd_rows import OddRows
 from tests.support import write_dataset
 
+pytest_plugins = ["tests.side_by_side"]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -48,3 +50,8 @@ def odd_dir(odd_tables, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def datasets(small_dir, medium_dir, odd_dir, empty_dir) -> dict[str, str]:
+    return {"small": small_dir, "medium": medium_dir, "odd": odd_dir, "empty": empty_dir}

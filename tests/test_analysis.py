@@ -20,17 +20,16 @@ FROM flight_delays LEFT JOIN flights USING (flight_id) LEFT JOIN airlines line U
 LEFT JOIN airports dep ON dep.airport_id = dep_airport_id LEFT JOIN airports arr ON arr.airport_id = arr_airport_id
 """
 
-
-@pytest.fixture(params=["medium_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+on_both_datasets = pytest.mark.parametrize("dataset", ["medium", "odd"])
 
 
 def facts(data_dir: str, condition: str) -> list[dict]:
     return run_sql(f"SELECT * FROM ({FACTS}) WHERE {condition}", data_dir).to_pylist()
 
 
-def test_connections_equal_floyd_warshall(spark, data_dir):
+@on_both_datasets
+def test_connections_equal_floyd_warshall(spark, datasets, dataset):
+    data_dir = datasets[dataset]
     taken = defaultdict(list)
     for fact in facts(data_dir, "duration > 0 AND arr_delay IS NOT NULL AND origin <> destination"):
         taken[fact["origin"], fact["destination"]].append(fact["duration"] + max(fact["arr_delay"], 0))
@@ -54,7 +53,9 @@ def test_connections_equal_floyd_warshall(spark, data_dir):
     assert_same_rows(dicts(analysis.route_connections(spark, data_dir)), expected)
 
 
-def test_centrality_equals_a_long_walk(spark, data_dir):
+@on_both_datasets
+def test_centrality_equals_a_long_walk(spark, datasets, dataset):
+    data_dir = datasets[dataset]
     found = sorted(dicts(analysis.airport_delay_centrality(spark, data_dir)), key=lambda row: row["airport"])
     place = {row["airport"]: no for no, row in enumerate(found)}
     weights = np.zeros((len(place), len(place)))
@@ -67,7 +68,9 @@ def test_centrality_equals_a_long_walk(spark, data_dir):
     assert (weights.sum(0) + weights.sum(1)).min() > 0
 
 
-def test_effects_equal_a_ridge_regression_over_single_facts(spark, data_dir):
+@on_both_datasets
+def test_effects_equal_a_ridge_regression_over_single_facts(spark, datasets, dataset):
+    data_dir = datasets[dataset]
     rows = facts(data_dir, "total_delay IS NOT NULL AND origin IS NOT NULL AND airline_name IS NOT NULL")
     terms = sorted({("airport", row["origin"]) for row in rows} | {("airline", row["airline"]) for row in rows})
     design = np.array([[term in (("airport", r["origin"]), ("airline", r["airline"])) for term in terms] for r in rows])
@@ -86,7 +89,9 @@ def test_effects_equal_a_ridge_regression_over_single_facts(spark, data_dir):
     assert_same_rows(dicts(analysis.airport_airline_effects(spark, data_dir)), expected)
 
 
-def test_clusters_are_a_k_means_optimum(spark, data_dir):
+@on_both_datasets
+def test_clusters_are_a_k_means_optimum(spark, datasets, dataset):
+    data_dir = datasets[dataset]
     found = dicts(analysis.cluster_flight_profiles(spark, data_dir))
     flown = defaultdict(list)
     for fact in facts(data_dir, "dep_delay IS NOT NULL AND duration IS NOT NULL"):
@@ -113,7 +118,9 @@ def test_fewer_profiles_than_clusters(spark, tmp_path):
     assert values(clustered, "flight_id", "cluster_no", "distance") == [(0, 0, 0), (1, 0, 0), (2, 1, 0)]
 
 
-def test_percentiles_keep_their_rank_error(spark, data_dir):
+@on_both_datasets
+def test_percentiles_keep_their_rank_error(spark, datasets, dataset):
+    data_dir = datasets[dataset]
     delays = defaultdict(list)
     for fact in facts(data_dir, "total_delay IS NOT NULL AND origin IS NOT NULL ORDER BY total_delay"):
         for group in (fact["origin"], None):
@@ -126,7 +133,9 @@ def test_percentiles_keep_their_rank_error(spark, data_dir):
         assert below < up_to and below <= (q + 0.001) * len(own) + 1 and up_to >= (q - 0.001) * len(own) - 1
 
 
-def test_distinct_estimates_are_close(spark, data_dir):
+@on_both_datasets
+def test_distinct_estimates_are_close(spark, datasets, dataset):
+    data_dir = datasets[dataset]
     codes = defaultdict(list)
     for fact in facts(data_dir, "flight_iata <> '' AND origin IS NOT NULL"):
         for group in product((fact["origin"], None), (fact["dep_month"], None)):

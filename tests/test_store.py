@@ -103,6 +103,7 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+@pytest.mark.alone
 def test_one_run_at_a_time_however_long_it_takes(spark, tmp_path):
     lease = timedelta(seconds=2)
     with only_run(spark, tmp_path, lease):
