@@ -23,7 +23,8 @@ def airport_delay_centrality(routes: DataFrame) -> DataFrame:
 
     Walkers who jump land on every airport alike, so the scores are proportional to the solution of
     `x[a] - DAMPING * sum(share of b's minutes that go to a * x[b]) = 1`, one equation per airport. Spark ML
-    solves that system in one pass. Stepping the walk takes over a hundred joins once the network has an island.
+    solves that system in one pass for up to 4096 airports, and iteratively beyond. Stepping the walk instead
+    takes over a hundred joins.
     """
     ends = [
         routes.select(F.col("origin").alias("airport"), F.col("minutes").alias("minutes_out")),

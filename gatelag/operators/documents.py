@@ -43,7 +43,8 @@ def fold_records(records: DataFrame, key: Sequence[str]) -> DataFrame:
     """One patch per key: the document that the key's records would make of an empty one.
 
     Of records with the same field names only the last one matters. That reduction runs before the shuffle,
-    so a key that is polled endlessly, or the null key, reaches the field-level steps as a handful of rows.
+    so even a key that is polled endlessly, or the null key, is left with one row per set of names. The last step
+    gathers one value per field of a document.
     """
     by_shape = (
         records.select(*key, F.struct("record", "airport", "source").alias("last"), record_order().alias("order"))

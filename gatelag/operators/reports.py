@@ -137,14 +137,15 @@ def filter_pairs(pairs: DataFrame, filters: DataFrame) -> DataFrame:
     """
     any_airport = F.lit("")
     chosen = F.array_except("airport_labels", F.array(any_airport))
-    wanted = filters.withColumn("choice", F.explode(F.coalesce(chosen, F.array(any_airport))))
-    labelled = pairs.where(F.col("airport_label").isNotNull())
+    choices = F.explode(F.coalesce(chosen, F.array(any_airport)))
+    wanted = filters.withColumn("text", _search_text()).withColumn("choice", choices)
+    labelled = pairs.where(F.col("airport_label").isNotNull()).withColumn("searchable", F.lower("airline_label"))
     offered = labelled.withColumn("choice", F.explode(F.array("airport_label", any_airport)))
     delay = F.col("avg_delay")
     return (
         offered.join(wanted, "choice")
         .where(F.col("airline_labels").isNull() | F.array_contains("airline_labels", F.col("airline_label")))
-        .where(F.lower("airline_label").contains(_search_text()))
+        .where(F.col("searchable").contains(F.col("text")))
         .where(delay.between(F.coalesce("min_delay", delay), F.coalesce("max_delay", delay)))
         .select("filter_id", *PAIR, "nb_vols", "avg_delay")
     )

@@ -57,7 +57,10 @@ def last_non_null(name: str, order: str) -> Column:
 
 
 def mentions(delays: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The airports and airlines that delay rows or `earlier` mentions name, per `kind`, IATA and ICAO code."""
+    """The airports and airlines that delay rows or `earlier` mentions name, per `kind`, IATA and ICAO code.
+
+    `n_mentions` counts those of the delay rows only, so that reloading a document counts nothing twice.
+    """
     roles = (("airport", "dep"), ("airport", "arr"), ("airline", "airline"))
     named = [
         F.struct(
@@ -76,7 +79,7 @@ def mentions(delays: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         .withColumn("last_mention", F.struct("last", "place"))
     )
     return (
-        union_all([found] if earlier is None else [found, earlier])
+        union_all([found] if earlier is None else [found, earlier.drop("n_mentions")])
         .groupBy("kind", "iata_code", "icao_code")
         .agg(F.sum("n_mentions").alias("n_mentions"), F.max("last_mention").alias("last_mention"))
     )
@@ -153,7 +156,7 @@ def new_flights(delays: DataFrame, warehouse: Warehouse, ids_above: int) -> Data
     """
     first = F.min_by(F.struct("flight_icao", "flight_number", "airline_iata"), "inserted")
     named = delays.groupBy(*FLIGHT_KEY).agg(first.alias("first")).select(*FLIGHT_KEY, "first.*")
-    known = _routed(warehouse.flights, warehouse.airports).select(*FLIGHT_KEY)
+    known = _routed(warehouse.flights, warehouse.airports).select(*FLIGHT_KEY).distinct()
     linked = resolve_links(join_null_safe(named, known, FLIGHT_KEY, "left_anti"), warehouse)
     return assign_surrogate_keys(linked, "flight_id", FLIGHT_KEY, ids_above).select(*warehouse.flights.columns)
 

@@ -141,7 +141,7 @@ def load_facts(store: Store, delays: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _waiting_delays(raw: Store, store: Store, table: Table) -> DataFrame:
     """The delay documents to load, all of them the first time. Notes in `store` that they are loaded."""
-    source = f"{raw.folder}/{table.name}"
+    source = f"{raw.identity}/{table.name}"
     loaded = store.notes.get("loaded", {}).get(source)
     store.notes["loaded"] = {source: raw.write_count(table)}
     if not loaded:

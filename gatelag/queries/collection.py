@@ -11,7 +11,7 @@ from gatelag.functions.columns import once
 from gatelag.functions.frames import union_all
 from gatelag.operators import departures, discovery, documents, monitoring, quality
 from gatelag.operators import replies as R
-from gatelag.plans.collect import run_collection
+from gatelag.plans.collect import CODES_TO_FETCH, run_collection
 from gatelag.plans.exchange import run_export, run_import
 from gatelag.running import concurrently
 from gatelag.sources.datasets import read_table, table_path
@@ -26,6 +26,10 @@ def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_responses")
 
 
+def _collected(spark: SparkSession, data_dir: str) -> Store:
+    return run_collection(spark, table_path(data_dir, "api_responses"), Scratch(spark).path("raw"), seed=data_dir)
+
+
 def _texts(fields: str, *names: str) -> list[Column]:
     return [J.as_text(F.col(fields)[name]).alias(name) for name in names]
 
@@ -105,10 +109,9 @@ def merge_raw_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collector, and count the written documents per collection and polled airport."""
-    raw = run_collection(spark, table_path(data_dir, "api_responses"), Scratch(spark).path("raw"), seed=data_dir)
     is_new = F.col("first_record").isNotNull()
     return (
-        scan_collections(raw)
+        scan_collections(_collected(spark, data_dir))
         .groupBy("collection", "airport")
         .agg(
             F.count("*").alias("n_docs"),
@@ -120,6 +123,11 @@ def collect_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def codes_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the collector, and return the airports and airlines that it asks the poller to fetch next."""
+    return _collected(spark, data_dir).read(CODES_TO_FETCH)
+
+
 def discover_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct cleaned airline codes of the flights and delays feeds, with their records in each."""
     return discovery.discover_airlines(_replies(spark, data_dir)).drop("first_seen")

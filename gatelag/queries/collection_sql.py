@@ -199,6 +199,22 @@ SELECT collection, airport, count(*) AS n_docs, count(*) FILTER (stored_id IS NU
 FROM merged GROUP BY ALL
 """
 
+CODES_TO_FETCH = f"""
+WITH {merge_steps()},
+polls AS (SELECT request_key AS code, collected_at FROM replies WHERE feed IN ('flights', 'delays'))
+SELECT 'airports' AS feed, code AS iata_code,
+    CASE WHEN count(doc_no) = 0 THEN 'missing' WHEN count(collected_at) = 0 THEN 'undated' ELSE 'old' END AS reason
+FROM (SELECT DISTINCT code FROM polls) LEFT JOIN (SELECT * FROM merged WHERE collection = 'airports_raw') USING (code)
+GROUP BY code
+HAVING coalesce(max(collected_at) < (SELECT max(collected_at) FROM polls) - INTERVAL 24 HOURS, true)
+UNION ALL
+SELECT 'airlines', iata_code, 'missing'
+FROM (
+    SELECT iata_code FROM airline_sightings
+    EXCEPT SELECT {string_at("doc", "iata_code")} FROM merged WHERE collection = 'airlines_raw'
+)
+"""
+
 DISCOVER_AIRLINES = f"""
 WITH {REPLY_STEPS}
 SELECT iata_code, count(*) FILTER (feed = 'flights') AS n_flight_records,

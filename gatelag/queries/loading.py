@@ -82,6 +82,13 @@ def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("collection", "doc_id", "outcome", "reason")
 
 
+def quarantined_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine table as written: each rejected document, whole, with its lineage and the reason."""
+    store, _ = _working_copy(spark, data_dir)
+    load.quarantine(store, union_all(load.judge_collections(Store(spark, data_dir)).values()))
+    return store.commit().read(load.QUARANTINE).select("collection", *load.QUARANTINED_COLUMNS)
+
+
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader's closing counts: documents loaded per collection, errors and skips."""
     return conform.load_summary(union_all(load.judge_collections(Store(spark, data_dir)).values()))

@@ -165,6 +165,11 @@ FROM judged_delays
 
 VALIDATE_DOCUMENTS = f"{_FROM_STORED} SELECT * FROM verdicts"
 
+QUARANTINED_DOCUMENTS = f"""{_FROM_STORED}
+SELECT collection, doc_id, airport, collected_at, source, doc::VARCHAR AS doc, reason
+FROM verdicts JOIN stored USING (collection, doc_id) WHERE outcome = 'rejected'
+"""
+
 LOAD_SUMMARY = f"""{_FROM_STORED}
 SELECT count(*) FILTER (outcome = 'valid' AND collection = 'airports_raw') AS ok_airports,
     count(*) FILTER (outcome = 'valid' AND collection = 'airlines_raw') AS ok_airlines,

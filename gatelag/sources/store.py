@@ -73,7 +73,13 @@ class Store:
         elif seed and not Location(spark, seed).exists():
             raise FileNotFoundError(f"no dataset at {seed}")
         else:
-            self._state = {"period": period, "seed": seed and str(seed), "tables": {}, "notes": {}}
+            seed = seed and str(seed)
+            self._state = {"identity": uuid.uuid4().hex, "period": period, "seed": seed, "tables": {}, "notes": {}}
+
+    @property
+    def identity(self) -> str:
+        """Stays when the folder is moved, and differs for a new store in the same place."""
+        return self._state["identity"]
 
     @property
     def notes(self) -> dict:

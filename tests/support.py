@@ -87,9 +87,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def _comparable(row: dict) -> dict:
-    """JSON text counts by its value, not by its spelling."""
+    """JSON text counts by its value, not by its spelling. A float must not have become an integer."""
     if isinstance(row.get("doc"), str):
-        row = row | {"doc": json.dumps(json.loads(row["doc"], parse_int=float), sort_keys=True)}
+        row = row | {"doc": json.dumps(json.loads(row["doc"]), sort_keys=True)}
     return {name: value.astimezone(UTC) if isinstance(value, datetime) else value for name, value in row.items()}
 
 
