@@ -57,13 +57,14 @@ def discover_airlines(replies: DataFrame) -> DataFrame:
     return count_airlines(R.distinct_replies(airline_spellings(replies)))
 
 
-def codes_in_use(replies: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add the polled airports and discovered airlines to `earlier` rows, each under the `feed` that describes it.
+def codes_in_use(digests: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add the polled airports and the airlines of `monitoring.reply_digests` to the `earlier` such rows.
 
-    For an airport, `seen_at` is the time of its latest poll.
+    Each code stands under the `feed` that describes it, with the time at which it was last seen.
     """
-    airports = R.of_feeds(replies, *R.EVENT_FEEDS).select(F.lit("airports"), "request_key", "collected_at")
-    airlines = count_airlines(airline_spellings(replies)).select(F.lit("airlines"), "iata_code", "first_seen")
+    polls = R.of_feeds(digests, *R.EVENT_FEEDS)
+    airports = polls.select(F.lit("airports"), "request_key", "collected_at")
+    airlines = polls.select(F.lit("airlines"), F.explode("airlines"), "collected_at")
     return earlier.union(airports).union(airlines).groupBy("feed", "iata_code").agg(F.max("seen_at").alias("seen_at"))
 
 

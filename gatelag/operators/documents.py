@@ -40,33 +40,13 @@ def reference_records(first_records: DataFrame, feed: str) -> DataFrame:
 
 
 def fold_records(records: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One patch per key: the document that the key's records would make of an empty one.
-
-    Of records with the same field names only the last one matters. That reduction runs before the shuffle,
-    so even a key that is polled endlessly, or the null key, is left with one row per set of names. The last step
-    gathers one value per field of a document.
-    """
-    by_shape = (
-        records.select(*key, F.struct("record", "airport", "source").alias("last"), record_order().alias("order"))
-        .groupBy(*key, F.to_json(F.map_keys("last.record")).alias("names"))
-        .agg(F.max_by("last", "order").alias("last"), F.min("order").alias("first"), F.max("order").alias("order"))
-    )
-    # The entry without a name carries the record's lineage, which also keeps a record without fields.
-    fields = F.array_append(F.map_entries("last.record"), None)
-    entry = F.col("entry")
-    origin = F.when(entry.isNull(), F.struct("last.airport", "last.source"))
-    by_field = (
-        by_shape.repartition(*key)
-        .select("*", F.explode(fields).alias("entry"))
-        .select(*key, "first", "order", "entry.key", F.struct("entry.value", origin.alias("origin")).alias("last"))
-        .groupBy(*key, F.col("key").alias("name"))
-        .agg(F.max_by("last", "order").alias("last"), F.min("first").alias("first"), F.max("order").alias("order"))
-    )
+    """One patch per key: the document that the key's records would make of an empty one."""
 
     def by_name(value: str) -> Column:
         return F.map_from_entries(F.collect_list(F.when(F.col("name").isNotNull(), F.struct("name", value))))
 
-    patches = by_field.groupBy(*key).agg(
+    # What is gathered per key is one value for each field of its document.
+    patches = _last_values(_last_records(records, key), key).groupBy(*key).agg(
         F.to_json(by_name("last.value")).alias("doc"),
         by_name("order").alias("field_orders"),
         F.min("first").alias("first_record"),
@@ -76,6 +56,41 @@ def fold_records(records: DataFrame, key: Sequence[str]) -> DataFrame:
     return patches.select("*", "origin.*", "last_record.collected_at").drop("origin")
 
 
+def _latest(rows: DataFrame, *group: str) -> DataFrame:
+    """Per group, the `last` of the row with the greatest `order`, that order, and the least `first`."""
+    return rows.groupBy(*group).agg(
+        F.max_by("last", "order").alias("last"), F.max("order").alias("order"), F.min("first").alias("first")
+    )
+
+
+def _last_records(records: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of a key's records with the same field names, only the last one matters.
+
+    This reduction runs before the shuffle, so even a key that is polled endlessly, or the null key, is left with
+    one row per set of names.
+    """
+    shaped = records.select(
+        *key,
+        F.to_json(F.map_keys("record")).alias("names"),
+        F.struct("record", "airport", "source").alias("last"),
+        record_order().alias("order"),
+        record_order().alias("first"),
+    )
+    return _latest(shaped, *key, "names")
+
+
+def _last_values(records: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The last value per key and field `name`.
+
+    One more row, without a name, carries the last record's lineage. It also keeps a record that has no fields.
+    """
+    fields_and_one_more = F.array_append(F.map_entries("last.record"), None)
+    entries = records.repartition(*key).withColumn("entry", F.explode(fields_and_one_more))
+    origin = F.when(F.col("entry").isNull(), F.struct("last.airport", "last.source")).alias("origin")
+    values = entries.withColumns({"name": F.col("entry.key"), "last": F.struct("entry.value", origin)})
+    return _latest(values, *key, "name")
+
+
 def patched_documents(patches: DataFrame, stored: DataFrame, key: Sequence[str], ids_above: int) -> DataFrame:
     """The documents that the patches of `fold_records` change or create. `patches` is read repeatedly.
 

@@ -15,7 +15,6 @@ from gatelag.functions.text import empty_to_null
 REPLY_KEY = ["run_id", "request_no"]
 EVENT_FEEDS = ("flights", "delays")
 REFERENCE_FEEDS = ("airports", "airlines")
-FAILURES = ("transport_error", "api_error")
 
 # The error codes with which the API says that the call quota is used up.
 QUOTA_CODES = ("month_limit_exceeded", "day_limit_exceeded", "limit_exceeded")
@@ -75,9 +74,9 @@ def classify_responses(replies: DataFrame) -> DataFrame:
     )
 
 
-def failed_replies(replies: DataFrame) -> DataFrame:
-    """The replies that ended in a transport or API error."""
-    return classify_responses(replies).where(F.col("outcome").isin(*FAILURES)).drop("payload")
+def is_failure() -> Column:
+    """Whether a classified reply ended in an error. An empty one is no failure."""
+    return F.col("outcome").isin("transport_error", "api_error")
 
 
 def quota_stops(classified: DataFrame) -> DataFrame:

@@ -32,6 +32,9 @@ FACT_VALUES = [
 LINKS = {"dep_airport_id": "dep_iata", "arr_airport_id": "arr_iata", "airline_id": "airline_iata"}
 AIRPORT_LINKS = ["dep_airport_id", "arr_airport_id"]
 
+# The members that a delay document mentions, in the order in which they apply: field prefix and kind.
+ROLES = {"dep": "airport", "arr": "airport", "airline": "airline"}
+
 
 def _load_order() -> Column:
     return F.struct("collected_at", "first_record", "doc_id")
@@ -56,28 +59,35 @@ def last_non_null(name: str, order: str) -> Column:
     return F.max_by(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(name)
 
 
-def mentions(delays: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The airports and airlines that delay rows or `earlier` mentions name, per `kind`, IATA and ICAO code.
+def flight_summaries(delays: DataFrame) -> DataFrame:
+    """Delay rows reduced to one per flight code and set of airport and airline codes.
+
+    That is all that the airports, airlines and flights need, so the rows are aggregated once for the three.
+    """
+    codes = [f"{role}_{system}" for role in ROLES for system in ("iata", "icao")]
+    first = F.min(F.struct("inserted", "flight_icao", "flight_number")).alias("first")
+    return (
+        delays.groupBy("flight_iata", *codes)
+        .agg(first, F.max(_load_order()).alias("last"), F.count("*").alias("n_mentions"))
+        .select("flight_iata", *codes, "first.*", "last", "n_mentions")
+    )
+
+
+def mentions(summaries: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The airports and airlines of `flight_summaries` and of `earlier` mentions, per `kind`, IATA and ICAO code.
 
-    `n_mentions` counts those of the delay rows only, so that reloading a document counts nothing twice.
+    `n_mentions` leaves the earlier ones out, so that reloading a document counts nothing twice.
     """
-    roles = (("airport", "dep"), ("airport", "arr"), ("airline", "airline"))
-    named = [
+    members = [
         F.struct(
             F.lit(kind).alias("kind"),
-            F.col(f"{prefix}_iata").alias("iata_code"),
-            F.col(f"{prefix}_icao").alias("icao_code"),
-            F.lit(place).alias("place"),
+            F.col(f"{role}_iata").alias("iata_code"),
+            F.col(f"{role}_icao").alias("icao_code"),
+            F.struct("last", F.lit(place).alias("place")).alias("last_mention"),
         )
-        for place, (kind, prefix) in enumerate(roles)
+        for place, (role, kind) in enumerate(ROLES.items())
     ]
-    codes = [f"{prefix}_{system}" for _, prefix in roles for system in ("iata", "icao")]
-    routes = delays.groupBy(*codes).agg(F.count("*").alias("n_mentions"), F.max(_load_order()).alias("last"))
-    found = (
-        routes.select("n_mentions", "last", F.inline(F.array(*named)))
-        .where(F.col("iata_code").isNotNull())
-        .withColumn("last_mention", F.struct("last", "place"))
-    )
+    found = summaries.select("n_mentions", F.inline(F.array(*members))).where(F.col("iata_code").isNotNull())
     return (
         union_all([found] if earlier is None else [found, earlier.drop("n_mentions")])
         .groupBy("kind", "iata_code", "icao_code")
@@ -149,13 +159,13 @@ def _routed(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return with_airport_codes(flights, airports).where(departs & arrives)
 
 
-def new_flights(delays: DataFrame, warehouse: Warehouse, ids_above: int) -> DataFrame:
-    """The flights that the warehouse lacks, as their first document describes them, nulls included.
+def new_flights(summaries: DataFrame, warehouse: Warehouse, ids_above: int) -> DataFrame:
+    """The flights of `flight_summaries` that the warehouse lacks, as their first document has them, nulls included.
 
     Their airports and airlines must already be in the warehouse.
     """
     first = F.min_by(F.struct("flight_icao", "flight_number", "airline_iata"), "inserted")
-    named = delays.groupBy(*FLIGHT_KEY).agg(first.alias("first")).select(*FLIGHT_KEY, "first.*")
+    named = summaries.groupBy(*FLIGHT_KEY).agg(first.alias("first")).select(*FLIGHT_KEY, "first.*")
     known = _routed(warehouse.flights, warehouse.airports).select(*FLIGHT_KEY).distinct()
     linked = resolve_links(join_null_safe(named, known, FLIGHT_KEY, "left_anti"), warehouse)
     return assign_surrogate_keys(linked, "flight_id", FLIGHT_KEY, ids_above).select(*warehouse.flights.columns)

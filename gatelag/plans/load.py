@@ -75,8 +75,7 @@ def load(raw: Store, store: Store, collections: Collections = DEFAULT_COLLECTION
         verdicts, delays = union_all([parsed, *judged.values()]), upserts.loadable_delays(parsed)
 
         def load_tables() -> None:
-            load_dimensions(store, judged, delays)
-            load_flights(store, delays)
+            load_members_and_flights(store, judged, delays, scratch)
             load_facts(store, delays, scratch)
 
         def count() -> dict[str, int]:
@@ -113,10 +112,10 @@ def quarantine(store: Store, judged: DataFrame) -> None:
     store.append(QUARANTINE, store.unseen(QUARANTINE, rejected.withColumn("fingerprint", fingerprint)))
 
 
-def load_dimensions(store: Store, judged: dict[str, DataFrame], delays: DataFrame) -> None:
-    """Upsert the dimension of each reference feed in `judged`, and then the members that delay rows mention."""
+def load_dimensions(store: Store, judged: dict[str, DataFrame], summaries: DataFrame) -> None:
+    """Upsert the dimension of each reference feed in `judged`, and then the members in `flight_summaries`."""
     earlier = store.read(MENTIONS) if store.has(MENTIONS) else None
-    members = upserts.infer_dimension_members(store.replace(MENTIONS, upserts.mentions(delays, earlier)))
+    members = upserts.infer_dimension_members(store.replace(MENTIONS, upserts.mentions(summaries, earlier)))
 
     def load_one(feed: str) -> None:
         kind, table = DIMENSIONS[feed]
@@ -126,9 +125,11 @@ def load_dimensions(store: Store, judged: dict[str, DataFrame], delays: DataFram
     concurrently(store.spark, [partial(load_one, feed) for feed in judged])
 
 
-def load_flights(store: Store, delays: DataFrame) -> None:
-    """Add the flights that the warehouse lacks. Their airports and airlines must have been loaded."""
-    store.append(FLIGHTS, upserts.new_flights(delays, warehouse_of(store), store.max_id(FLIGHTS)))
+def load_members_and_flights(store: Store, judged: dict[str, DataFrame], delays: DataFrame, scratch: Scratch) -> None:
+    """Upsert the airports and airlines, and then add the flights of delay rows that the warehouse lacks."""
+    summaries = scratch.keep(upserts.flight_summaries(delays))
+    load_dimensions(store, judged, summaries)
+    store.append(FLIGHTS, upserts.new_flights(summaries, warehouse_of(store), store.max_id(FLIGHTS)))
 
 
 def load_facts(store: Store, delays: DataFrame, scratch: Scratch) -> DataFrame:

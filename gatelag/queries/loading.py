@@ -43,21 +43,15 @@ def _loaded_facts(store: Store, data_dir: str) -> DataFrame:
 def _upsert_dimension(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     store, _ = _working_copy(spark, data_dir)
     references = load.judge_collections(Store(spark, data_dir), feeds=[feed])
-    load.load_dimensions(store, references, _valid_delays(spark, data_dir))
+    load.load_dimensions(store, references, upserts.flight_summaries(_valid_delays(spark, data_dir)))
     _, table = load.DIMENSIONS[feed]
     written = _with_stored_id(store.commit().read(table), data_dir, table)
     first = F.min(F.struct("stored_id", "icao_code", "name")).alias("first")
     return written.groupBy("iata_code").agg(first).select("iata_code", "first.*")
 
 
-def _load_flights(store: Store, scratch: Scratch, data_dir: str) -> DataFrame:
-    """Load the flights of the dataset's delay documents, and the members they need. Returns the delay rows."""
-    judged = conform.validate_delays(read_table(store.spark, data_dir, "delays_raw"))
-    delays = upserts.loadable_delays(load.keep_parsed(judged, scratch))
-    references = load.judge_collections(Store(store.spark, data_dir), feeds=list(load.DIMENSIONS))
-    load.load_dimensions(store, references, delays)
-    load.load_flights(store, delays)
-    return delays
+def _references(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return load.judge_collections(Store(spark, data_dir), feeds=list(load.DIMENSIONS))
 
 
 def conform_delay_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +90,8 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airports and airlines that delay documents mention, their ICAO codes, and whether they are new."""
-    members = upserts.infer_dimension_members(upserts.mentions(_valid_delays(spark, data_dir)))
+    summaries = upserts.flight_summaries(_valid_delays(spark, data_dir))
+    members = upserts.infer_dimension_members(upserts.mentions(summaries))
     stored = union_all(
         read_table(spark, data_dir, table.name).select(F.lit(kind).alias("kind"), "iata_code")
         for kind, table in load.DIMENSIONS.values()
@@ -125,7 +120,7 @@ def resolve_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def get_or_create_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights as written after adding those that delay documents name and the warehouse lacks."""
     store, scratch = _working_copy(spark, data_dir)
-    _load_flights(store, scratch, data_dir)
+    load.load_members_and_flights(store, _references(spark, data_dir), _valid_delays(spark, data_dir), scratch)
     flights = _with_stored_id(star.coded_flights(warehouse_of(store.commit())), data_dir, FLIGHTS)
     return flights.select("stored_id", *upserts.FLIGHT_KEY, "flight_icao", "flight_number", "airline_iata")
 
@@ -133,7 +128,9 @@ def get_or_create_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_flight_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the facts of the delay documents, and show for each whether it is new, changed or the same."""
     store, scratch = _working_copy(spark, data_dir)
-    changes = load.load_facts(store, _load_flights(store, scratch, data_dir), scratch)
+    delays = load.keep_parsed(conform.validate_delays(read_table(spark, data_dir, "delays_raw")), scratch)
+    load.load_members_and_flights(store, _references(spark, data_dir), upserts.loadable_delays(delays), scratch)
+    changes = load.load_facts(store, upserts.loadable_delays(delays), scratch)
     described = star.described_facts(warehouse_of(store.commit())._replace(flight_delays=changes))
     stored_id = F.col("delay_id").alias("stored_id")
     return described.select(*upserts.FLIGHT_KEY, "dep_time_utc", stored_id, "change", *upserts.FACT_VALUES)

@@ -20,16 +20,20 @@ def start_collecting(
     checkpoint_dir: str,
     *,
     load_warehouse: bool = False,
+    refresh_reports: bool = False,
     watch_list: DataFrame | None = None,
+    filters: DataFrame | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Merge each batch of replies into the collections and, if asked to, load the warehouse from them."""
+    """Merge each batch of replies into the collections and, if asked to, load the warehouse and refresh the reports."""
 
     def handle(batch: DataFrame) -> None:
         spark = batch.sparkSession
         raw = collect(spread(batch, *REPLY_KEY), site.raw(spark), site.collections, watch_list).commit()
         if load_warehouse:
             load(raw, site.warehouse(spark), site.collections).commit()
+        if refresh_reports:
+            run_reports(spark, site.warehouse_dir, site.report_dir, filters)
 
     return for_each_batch(replies, handle, checkpoint_dir, every)
 
