@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.explainMode": "simple",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             # The tests run thousands of tiny stages, on which the optimising JIT compiler only costs time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         }
