@@ -1,5 +1,7 @@
 """The corpus tables, and the expressions and joins that several operators share."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,17 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def spare_name() -> str:
+    """A name for a working column beside the caller's own, whatever those are called."""
+    return f"_{uuid.uuid4().hex}"
+
+
+def row_key(docs: DataFrame) -> Column:
+    """A short value that is equal for repeated rows: the id, and a hash of all the columns."""
+    others = F.struct(*(f"`{name}`" for name in docs.columns if name != "text"))
+    return F.struct("doc_id", F.xxhash64("text", F.col("text").isNull(), F.to_json(others)).alias("hash"))
+
+
 def lookup(rows: DataFrame) -> DataFrame:
     """Compute the narrow side of a join with texts. It is broadcast if its files prove small, else shuffled."""
     stored = materialize(rows)

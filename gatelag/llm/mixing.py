@@ -11,7 +11,6 @@ and lands the source on its target.
 
 import math
 import random
-import uuid
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatelag.functions.frames import as_lookup, join_null_safe, union_all
-from gatelag.llm.corpus import WORD, lookup, or_empty, repeat
+from gatelag.llm.corpus import WORD, lookup, or_empty, repeat, spare_name
 from gatelag.sources.scratch import Scratch, materialize
 
 DOCUMENTS_PER_LANE = 1024
@@ -178,7 +177,7 @@ def plan_mix(
 
 def mix_sources(docs: DataFrame, weight: Column, share: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
     """The rows of `docs`, with all their columns, each as many times as `plan_mix` says. Copies keep their id."""
-    unit, copies = (f"{name}_{uuid.uuid4().hex}" for name in ("unit", "copies"))
+    unit, copies = spare_name(), spare_name()
     plan = _plan(docs, weight, share, max_repeats, seed, DOCUMENTS_PER_LANE)
     taken = lookup(plan.where("copies > 0").select(F.col("unit").alias(unit), F.col("copies").alias(copies)))
     return repeat(join_null_safe(docs.withColumn(unit, _unit()), taken, [unit]).drop(unit), copies)

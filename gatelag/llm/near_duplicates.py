@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gatelag.functions.frames import as_lookup, join_null_safe
 from gatelag.llm.components import connected_components, with_component
-from gatelag.llm.corpus import WHITE_SPACE, or_empty, without
+from gatelag.llm.corpus import WHITE_SPACE, or_empty, row_key, spare_name, without
 from gatelag.llm.words import Words, blocks, shingle_sets
 from gatelag.sources.scratch import Scratch, materialize
 
@@ -212,4 +212,5 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 75, hashing: MinM
 
 def drop_near_duplicates(docs: DataFrame, similarity_percent: int = 75) -> DataFrame:
     """The rows of `docs` that `near_duplicates` keeps, with all their columns. A repeated row stays once."""
-    return without(docs, near_duplicates(docs, similarity_percent).where(~F.col("kept"))).distinct()
+    kept, key = without(docs, near_duplicates(docs, similarity_percent).where(~F.col("kept"))), spare_name()
+    return kept.withColumn(key, row_key(docs)).dropDuplicates(["doc_id", key]).drop(key)

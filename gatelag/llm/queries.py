@@ -1,12 +1,80 @@
 """Each corpus operator applied to a whole table of a dataset, as a function of `(spark, data_dir)`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelag.llm import decontamination, mixing, sharding
+from gatelag.llm import decontamination, mixing, secret_scan, sharding, toxicity, warc
 from gatelag.llm.corpus import read_corpus_table
 from gatelag.llm.exact_duplicates import exact_duplicates
+from gatelag.llm.html_extraction import extract_main_text
+from gatelag.llm.license_scan import summarise_licenses
 from gatelag.llm.near_duplicates import near_duplicates
+from gatelag.sources.scratch import Scratch
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, and the path on which it was found."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "path", "by_consensus")
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to web archives, read those back, and describe each page's capture.
+
+    Sizes and digests are computed from the bytes that were read, for a revisit from those of its original.
+    """
+    scratch = Scratch(spark)
+    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), scratch.path("archives"))
+    records = warc.read_records(spark, scratch.path("archives")).select(
+        "record_type",
+        "record_id",
+        "concurrent_to",
+        "refers_to",
+        F.when(F.col("record_type") == "metadata", F.col("fields")).alias("fields"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+    )
+    captures = scratch.keep(warc.assemble_captures(scratch.keep(records)))
+    record_type = F.col("response.record_type")
+    return warc.with_originals(captures).select(
+        warc.page_id_in(F.col("metadata")).alias("page_id"),
+        "original.response.payload_bytes",
+        "original.response.payload_digest",
+        record_type,
+        F.when(record_type == "revisit", warc.page_id_in(F.col("original.metadata"))).alias("refers_to"),
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of the spans that the fixed patterns found."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return secret_scan.scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size(of_kinds(secret_scan.NOVEL)).cast("long").alias("n_novel"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document declares, joined by commas, and the most restrictive category among them."""
+    summary = summarise_licenses(read_corpus_table(spark, data_dir, "documents"))
+    return summary.withColumns({"licenses": F.array_join("licenses", ","), "n_licenses": F.size("licenses")})
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out fifth."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels.where(~toxicity.is_held_out())))
+    return scored.select("doc_id", toxicity.is_held_out().alias("held_out"), "score", "predicted")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

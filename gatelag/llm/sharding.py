@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatelag.llm.corpus import or_empty
+from gatelag.llm.corpus import or_empty, row_key, spare_name
 from gatelag.operators.sequences import running_total
 from gatelag.sources.scratch import Scratch, materialize
 
 HEAVY_GROUPS_PER_SHARD = 1024
-ROWS_PER_LANE = 100_000
-FEWEST_LANES = 64
+LANE_GROUPS_PER_SHARD = 2048
+# Slots are counted in slices of a shard, so that no task sees a whole shard or a whole group.
+ROWS_PER_SLICE = 500_000
+FEWEST_SLICES = 64
 
 
 def longest_first(sizes: Sequence[int], loads: Sequence[float], first_shard: int = 0) -> list[int]:
@@ -48,7 +50,9 @@ def _schedule_lanes(groups: DataFrame, n_lanes: int, loads: Sequence[float]) ->
     return laned.groupBy("lane").applyInArrow(schedule, "group long, size long, shard int")
 
 
-def _schedule(groups: DataFrame, n_shards: int, n_lanes: int, total: int, scratch: Scratch) -> DataFrame:
+def _schedule(groups: DataFrame, n_shards: int, scratch: Scratch) -> DataFrame:
+    n_groups, total = groups.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    n_lanes = max(1, math.ceil(n_groups / (n_shards * LANE_GROUPS_PER_SHARD)))
     is_heavy = F.col("size") > total // (n_shards * HEAVY_GROUPS_PER_SHARD)
     heavy = scratch.keep(_schedule_lanes(groups.where(is_heavy), 1, [0] * n_shards))
     loads = dict(heavy.groupBy("shard").sum("size").collect())
@@ -56,22 +60,13 @@ def _schedule(groups: DataFrame, n_shards: int, n_lanes: int, total: int, scratc
     return heavy.union(light).select("group", "shard")
 
 
-def assign_shards(docs: DataFrame, n_shards: int = 8, together: Column | None = None) -> DataFrame:
-    """One row per input row: `doc_id`, `size`, `text_crc32`, `shard` and `slot`.
-
-    Rows with the same value of `together`, by default the same text, get the same shard. `size` is the text's
-    UTF-8 bytes and one for a separator, and the shards' total sizes are as near equal as the groups allow. Slots
-    number a shard's rows from 0 without gaps, in a shuffled order that every run repeats.
-
-    A null text counts as empty, and nulls in `together` are one group. Rows without an id and repeated rows get
-    slots like any other. Groups of equal size are ordered by their hash. A group or text larger than a fair share
-    is not cut. Other columns are ignored, and no rows give no rows.
-    """
+def _place(docs: DataFrame, identity: Column, n_shards: int, together: Column | None) -> DataFrame:
+    """Each row's `identity`, `size`, `text_crc32`, `shard` and `slot`. The texts are read once and never shuffled."""
     if n_shards < 1:
         raise ValueError("n_shards must be positive")
     text = or_empty("text")
     measured = docs.select(
-        "doc_id",
+        identity.alias("identity"),
         (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),
         # Groups whose hashes collide merely stay together.
@@ -79,12 +74,36 @@ def assign_shards(docs: DataFrame, n_shards: int = 8, together: Column | None =
     )
     with Scratch(docs.sparkSession) as scratch:
         measured = scratch.keep(measured)
-        n_rows, total = measured.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
-        n_lanes = max(FEWEST_LANES, math.ceil(n_rows / ROWS_PER_LANE))
         groups = scratch.keep(measured.groupBy("group").agg(F.sum("size").alias("size")))
-        placed = materialize(measured.join(_schedule(groups, n_shards, n_lanes, total, scratch), "group"))
-    turns = placed.withColumn("turn", F.pmod(F.xxhash64("doc_id", "group"), F.lit(n_lanes * 2**32)))
+        placed = materialize(measured.join(_schedule(groups, n_shards, scratch), "group"))
+    n_slices = max(FEWEST_SLICES, math.ceil(placed.count() / ROWS_PER_SLICE))
+    turns = placed.withColumn("turn", F.pmod(F.xxhash64("identity.doc_id", "group"), F.lit(n_slices * 2**32)))
     numbered = running_total(
-        turns, "slot", F.lit(1), key=["shard"], order=["turn", "doc_id", "group"], slice_by=F.shiftright("turn", 32)
+        turns, "slot", F.lit(1), key=["shard"], order=["turn", "identity", "group"], slice_by=F.shiftright("turn", 32)
     )
-    return numbered.select("doc_id", "size", "text_crc32", "shard", (F.col("slot") - 1).alias("slot"))
+    return numbered.select("identity", "size", "text_crc32", "shard", (F.col("slot") - 1).alias("slot"))
+
+
+def assign_shards(docs: DataFrame, n_shards: int = 8, together: Column | None = None) -> DataFrame:
+    """One row per input row: `doc_id`, `size`, `text_crc32`, `shard` and `slot`.
+
+    Rows with the same value of `together`, by default the same text, get the same shard. `size` is the text's
+    UTF-8 bytes and one for a separator, and the shards' total sizes are as near equal as the groups allow. Slots
+    number a shard's rows from 0 without gaps, in a shuffled order that every run repeats.
+
+    A null text counts as empty, and nulls in `together` are one group. Rows without an id and repeated rows get
+    slots like any other. Groups of equal size are ordered by their hash. A group or text larger than a fair share
+    is not cut. Other columns are ignored, and no rows give no rows.
+    """
+    return _place(docs, F.struct("doc_id"), n_shards, together).select("identity.doc_id", "*").drop("identity")
+
+
+def shard_documents(docs: DataFrame, n_shards: int = 8, together: Column | None = None) -> DataFrame:
+    """The rows of `docs` with the `shard` and `slot` of `assign_shards`, which replace columns of those names.
+
+    Write the result with `partitionBy("shard")` to get a folder per shard.
+    """
+    key = spare_name()
+    places = _place(docs, row_key(docs), n_shards, together).select(F.col("identity").alias(key), "shard", "slot")
+    distinct = docs.withColumn(key, row_key(docs)).drop("shard", "slot").dropDuplicates([key])
+    return distinct.join(places, key).drop(key)
