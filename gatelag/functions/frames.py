@@ -23,6 +23,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, key: Sequence[str], side: int) -> DataFrame:
+    """An inner join that shares out a key with many rows on both sides, in tiles of about `side` by `side` rows.
+
+    Adaptive execution goes by the size of a join's input, so it misses a key whose few rows make very many pairs.
+    """
+    inputs = {"_left": left, "_right": right}
+    counted = union_all(rows.select(*key, F.lit(1).alias(name)) for name, rows in inputs.items()).groupBy(*key)
+    grids = counted.agg(*(F.ceil(F.count(name) / side).alias(name) for name in inputs)).where("_left * _right > 1")
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(own: str, other: str) -> DataFrame:
+        placed = inputs[own].join(grids, list(key), "left").fillna(1, [own, other])
+        placed = placed.withColumn(own, F.pmod(F.xxhash64(*inputs[own].columns), F.col(own)))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).repartition(tasks, *key, *inputs)
+
+    return tiled("_left", "_right").join(tiled("_right", "_left"), [*key, *inputs]).drop(*inputs)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Union by column name. A column that a part lacks is null there."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)

@@ -1,12 +1,12 @@
 """Where delay flows in the route network: PageRank over routes weighted by their minutes of departure delay."""
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatelag import schemas
 from gatelag.functions.frames import union_all
+from gatelag.ml.linear import solve
 
 DAMPING = 0.85
 
@@ -51,7 +51,7 @@ def airport_delay_centrality(routes: DataFrame) -> DataFrame:
         .select(_sparse_vector(size, F.col("terms.unknown"), F.col("terms.factor")), F.lit(1.0))
         .toDF("features", "label")
     )
-    solved = LinearRegression(fitIntercept=False, maxIter=10_000, tol=1e-15).fit(equations)
+    solved = solve(equations, tol=1e-15)
     own = airports.withColumn("features", _sparse_vector(size, F.array("unknown"), F.lit([1.0])))
     score = F.col("prediction") / float(solved.coefficients.toArray().sum())
     return solved.transform(own).select("airport", "minutes_out", "minutes_in", score.alias("score"))

@@ -1,11 +1,11 @@
 """Is it the airport or the airline? Delay split into one additive effect for each."""
 
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelag.functions.frames import literal_rows
+from gatelag.ml.linear import solve
 from gatelag.operators.reports import PAIR
 
 PENALTY = 10.0
@@ -36,8 +36,8 @@ def airport_airline_effects(pairs: DataFrame, penalty: float = PENALTY) -> DataF
         .union(members.select("terms", F.lit(0.0), F.lit(penalty)))
         .toDF("terms", "label", "weight")
     )
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**24).fit(members)
-    regression = LinearRegression(weightCol="weight", fitIntercept=False, maxIter=1000, tol=1e-12)
-    fitted = regression.fit(encoder.transform(observations)).transform(encoder.transform(members))
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=members.count()).fit(members)
+    solved = solve(encoder.transform(observations), weightCol="weight", tol=1e-12)
+    fitted = solved.transform(encoder.transform(members))
     adjusted = (F.col("prediction") + overall).alias("adjusted_delay")
     return fitted.select("kind", "code", "n_flights", "avg_delay", adjusted)

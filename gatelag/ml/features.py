@@ -3,7 +3,7 @@
 from itertools import accumulate
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,9 +67,15 @@ def fit_one_hot_encoder(rows: DataFrame) -> PipelineModel:
     """
     indexer = code_indexer().fit(rows)
     blocks = [f"{name}_block" for name in CODES] if all(indexer.labelsArray) else []
-    encoders = [OneHotEncoder(inputCols=CODE_INDEXES, outputCols=blocks, dropLast=True)] if blocks else []
+    # The encoder gets the numbers without the codes attached to them, because it refuses an empty one as a name.
+    numbers = [f"{name}_number" for name in CODES]
+    bare = ", ".join(f"{index} + 0 AS {number}" for index, number in zip(CODE_INDEXES, numbers))
+    encoders = [
+        SQLTransformer(statement=f"SELECT *, {bare} FROM __THIS__"),
+        OneHotEncoder(inputCols=numbers, outputCols=blocks, handleInvalid="keep", dropLast=True),
+    ]
     assembler = VectorAssembler(inputCols=[*blocks, *NUMBERS], outputCol="features")
-    return Pipeline(stages=[indexer, *encoders, assembler]).fit(rows)
+    return Pipeline(stages=[indexer, *(encoders if blocks else []), assembler]).fit(rows)
 
 
 def encode_features(rows: DataFrame, encoder: PipelineModel) -> DataFrame:

@@ -62,5 +62,5 @@ def _centres(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
     for start in range(MAX_STARTS):
         fitted = KMeans(k=clusters, seed=seed + start, maxIter=100, tol=1e-3).fit(vectors)
         if sum(size > 0 for size in fitted.summary.clusterSizes) == clusters:
-            break
-    return [centre.tolist() for centre in fitted.clusterCenters()]
+            return [centre.tolist() for centre in fitted.clusterCenters()]
+    raise ArithmeticError(f"k-means left a cluster empty in each of {MAX_STARTS} starts")

@@ -6,11 +6,15 @@ therefore never meets half a model, and a failed training leaves the current one
 
 import uuid
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from gatelag.functions.frames import literal_rows
+from gatelag.ml.ensemble import Forest
+from gatelag.ml.features import TARGET
 from gatelag.ml.forest import DelayModel
-from gatelag.sources.files import CommitLog, Location
+from gatelag.sources.files import CommitLog
+
+SHOWN_DECIMALS = {"mae": 2, "rmse": 2, "r2": 3}
 
 
 class ModelNotFound(FileNotFoundError):
@@ -22,13 +26,14 @@ def model_version(spark: SparkSession, model_dir: str) -> int:
     return CommitLog(spark, model_dir).latest_version()
 
 
-def save_model(spark: SparkSession, model: DelayModel, model_dir: str) -> None:
-    """Make `model` the current one, whether or not it is better than the last."""
+def save_model(spark: SparkSession, model: DelayModel, model_dir: str) -> DelayModel:
+    """Make `model` the current one, whether or not it is better than the last. Returns it as saved."""
     version = model_version(spark, model_dir) + 1
     folder = f"{version:010d}-{uuid.uuid4().hex[:12]}"
-    model.pipeline.save(f"{model_dir}/{folder}")
-    metadata = {name: value for name, value in vars(model).items() if name != "pipeline"}
+    model.forest.save(f"{model_dir}/{folder}")
+    metadata = {name: value for name, value in vars(model).items() if name != "forest"}
     CommitLog(spark, model_dir).write(version, {"folder": folder, "metadata": metadata})
+    return DelayModel(Forest.load(spark, f"{model_dir}/{folder}"), **metadata)
 
 
 def load_metadata(spark: SparkSession, model_dir: str) -> dict:
@@ -36,16 +41,25 @@ def load_metadata(spark: SparkSession, model_dir: str) -> dict:
     return _current(spark, model_dir)[1]
 
 
+def describe_model(spark: SparkSession, model_dir: str) -> DataFrame:
+    """One row with the current model's target, features and rounded holdout errors. What was not saved is null."""
+    metadata = load_metadata(spark, model_dir)
+    saved = metadata.get("metrics") or {}
+    errors = (None if saved.get(name) is None else round(saved[name], shown) for name, shown in SHOWN_DECIMALS.items())
+    row = (metadata.get("target") or TARGET, ",".join(metadata.get("features") or ()) or None, *errors)
+    return literal_rows(spark, [row], "target string, features string, mae double, rmse double, r2 double")
+
+
 def load_model(spark: SparkSession, model_dir: str) -> DelayModel:
-    """The current model. `model_dir` may also be a bare Spark ML model, which then has no metadata."""
+    """The current model. `model_dir` may also be that of a bare `Forest`, which then has no metadata."""
     path, metadata = _current(spark, model_dir)
-    return DelayModel(PipelineModel.load(path), **metadata)
+    return DelayModel(Forest.load(spark, path), **metadata)
 
 
 def _current(spark: SparkSession, model_dir: str) -> tuple[str, dict]:
     if version := model_version(spark, model_dir):
         note = CommitLog(spark, model_dir).read(version)
         return f"{model_dir}/{note['folder']}", note.get("metadata", {})
-    if (Location(spark, model_dir) / "stages").exists():
+    if Forest.is_saved_in(spark, model_dir):
         return str(model_dir), {}
     raise ModelNotFound(f"no model has been saved in {model_dir}: train one first")

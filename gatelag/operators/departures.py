@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gatelag.functions import json_values as J
 from gatelag.functions.columns import once
-from gatelag.functions.frames import union_all
+from gatelag.functions.frames import join_in_tiles, union_all
 from gatelag.functions.text import filled
 from gatelag.functions.times import HALF_HOUR, MICROS, MINUTE, parse_instant, slot_no, utc_date
 from gatelag.operators import conform
@@ -18,6 +18,7 @@ from gatelag.operators.sequences import stretches
 
 ALERT_MINUTES = 60
 MATCH_SECONDS = HALF_HOUR
+RECORDS_PER_TILE = 128
 
 
 def _names_departure() -> Column:
@@ -126,7 +127,8 @@ def match_feeds(reported: DataFrame, sighted: DataFrame) -> DataFrame:
     """Pair the delays feed's `sightings` in `reported` with the flights feed's in `sighted`.
 
     A pair is of one departure, sighted in the half hour up to the report. Each sighting is offered to its own
-    half hour and the next, so a departure's records meet only those that are close in time.
+    half hour and the next, so a departure's records meet only those that are close in time. Where even those are
+    many, their pairs are made in tiles by many tasks. Both inputs are read twice.
     """
     slot = slot_no("collected_at", MATCH_SECONDS)
     own = [*R.REPLY_KEY, "pos"]
@@ -139,7 +141,7 @@ def match_feeds(reported: DataFrame, sighted: DataFrame) -> DataFrame:
     )
     lag = F.unix_micros("collected_at") - F.unix_micros("seen_collected_at")
     return (
-        reports.join(seen, [*DEPARTURE, "slot"])
+        join_in_tiles(reports, seen, [*DEPARTURE, "slot"], RECORDS_PER_TILE)
         .where(lag.between(0, MATCH_SECONDS * MICROS))
         .withColumn("lag_seconds", F.floor(lag / MICROS))
         .select(*both_records, *DEPARTURE, "status", "seen_status", "lag_seconds", "collected_at")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gatelag import schemas
 from gatelag.functions.columns import to_one_decimal
-from gatelag.functions.frames import literal_rows, union_all
+from gatelag.functions.frames import as_lookup, literal_rows, union_all
 from gatelag.functions.text import label
 from gatelag.functions.times import utc_hour
 from gatelag.operators import star
@@ -70,6 +70,27 @@ def hourly_totals(warehouse: Warehouse) -> DataFrame:
     return totals.groupBy(*PAIR, "dep_hour").agg(*_names(), *star.add_up())
 
 
+def period_totals(facts: DataFrame, flights: DataFrame, period: Column) -> DataFrame:
+    """Totals per `fact_period`, hour and the ids of a pair. Names stay out, so a renamed airline outdates nothing.
+
+    `is_linked` is false for facts whose flight does not exist.
+    """
+    per_flight = star.totals_per_flight(facts, "total_delay", fact_period=period, dep_hour=utc_hour("dep_time_utc"))
+    links = as_lookup(flights.select("flight_id", "dep_airport_id", "airline_id", F.lit(True).alias("found")), flights)
+    return (
+        per_flight.join(links, "flight_id", "left")
+        .groupBy("fact_period", "dep_airport_id", "airline_id", "dep_hour", F.isnotnull("found").alias("is_linked"))
+        .agg(*star.add_up())
+    )
+
+
+def sum_of_periods(totals: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The `hourly_totals`, from `period_totals` instead of the facts."""
+    by_id = totals.groupBy("dep_airport_id", "airline_id", "dep_hour").agg(*star.add_up())
+    named = star.with_members(by_id, warehouse, airline="airline").where(F.col("airline_name").isNotNull())
+    return named.groupBy(*PAIR, "dep_hour").agg(*_names(), *star.add_up())
+
+
 def pair_stats(totals: DataFrame) -> DataFrame:
     """One row per pair of `reported_totals` or `hourly_totals`: names, labels, `nb_vols` and `avg_delay`."""
     return (
@@ -197,7 +218,8 @@ def delay_matrix(kept: DataFrame) -> DataFrame:
 
     Column names must differ by more than case, so where `QZ` and `qz` both occur the second is named `qz~2`.
     """
-    matrix = kept.groupBy("filter_id", "airport").pivot("airline").agg(F.max("avg_delay"))
+    (airlines,) = kept.agg(F.sort_array(F.collect_set("airline"))).first()
+    matrix = kept.groupBy("filter_id", "airport").pivot("airline", airlines).agg(F.max("avg_delay"))
     names, uses = [], Counter()
     for name in matrix.columns:
         uses[name.lower()] += 1
@@ -205,19 +227,24 @@ def delay_matrix(kept: DataFrame) -> DataFrame:
     return matrix.toDF(*names)
 
 
-def filter_detail(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """For each filter, the rows whose airport is in a kept pair and whose airline is too.
+def admitting_filters(pairs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per pair, the `filter_ids` that keep a pair with its airport and also one with its airline.
 
-    The two are tested separately, so rows of a pair that the delay range removed can pass.
+    The two are tested separately, so a pair that the delay range removed can be admitted.
     """
-    airports = kept.select("filter_id", "airport").distinct()
-    airlines = kept.select("filter_id", "airline").distinct()
-    return rows.join(airports, "airport").join(airlines, ["filter_id", "airline"], "left_semi")
+    airports, airlines = (kept.select("filter_id", role).distinct() for role in PAIR)
+    admitted = pairs.select(*PAIR).distinct().join(airports, "airport").join(airlines, ["filter_id", "airline"], "left_semi")
+    return admitted.groupBy(*PAIR).agg(F.collect_list("filter_id").alias("filter_ids"))
+
+
+def filter_detail(rows: DataFrame, admitting: DataFrame) -> DataFrame:
+    """Each row once per filter of `admitting_filters`. Rows multiply only after the join, and are not moved again."""
+    return rows.join(admitting, PAIR).withColumn("filter_id", F.explode("filter_ids")).drop("filter_ids")
 
 
 def delay_by_hour(hourly: DataFrame, kept: DataFrame) -> DataFrame:
     """The mean `delay` per flight, not per pair, for each filter and hour of `hourly_totals`."""
-    totals = filter_detail(hourly, kept).groupBy("filter_id", "dep_hour").agg(*star.add_up())
+    totals = filter_detail(hourly, admitting_filters(hourly, kept)).groupBy("filter_id", "dep_hour").agg(*star.add_up())
     return totals.select("filter_id", "dep_hour", F.col("n").alias("n_flights"), star.mean().alias("delay"))
 
 

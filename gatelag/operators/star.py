@@ -11,7 +11,8 @@ from gatelag.functions.frames import as_lookup
 from gatelag.schemas import Warehouse
 
 
-def described_flights(
+def with_members(
+    flights: DataFrame,
     warehouse: Warehouse,
     departure: str = "airport",
     *,
@@ -19,11 +20,10 @@ def described_flights(
     airline: str | None = None,
     how: str = "inner",
 ) -> DataFrame:
-    """Add to the flights each wanted member's IATA code, under the name given, and its `_name`.
+    """Add to rows with a flight's links each wanted member's IATA code, under the name given, and its `_name`.
 
-    An inner join drops flights that lack one of those members, and a left join keeps them.
+    An inner join drops rows that lack one of those members, and a left join keeps them.
     """
-    flights = warehouse.flights
     for role, dimension, link in (
         (departure, warehouse.airports, "dep_airport_id"),
         (arrival, warehouse.airports, "arr_airport_id"),
@@ -32,7 +32,12 @@ def described_flights(
         if role:
             members = dimension.select(dimension.columns[0], "iata_code", "name")
             flights = flights.join(members.toDF(link, role, f"{role}_name"), link, how)
-    return as_lookup(flights, warehouse.flights)
+    return flights
+
+
+def described_flights(warehouse: Warehouse, departure: str = "airport", **others: str) -> DataFrame:
+    """The warehouse's flights `with_members`, ready to be joined to its facts."""
+    return as_lookup(with_members(warehouse.flights, warehouse, departure, **others), warehouse.flights)
 
 
 def reported_flights(warehouse: Warehouse) -> DataFrame:
@@ -51,14 +56,18 @@ def described_facts(warehouse: Warehouse) -> DataFrame:
     return warehouse.flight_delays.join(coded_flights(warehouse), "flight_id", "left")
 
 
-def flight_totals(facts: DataFrame, flights: DataFrame, measure: str, **by: Column) -> DataFrame:
-    """`flights` with the count `n`, sum `minutes` and `worst` of a measure's non-null values, per flight and `by`."""
-    totals = (
+def totals_per_flight(facts: DataFrame, measure: str, **by: Column) -> DataFrame:
+    """The count `n`, sum `minutes` and `worst` of a measure's non-null values, per `flight_id` and `by`."""
+    return (
         facts.where(F.col(measure).isNotNull())
         .groupBy("flight_id", *(value.alias(name) for name, value in by.items()))
         .agg(F.count("*").alias("n"), F.sum(measure).alias("minutes"), F.max(measure).alias("worst"))
     )
-    return totals.join(flights, "flight_id")
+
+
+def flight_totals(facts: DataFrame, flights: DataFrame, measure: str, **by: Column) -> DataFrame:
+    """`flights` with their `totals_per_flight`."""
+    return totals_per_flight(facts, measure, **by).join(flights, "flight_id")
 
 
 def add_up() -> list[Column]:

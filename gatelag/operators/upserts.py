@@ -34,6 +34,8 @@ AIRPORT_LINKS = ["dep_airport_id", "arr_airport_id"]
 
 # The members that a delay document mentions, in the order in which they apply: field prefix and kind.
 ROLES = {"dep": "airport", "arr": "airport", "airline": "airline"}
+MEMBER_CODES = [f"{role}_{system}" for role in ROLES for system in ("iata", "icao")]
+MEMBER = ["kind", "iata_code"]
 
 
 def _load_order() -> Column:
@@ -64,20 +66,23 @@ def flight_summaries(delays: DataFrame) -> DataFrame:
 
     That is all that the airports, airlines and flights need, so the rows are aggregated once for the three.
     """
-    codes = [f"{role}_{system}" for role in ROLES for system in ("iata", "icao")]
     first = F.min(F.struct("inserted", "flight_icao", "flight_number")).alias("first")
     return (
-        delays.groupBy("flight_iata", *codes)
+        delays.groupBy("flight_iata", *MEMBER_CODES)
         .agg(first, F.max(_load_order()).alias("last"), F.count("*").alias("n_mentions"))
-        .select("flight_iata", *codes, "first.*", "last", "n_mentions")
+        .select("flight_iata", *MEMBER_CODES, "first.*", "last", "n_mentions")
     )
 
 
-def mentions(summaries: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The airports and airlines of `flight_summaries` and of `earlier` mentions, per `kind`, IATA and ICAO code.
+def document_codes(judged: DataFrame) -> DataFrame:
+    """What each judged delay document says about airports and airlines, for `mentions`. An invalid one says nothing."""
+    cleaned = judged.withColumns({name: empty_to_null(name) for name in LINKS.values()})
+    codes = (F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in MEMBER_CODES)
+    return cleaned.select("doc_id", "dep_time_utc", *codes, _load_order().alias("last"), F.lit(1).alias("n_mentions"))
 
-    `n_mentions` leaves the earlier ones out, so that reloading a document counts nothing twice.
-    """
+
+def mentions(summaries: DataFrame) -> DataFrame:
+    """The airports and airlines of `flight_summaries` or `document_codes`, per `kind`, IATA and ICAO code."""
     members = [
         F.struct(
             F.lit(kind).alias("kind"),
@@ -87,14 +92,27 @@ def mentions(summaries: DataFrame, earlier: DataFrame | None = None) -> DataFram
         )
         for place, (role, kind) in enumerate(ROLES.items())
     ]
-    found = summaries.select("n_mentions", F.inline(F.array(*members))).where(F.col("iata_code").isNotNull())
+    found = summaries.select("n_mentions", F.inline(F.array(*members)))
+    return add_mentions(found.where(F.col("iata_code").isNotNull()))
+
+
+def add_mentions(*mentioned: DataFrame) -> DataFrame:
+    """Combine tables of `mentions`."""
     return (
-        union_all([found] if earlier is None else [found, earlier.drop("n_mentions")])
-        .groupBy("kind", "iata_code", "icao_code")
+        union_all(mentioned)
+        .groupBy(*MEMBER, "icao_code")
         .agg(F.sum("n_mentions").alias("n_mentions"), F.max("last_mention").alias("last_mention"))
     )
 
 
+def withdrawn_members(earlier: DataFrame, fresh: DataFrame, reloaded: DataFrame) -> DataFrame:
+    """The members whose last ICAO code would come from an earlier state of one of the `reloaded` documents."""
+    stated = union_all([earlier, fresh.withColumn("is_fresh", F.lit(True))]).where(F.col("icao_code").isNotNull())
+    deciding = stated.groupBy(*MEMBER).agg(F.max(F.struct("last_mention", "is_fresh")).alias("deciding"))
+    from_earlier = deciding.where(F.isnull("deciding.is_fresh")).select(*MEMBER, "deciding.last_mention.last.doc_id")
+    return from_earlier.join(reloaded.select("doc_id"), "doc_id", "left_semi").select(*MEMBER)
+
+
 def infer_dimension_members(mentioned: DataFrame) -> DataFrame:
     """One row per `kind` and IATA code of `mentions`, with the last non-null ICAO code."""
     return mentioned.groupBy("kind", "iata_code").agg(

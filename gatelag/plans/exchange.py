@@ -13,6 +13,10 @@ from gatelag.sources.raw import DEFAULT_COLLECTIONS, FEEDS, Collections
 from gatelag.sources.store import Store
 
 
+class SharedId(ValueError):
+    """Two documents of an export have the same id, or object ids that agree in the 60 bits that are kept."""
+
+
 def run_export(
     spark: SparkSession, raw_dir: str, export_dir: str, collections: Collections = DEFAULT_COLLECTIONS
 ) -> None:
@@ -30,12 +34,15 @@ def run_import(
 ) -> None:
     """Turn an export into a new dataset, fit to be loaded or used as a seed.
 
-    Lines that cannot be read, if there are any, are set aside in its tables `<collection>_unreadable`.
+    Lines that cannot be read, if there are any, are set aside in its tables `<collection>_unreadable`. A collection
+    in which two documents come to the same `doc_id` is refused, because patching one would hide the other.
     """
 
     def take_in(name: str) -> None:
         lines, path = scan_lines(spark, f"{export_dir}/{name}"), table_path(data_dir, name)
         parsed, readable = from_lines(lines), F.col("doc_id").isNotNull()
+        if shared := parsed.where(readable).groupBy("doc_id").count().where("count > 1").first():
+            raise SharedId(f"several documents of {name} have ids that become doc_id {shared.doc_id}")
         parsed.where(readable).select(*DOCUMENTS.names).write.parquet(path)
         if scan(spark, path, DOCUMENTS).count() < lines.count():
             parsed.where(~readable).select("line").write.parquet(table_path(data_dir, f"{name}_unreadable"))

@@ -2,7 +2,7 @@
 
 The warehouse remembers how far it has loaded the delays collection. A load parses only the documents written
 since, and those that name the same flight and instant, which may have to take a fact back. What earlier
-documents said about airports and airlines is kept in the table `mentions`.
+documents said about airports and airlines is kept in `document_codes`, and summed up in `mentions`.
 """
 
 import logging
@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelag import schemas
-from gatelag.functions.frames import join_null_safe, union_all
+from gatelag.functions.frames import union_all
 from gatelag.operators import conform, upserts
 from gatelag.operators.replies import REFERENCE_FEEDS
 from gatelag.running import concurrently, only_run
 from gatelag.sources.raw import DEFAULT_COLLECTIONS, Collections
 from gatelag.sources.scratch import Scratch
-from gatelag.sources.store import Store, Table
+from gatelag.sources.store import DEFAULT_PERIOD, Store, Table
 from gatelag.sources.warehouse import AIRLINES, AIRPORTS, FLIGHT_DELAYS, FLIGHTS, TABLES, warehouse_of
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 DIMENSIONS = {"airports": ("airport", AIRPORTS), "airlines": ("airline", AIRLINES)}
 LOADED_FEEDS = (*REFERENCE_FEEDS, "delays")
 MENTIONS = Table("mentions")
+DOCUMENT_CODES = Table("document_codes", key=("doc_id",), dated_by="dep_time_utc")
 QUARANTINED_COLUMNS = (*schemas.DOCUMENTS.names, "reason")
 QUARANTINE = Table(
     "quarantine",
@@ -37,7 +38,7 @@ QUARANTINE = Table(
 
 
 def create_warehouse(
-    spark: SparkSession, warehouse_dir: str, *, seed: str | None = None, period: str = "month"
+    spark: SparkSession, warehouse_dir: str, *, seed: str | None = None, period: str = DEFAULT_PERIOD
 ) -> Store:
     """Create each table that is absent, with the rows of the dataset `seed` or else empty."""
     store = Store(spark, warehouse_dir, seed, period)
@@ -53,7 +54,7 @@ def run_load(
     warehouse_dir: str,
     *,
     seed: str | None = None,
-    period: str = "month",
+    period: str = DEFAULT_PERIOD,
     collections: Collections = DEFAULT_COLLECTIONS,
 ) -> Store:
     """Load the collections in `raw_dir` into the warehouse, which starts as that of the dataset `seed`.
@@ -75,7 +76,10 @@ def load(raw: Store, store: Store, collections: Collections = DEFAULT_COLLECTION
         verdicts, delays = union_all([parsed, *judged.values()]), upserts.loadable_delays(parsed)
 
         def load_tables() -> None:
-            load_members_and_flights(store, judged, delays, scratch)
+            note_codes = partial(store.upsert, DOCUMENT_CODES, upserts.document_codes(parsed))
+            summaries, _ = concurrently(store.spark, [partial(scratch.keep, upserts.flight_summaries(delays)), note_codes])
+            load_dimensions(store, judged, _update_mentions(store, upserts.mentions(summaries), parsed, scratch))
+            _load_flights(store, summaries)
             load_facts(store, delays, scratch)
 
         def count() -> dict[str, int]:
@@ -112,10 +116,27 @@ def quarantine(store: Store, judged: DataFrame) -> None:
     store.append(QUARANTINE, store.unseen(QUARANTINE, rejected.withColumn("fingerprint", fingerprint)))
 
 
-def load_dimensions(store: Store, judged: dict[str, DataFrame], summaries: DataFrame) -> None:
-    """Upsert the dimension of each reference feed in `judged`, and then the members in `flight_summaries`."""
-    earlier = store.read(MENTIONS) if store.has(MENTIONS) else None
-    members = upserts.infer_dimension_members(store.replace(MENTIONS, upserts.mentions(summaries, earlier)))
+def _update_mentions(store: Store, fresh: DataFrame, reloaded: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the `fresh` mentions of the `reloaded` documents to the stored ones.
+
+    A patched document usually outranks its own earlier state. Where it does not, because the patch was late or took
+    the code away, and that state had the last word on a member, the member is counted again from `DOCUMENT_CODES`.
+    """
+    if not store.has(MENTIONS):
+        return store.replace(MENTIONS, fresh)
+    earlier = store.read(MENTIONS).drop("n_mentions")
+    withdrawn = scratch.keep(upserts.withdrawn_members(earlier, fresh, reloaded))
+    # An earlier state can have the very rank of the current one, and must not win that tie.
+    earlier = earlier.join(fresh, [*upserts.MEMBER, "last_mention"], "left_anti")
+    if not withdrawn.isEmpty():
+        recounted = upserts.mentions(store.read(DOCUMENT_CODES)).join(withdrawn, upserts.MEMBER, "left_semi")
+        earlier = union_all([earlier.join(withdrawn, upserts.MEMBER, "left_anti"), recounted.drop("n_mentions")])
+    return store.replace(MENTIONS, upserts.add_mentions(fresh, earlier))
+
+
+def load_dimensions(store: Store, judged: dict[str, DataFrame], mentioned: DataFrame) -> None:
+    """Upsert the dimension of each reference feed in `judged`, and then the members in `mentions`."""
+    members = upserts.infer_dimension_members(mentioned)
 
     def load_one(feed: str) -> None:
         kind, table = DIMENSIONS[feed]
@@ -128,13 +149,17 @@ def load_dimensions(store: Store, judged: dict[str, DataFrame], summaries: DataF
 def load_members_and_flights(store: Store, judged: dict[str, DataFrame], delays: DataFrame, scratch: Scratch) -> None:
     """Upsert the airports and airlines, and then add the flights of delay rows that the warehouse lacks."""
     summaries = scratch.keep(upserts.flight_summaries(delays))
-    load_dimensions(store, judged, summaries)
-    store.append(FLIGHTS, upserts.new_flights(summaries, warehouse_of(store), store.max_id(FLIGHTS)))
+    load_dimensions(store, judged, upserts.mentions(summaries))
+    _load_flights(store, summaries)
+
+
+def _load_flights(store: Store, summaries: DataFrame) -> None:
+    store.append(FLIGHTS, upserts.new_flights(summaries, warehouse_of(store, periods=()), store.max_id(FLIGHTS)))
 
 
 def load_facts(store: Store, delays: DataFrame, scratch: Scratch) -> DataFrame:
     """Write the facts that are new or changed, and return all `fact_changes`. Their flights must be loaded."""
-    claimed = scratch.keep(upserts.last_claims(upserts.resolve_flights(delays, warehouse_of(store))))
+    claimed = scratch.keep(upserts.last_claims(upserts.resolve_flights(delays, warehouse_of(store, periods=()))))
     changes = upserts.fact_changes(claimed, store.matching(FLIGHT_DELAYS, claimed, upserts.FACT_KEY))
     store.upsert(FLIGHT_DELAYS, upserts.changed_facts(changes, store.max_id(FLIGHT_DELAYS)))
     return changes
@@ -147,7 +172,4 @@ def _waiting_delays(raw: Store, store: Store, table: Table) -> DataFrame:
     store.notes["loaded"] = {source: raw.write_count(table)}
     if not loaded:
         return raw.read(table)
-    written = raw.written_after(table, loaded).withColumn("departs", table.instant())
-    stored = raw.read(table, raw.periods_of(table, written)).withColumn("departs", table.instant())
-    departure = ["flight_iata", "departs"]
-    return join_null_safe(stored, written.select(*departure).distinct(), departure, "left_semi").drop("departs")
+    return raw.matching(table, raw.written_after(table, loaded), ["flight_iata"], departs=table.instant())

@@ -1,22 +1,26 @@
-"""One-off jobs on the warehouse: repairing copied flights, and mapping serial ids to stable ones."""
+"""Upkeep outside the half-hourly runs: repairs, merging small folders, and mapping serial ids to stable ones."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatelag.operators import quality
 from gatelag.running import concurrently, only_run
 from gatelag.sources.scratch import Scratch
-from gatelag.sources.store import Store, Table
-from gatelag.sources.warehouse import FLIGHT_DELAYS, FLIGHTS, read_warehouse
+from gatelag.sources.store import DEFAULT_PERIOD, Store, Table
+from gatelag.sources.warehouse import AIRLINES, FLIGHT_DELAYS, FLIGHTS, read_warehouse
 
 STABLE_IDS = Table("stable_ids")
 
 
-def run_duplicate_repair(spark: SparkSession, warehouse_dir: str, *, seed: str | None = None) -> DataFrame:
+def run_duplicate_repair(
+    spark: SparkSession, warehouse_dir: str, *, seed: str | None = None, period: str = DEFAULT_PERIOD
+) -> DataFrame:
     """Merge copies of a flight, and their facts, in one commit. Returns the facts with their `n_merged`."""
     with only_run(spark, warehouse_dir):
-        store, scratch = Store(spark, warehouse_dir, seed), Scratch(spark)
+        store, scratch = Store(spark, warehouse_dir, seed, period), Scratch(spark)
         flights = store.read(FLIGHTS)
         duplicates = scratch.keep(quality.duplicate_flights(flights))
         facts = scratch.keep(quality.merge_facts(store.read(FLIGHT_DELAYS), duplicates))
@@ -26,6 +30,35 @@ def run_duplicate_repair(spark: SparkSession, warehouse_dir: str, *, seed: str |
         return facts
 
 
+def run_airline_repair(spark: SparkSession, warehouse_dir: str, *, seed: str | None = None) -> DataFrame:
+    """Merge airlines whose codes differ only in case or padding, and move their flights, in one commit.
+
+    Such copies usually have no name, which keeps their delays off the dashboard. No fact is rewritten. Returns the
+    repaired airlines with `n_merged`, their `n_facts`, and how many of those were gained (`n_facts_moved`).
+    """
+    with only_run(spark, warehouse_dir):
+        store, scratch = Store(spark, warehouse_dir, seed), Scratch(spark)
+        survivors = scratch.keep(quality.merge_airline_spellings(store.read(AIRLINES)))
+        flights = quality.move_flights(store.read(FLIGHTS), store.read(AIRLINES), survivors)
+        concurrently(spark, [partial(store.replace, AIRLINES, survivors), partial(store.replace, FLIGHTS, flights)])
+        store.commit()
+    per_flight = store.read(FLIGHT_DELAYS).groupBy("flight_id").count().join(flights, "flight_id")
+    counts = per_flight.groupBy("airline_id").agg(
+        F.sum("count").alias("n_facts"), F.sum(F.when(F.col("moved"), F.col("count"))).alias("n_facts_moved")
+    )
+    return survivors.join(counts, "airline_id", "left").fillna({"n_facts": 0, "n_facts_moved": 0})
+
+
+def run_compaction(spark: SparkSession, folder: str, tables: Iterable[Table]) -> dict[str, int]:
+    """Merge the many small folders that batches have left, and return how many periods of each table that took."""
+    with only_run(spark, folder):
+        store = Store(spark, folder)
+        rewritten = {table.name: len(store.compact(table)) for table in tables if store.has(table)}
+        if any(rewritten.values()):
+            store.commit()
+        return rewritten
+
+
 def run_id_mapping(spark: SparkSession, warehouse_dir: str, output_dir: str) -> Store:
     """Publish the mapping from the warehouse's ids to ids that depend only on natural keys."""
     store = Store(spark, output_dir)

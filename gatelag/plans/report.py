@@ -1,23 +1,31 @@
-"""The dashboard refresh: compute every report table and publish them all in one commit."""
+"""The dashboard refresh: compute every report table and publish them all in one commit.
+
+The reports keep totals for each period of the warehouse's facts. A refresh recomputes only the periods that were
+written since the last one, so a corrected fact counts once and the rest of the history is not read.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatelag.operators import reports
-from gatelag.running import concurrently
-from gatelag.schemas import Warehouse
+from gatelag.running import concurrently, only_run
 from gatelag.sources.store import Store, Table
-from gatelag.sources.warehouse import read_warehouse
+from gatelag.sources.warehouse import FLIGHT_DELAYS, FLIGHTS, warehouse_of
+
+PERIOD_TOTALS = Table("period_totals")
 
 
 def run_reports(
     spark: SparkSession, warehouse_dir: str, report_dir: str, filters: DataFrame | None = None
 ) -> Store:
     """Replace the reports in `report_dir`. Without `filters` there is one, with id 0, that restricts nothing."""
-    store = Store(spark, report_dir)
-    publish_reports(read_warehouse(spark, warehouse_dir), store, filters)
-    return store
+    warehouse = Store(spark, warehouse_dir, seed=warehouse_dir)
+    with only_run(spark, report_dir):
+        store = Store(spark, report_dir)
+        publish_reports(_hourly_totals(warehouse, store), store, filters)
+        return store
 
 
 def read_report(spark: SparkSession, report_dir: str, name: str) -> DataFrame:
@@ -25,10 +33,28 @@ def read_report(spark: SparkSession, report_dir: str, name: str) -> DataFrame:
     return Store(spark, report_dir).read(Table(name))
 
 
-def publish_reports(warehouse: Warehouse, store: Store, filters: DataFrame | None = None) -> None:
-    """Write all report tables from a single pass over the facts, and commit."""
+def _hourly_totals(source: Store, store: Store) -> DataFrame:
+    """Bring `PERIOD_TOTALS` up to date and sum them. A plain dataset has no periods, and is totalled directly."""
+    seen = store.notes.pop("totalled", {}).get(source.identity, {})
+    if not (source.has(FLIGHT_DELAYS) and source.has(FLIGHTS)):
+        return reports.hourly_totals(warehouse_of(source))
+    followed, periods = (FLIGHT_DELAYS, FLIGHTS), None
+    if all(source.only_grew_after(table, seen.get(table.name, 0)) for table in followed):
+        # A new flight may be the one that an old fact has been pointing to.
+        (unlinked,) = store.read(PERIOD_TOTALS).where(~F.col("is_linked")).agg(F.collect_set("fact_period")).first()
+        periods = source.periods_written_after(FLIGHT_DELAYS, seen[FLIGHT_DELAYS.name]) | set(unlinked)
+    warehouse = warehouse_of(source, periods)
+    totals = reports.period_totals(warehouse.flight_delays, warehouse.flights, source.period_of(FLIGHT_DELAYS))
+    if periods is not None:
+        totals = totals.unionByName(store.read(PERIOD_TOTALS).where(~F.col("fact_period").isin(list(periods))))
+    store.notes["totalled"] = {source.identity: {table.name: source.write_count(table) for table in followed}}
+    return reports.sum_of_periods(store.replace(PERIOD_TOTALS, totals), warehouse)
+
+
+def publish_reports(hourly_totals: DataFrame, store: Store, filters: DataFrame | None = None) -> None:
+    """Write all report tables from the totals per pair and hour, and commit."""
     filters = reports.DashboardFilter().as_table(store.spark) if filters is None else filters
-    hourly = store.replace(Table("hourly_totals"), reports.hourly_totals(warehouse))
+    hourly = store.replace(Table("hourly_totals"), hourly_totals)
     pairs = reports.pair_stats(hourly)
     kept = store.replace(Table("pairs"), reports.filter_pairs(pairs, filters))
     tables = {

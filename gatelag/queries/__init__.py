@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 AREAS = ("collection", "loading", "dashboard", "analysis", "forecast", "streams")
 
+# A query takes in a whole history at once and no small batch follows, so a folder per day would gain nothing.
+BULK_PERIOD = "month"
+
 
 def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All queries: the public functions that the modules of `AREAS` define."""

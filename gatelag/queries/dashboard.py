@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelag.functions.frames import union_all
+from gatelag.functions.frames import as_lookup, union_all
 from gatelag.operators import reports
 from gatelag.plans.cycle import LOAD_RETRIES, Site, run_collect_load_and_report
 from gatelag.plans.report import read_report, run_reports
+from gatelag.queries import BULK_PERIOD
 from gatelag.sources.datasets import read_table, table_path
 from gatelag.sources.scratch import Scratch, materialize
 from gatelag.sources.store import Table
@@ -63,8 +64,9 @@ def filter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single delays behind each filter's hourly curve."""
-    detail = delay_detail(spark, data_dir)
-    return reports.filter_detail(detail, filter_pairs(spark, data_dir)).select("filter_id", *detail.columns)
+    detail, pairs = delay_detail(spark, data_dir), materialize(_pairs(spark, data_dir))
+    admitting = materialize(reports.admitting_filters(pairs, reports.filter_pairs(pairs, _filters(spark, data_dir))))
+    return reports.filter_detail(detail, as_lookup(admitting, admitting)).select("filter_id", *detail.columns)
 
 
 def delay_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +84,15 @@ def delay_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delay_by(filter_pairs(spark, data_dir), "airline")
 
 
-def delay_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airport by airline matrix under each filter, one row per cell. `delay_matrix` is its wide form."""
-    return reports.delay_heatmap(filter_pairs(spark, data_dir))
+def delay_heatmap(spark: SparkSession, data_dir: str, matrix_dir: str | None = None) -> DataFrame:
+    """The airport by airline matrix under each filter, one row per cell.
+
+    Its wide form, that of `delay_matrix`, is written to the new folder `matrix_dir`.
+    """
+    scratch = Scratch(spark)
+    kept = scratch.keep(filter_pairs(spark, data_dir))
+    reports.delay_matrix(kept).write.parquet(str(matrix_dir or scratch.path("matrix")))
+    return reports.delay_heatmap(kept)
 
 
 def delay_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +130,6 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from replies to reports in one run, and show how the new data moves each pair."""
-    site = Site.under(Scratch(spark).path("site"), raw_seed=data_dir, warehouse_seed=data_dir)
+    site = Site.under(Scratch(spark).path("site"), period=BULK_PERIOD, raw_seed=data_dir, warehouse_seed=data_dir)
     run_collect_load_and_report(spark, table_path(data_dir, "api_responses"), site, retries=LOAD_RETRIES.at_once())
     return reports.compare_pairs(_pairs(spark, data_dir), read_report(spark, site.report_dir, "all_pairs"))

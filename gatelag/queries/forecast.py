@@ -1,4 +1,4 @@
-"""Queries around the departure-delay model. Those that train one use `COMPACT_FOREST` unless told otherwise."""
+"""Queries around the departure-delay model. Those that train one grow the same forest as the daily job."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from gatelag.functions.frames import literal_rows, union_all
 from gatelag.ml import diagnostics, features, forest, metrics, scoring, validation
 from gatelag.ml.features import CODES, FEATURES, NUMBERS, TARGET
-from gatelag.ml.forest import COMPACT_FOREST, ForestSettings
-from gatelag.ml.registry import load_metadata, load_model, save_model
+from gatelag.ml.forest import DEFAULT_FOREST, ForestSettings
+from gatelag.ml.registry import describe_model, load_metadata, load_model, save_model
 from gatelag.plans import predict
 from gatelag.plans.backfill import PAST_ANSWERS, run_backfill
 from gatelag.plans.cycle import TRAINING_RETRIES, Site, run_load_and_retrain
 from gatelag.plans.train import run_training, run_tuning, split_rows
+from gatelag.queries import BULK_PERIOD
 from gatelag.sources.datasets import read_table
 from gatelag.sources.scratch import Scratch, materialize
 from gatelag.sources.store import Store, Table
@@ -75,7 +76,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.feature_drift(_training_rows(spark, data_dir), _accepted_requests(spark, data_dir))
 
 
-def train_delay_model(spark: SparkSession, data_dir: str, settings: ForestSettings = COMPACT_FOREST) -> DataFrame:
+def train_delay_model(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Run the daily training, and return one row with the saved model's counts, settings and errors."""
     model = run_training(spark, data_dir, Scratch(spark).path("model"), settings)
     schema = (
@@ -87,7 +88,14 @@ def train_delay_model(spark: SparkSession, data_dir: str, settings: ForestSettin
     return literal_rows(spark, [(model.target, *counts, settings.n_trees, settings.max_depth, *errors)], schema)
 
 
-def predict_delays(spark: SparkSession, data_dir: str, settings: ForestSettings = COMPACT_FOREST) -> DataFrame:
+def describe_saved_model(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """Train and save a model, then show its target, features and errors from what was saved alone."""
+    model_dir = Scratch(spark).path("model")
+    run_training(spark, data_dir, model_dir, settings)
+    return describe_model(spark, model_dir)
+
+
+def predict_delays(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Train and save a model, then run the scoring job, and return its forecast for every valid request."""
     scratch = Scratch(spark)
     run_training(spark, data_dir, scratch.path("model"), settings)
@@ -95,7 +103,7 @@ def predict_delays(spark: SparkSession, data_dir: str, settings: ForestSettings
     return store.read(predict.PREDICTIONS).select("request_id", *CODES, "predicted_dep_delay")
 
 
-def holdout_predictions(spark: SparkSession, data_dir: str, settings: ForestSettings = COMPACT_FOREST) -> DataFrame:
+def holdout_predictions(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Every holdout flight's true delay beside the model's forecast, before and after saving and loading."""
     rows, model_dir = _split_rows(spark, data_dir, settings), Scratch(spark).path("model")
     model = forest.train_delay_model(rows, settings)
@@ -105,19 +113,19 @@ def holdout_predictions(spark: SparkSession, data_dir: str, settings: ForestSett
     return scored.select("delay_id", TARGET, "subset", "predicted", "reloaded")
 
 
-def model_error_by_segment(spark: SparkSession, data_dir: str, settings: ForestSettings = COMPACT_FOREST) -> DataFrame:
+def model_error_by_segment(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """The model's holdout error and bias per airline, origin airport and hour."""
     rows = _split_rows(spark, data_dir, settings)
     return diagnostics.model_error_by_segment(forest.train_delay_model(rows, settings), rows)
 
 
-def feature_importance(spark: SparkSession, data_dir: str, settings: ForestSettings = COMPACT_FOREST) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """The seven features ranked by how much the model relies on them."""
     rows = _split_rows(spark, data_dir, settings)
     return diagnostics.feature_importance(forest.train_delay_model(rows, settings), rows)
 
 
-def tune_delay_model(spark: SparkSession, data_dir: str, settings: ForestSettings = COMPACT_FOREST) -> DataFrame:
+def tune_delay_model(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Cross-validate depths and leaf sizes, save the best model, and return each candidate's error."""
     errors, model = run_tuning(spark, data_dir, Scratch(spark).path("model"), validation.candidates(settings))
     best, n_rows, test_rmse = validation.best_candidate(errors), model.metrics["n_rows"], model.metrics["rmse"]
@@ -129,14 +137,14 @@ def tune_delay_model(spark: SparkSession, data_dir: str, settings: ForestSetting
     return literal_rows(spark, rows, schema)
 
 
-def backtest_delay_model(spark: SparkSession, data_dir: str, settings: ForestSettings = COMPACT_FOREST) -> DataFrame:
+def backtest_delay_model(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """The model's errors on each of the last three months when fitted on the past only."""
     return validation.backtest(materialize(_training_rows(spark, data_dir)), settings)
 
 
-def load_and_retrain(spark: SparkSession, data_dir: str, settings: ForestSettings = COMPACT_FOREST) -> DataFrame:
+def load_and_retrain(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Train, load the waiting documents and train again. One row on the rows and saved model of each stage."""
-    site = Site.under(Scratch(spark).path("site"), raw_seed=data_dir, warehouse_seed=data_dir)
+    site = Site.under(Scratch(spark).path("site"), period=BULK_PERIOD, raw_seed=data_dir, warehouse_seed=data_dir)
 
     def describe(stage: str, warehouse_dir: str) -> DataFrame:
         saved = load_metadata(spark, site.model_dir)["metrics"]
@@ -154,10 +162,10 @@ def load_and_retrain(spark: SparkSession, data_dir: str, settings: ForestSetting
     return before.unionByName(describe("after", site.warehouse_dir))
 
 
-def run_scheduled_cycle(spark: SparkSession, data_dir: str, settings: ForestSettings = COMPACT_FOREST) -> DataFrame:
+def run_scheduled_cycle(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Every request answered by the model that half-hourly loads and daily trainings had made current by then."""
     scratch = Scratch(spark)
-    site = Site.under(scratch.path("site"), raw_seed=data_dir, warehouse_seed=data_dir)
+    site = Site.under(scratch.path("site"), period=BULK_PERIOD, raw_seed=data_dir, warehouse_seed=data_dir)
     replies = read_table(spark, data_dir, "api_responses")
     answers = run_backfill(replies, _requests(spark, data_dir), site, scratch.path("answers"), settings)
     return answers.read(PAST_ANSWERS).drop(*FEATURES)

@@ -11,8 +11,10 @@ from gatelag.operators import conform, quality, star, upserts
 from gatelag.plans import load, maintenance
 from gatelag.plans.backfill import REPLAYED_FACTS, run_replay
 from gatelag.plans.cycle import LOAD_RETRIES, Site, run_collect_and_load
+from gatelag.queries import BULK_PERIOD
 from gatelag.sources.database import Database, embedded_database, publish_to_database, read_database
 from gatelag.sources.datasets import read_table, table_path
+from gatelag.sources.reporting import main_report, sync_database
 from gatelag.sources.scratch import Scratch, materialize
 from gatelag.sources.store import Store, Table
 from gatelag.sources.warehouse import FLIGHT_DELAYS, FLIGHTS, TABLES, read_warehouse, warehouse_of
@@ -25,7 +27,7 @@ def _valid_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def _working_copy(spark: SparkSession, data_dir: str) -> tuple[Store, Scratch]:
     """A new store that starts as the dataset's warehouse."""
     scratch = Scratch(spark)
-    return Store(spark, scratch.path("warehouse"), seed=data_dir), scratch
+    return Store(spark, scratch.path("warehouse"), data_dir, BULK_PERIOD), scratch
 
 
 def _with_stored_id(rows: DataFrame, data_dir: str, table: Table) -> DataFrame:
@@ -43,7 +45,7 @@ def _loaded_facts(store: Store, data_dir: str) -> DataFrame:
 def _upsert_dimension(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     store, _ = _working_copy(spark, data_dir)
     references = load.judge_collections(Store(spark, data_dir), feeds=[feed])
-    load.load_dimensions(store, references, upserts.flight_summaries(_valid_delays(spark, data_dir)))
+    load.load_dimensions(store, references, upserts.mentions(upserts.flight_summaries(_valid_delays(spark, data_dir))))
     _, table = load.DIMENSIONS[feed]
     written = _with_stored_id(store.commit().read(table), data_dir, table)
     first = F.min(F.struct("stored_id", "icao_code", "name")).alias("first")
@@ -139,7 +141,7 @@ def upsert_flight_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse with the dataset's rows, twice, and summarise what it holds per table and day."""
     folder = Scratch(spark).path("warehouse")
-    load.create_warehouse(spark, folder, seed=data_dir)
+    load.create_warehouse(spark, folder, seed=data_dir, period=BULK_PERIOD)
     store = load.create_warehouse(spark, folder, seed=data_dir)
     rows = union_all(
         store.read(table).select(
@@ -160,12 +162,13 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loader, and return every fact of the written warehouse with its codes and names."""
-    return _loaded_facts(load.run_load(spark, data_dir, Scratch(spark).path("warehouse"), seed=data_dir), data_dir)
+    store = load.run_load(spark, data_dir, Scratch(spark).path("warehouse"), seed=data_dir, period=BULK_PERIOD)
+    return _loaded_facts(store, data_dir)
 
 
 def collect_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the half-hourly job, and return every fact of the written warehouse with its codes and names."""
-    site = Site.under(Scratch(spark).path("site"), raw_seed=data_dir, warehouse_seed=data_dir)
+    site = Site.under(Scratch(spark).path("site"), period=BULK_PERIOD, raw_seed=data_dir, warehouse_seed=data_dir)
     run_collect_and_load(spark, table_path(data_dir, "api_responses"), site, retries=LOAD_RETRIES.at_once())
     return _loaded_facts(site.warehouse(spark), data_dir)
 
@@ -189,10 +192,16 @@ def assign_stable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_duplicate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the copies of flights and facts that reloads left behind, and return the repaired facts."""
-    facts = maintenance.run_duplicate_repair(spark, Scratch(spark).path("warehouse"), seed=data_dir)
+    folder = Scratch(spark).path("warehouse")
+    facts = maintenance.run_duplicate_repair(spark, folder, seed=data_dir, period=BULK_PERIOD)
     return facts.select("delay_id", *upserts.FACT_KEY, "status", "dep_delay", "total_delay", "collected_at", "n_merged")
 
 
+def merge_airline_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge airlines that are stored again in lower case or padded, and count the facts that each survivor gains."""
+    return maintenance.run_airline_repair(spark, Scratch(spark).path("warehouse"), seed=data_dir)
+
+
 def superseded_route_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts left beside newer ones after a departure's route was corrected."""
     return quality.superseded_route_facts(read_warehouse(spark, data_dir))
@@ -212,3 +221,20 @@ def database_round_trip(spark: SparkSession, data_dir: str, database: Database |
     with nullcontext(database) if database else embedded_database(spark) as target:
         publish_to_database(warehouse, target)
         return materialize(quality.compare_columns(read_database(spark, target), warehouse))
+
+
+def sync_reporting_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """The main report as a SQL client gets it after the warehouse is published, and again after a load's changes are.
+
+    Without a `database`, a local session uses one that only its own process sees. On a cluster one must be given.
+    """
+    scratch = Scratch(spark)
+    folder = scratch.path("warehouse")
+    with nullcontext(database) if database else embedded_database(spark) as target:
+
+        def publish(stage: str, warehouse: Store) -> DataFrame:
+            sync_database(warehouse, target, scratch.path("publication"))
+            return scratch.keep(main_report(spark, target).select(F.lit(stage).alias("stage"), "*"))
+
+        before = publish("before", load.create_warehouse(spark, folder, seed=data_dir, period=BULK_PERIOD))
+        return before.union(publish("after", load.run_load(spark, data_dir, folder)))

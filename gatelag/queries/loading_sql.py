@@ -378,3 +378,21 @@ FROM (
 )
 GROUP BY airport
 """
+
+MERGE_AIRLINE_SPELLINGS = r"""
+WITH stripped AS (
+    SELECT *, upper(regexp_replace(iata_code, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')) AS bare FROM airlines
+), cleaned AS (
+    SELECT *, CASE WHEN regexp_full_match(bare, '[\pL\pN]{2}') THEN bare ELSE iata_code END AS code FROM stripped
+), grouped AS (
+    SELECT *, first_value(airline_id) OVER (PARTITION BY code ORDER BY iata_code <> code, airline_id) AS survivor,
+        (SELECT count(*) FROM flight_delays JOIN flights f USING (flight_id) WHERE f.airline_id = c.airline_id) AS n
+    FROM cleaned c
+)
+SELECT survivor AS airline_id, code AS iata_code,
+    coalesce(max(g.icao_code) FILTER (g.airline_id = survivor), arg_min(g.icao_code, g.airline_id)) AS icao_code,
+    coalesce(max(g.name) FILTER (g.airline_id = survivor), arg_min(g.name, g.airline_id)) AS name,
+    count(*) AS n_merged, sum(n)::BIGINT AS n_facts,
+    coalesce(sum(n) FILTER (g.airline_id <> survivor), 0)::BIGINT AS n_facts_moved
+FROM grouped g GROUP BY survivor, code
+"""

@@ -1,6 +1,7 @@
 """Input files. A dataset is a folder with one `<table>.parquet` file or folder per table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatelag import schemas
@@ -34,16 +35,36 @@ def follow(
     return reader.load(str(path))
 
 
+def _keyed(replies: DataFrame, file_format: str) -> DataFrame:
+    """Give each line of a JSON file that is no reply a key of its own, so that each is reported as a failure.
+
+    Its negative `run_id` is a hash of the file's name and the line, and `request_key` says which file it is in.
+    """
+    if file_format != "json":
+        return replies
+    file = F.col("_metadata.file_path")
+    stand_ins = {"run_id": F.xxhash64(file, *replies.columns).bitwiseOR(-(2**63)), "request_no": 0, "request_key": file}
+    is_keyless = F.isnull("run_id") | F.isnull("request_no")
+    keys = {name: F.when(is_keyless, value).otherwise(F.col(name)) for name, value in stand_ins.items()}
+    return replies.withColumns(keys).select(*schemas.REPLIES.names)
+
+
+def _landed_schema(file_format: str) -> StructType:
+    """Spark's JSON reader puts a line that it cannot read into `_corrupt_record`."""
+    return schemas.struct(*schemas.REPLIES, _corrupt_record=schemas.TEXT) if file_format == "json" else schemas.REPLIES
+
+
 def scan_responses(spark: SparkSession, landing_dir: str, file_format: str = "parquet") -> DataFrame:
     """The landed API replies, one row each, with the body still unparsed."""
-    return spread(scan(spark, landing_dir, schemas.REPLIES, file_format), *_JSON_TABLES["api_responses"])
+    landed = scan(spark, landing_dir, _landed_schema(file_format), file_format)
+    return spread(_keyed(landed, file_format), *_JSON_TABLES["api_responses"])
 
 
 def follow_responses(
     spark: SparkSession, landing_dir: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """`scan_responses` as a stream."""
-    return follow(spark, landing_dir, schemas.REPLIES, file_format, files_per_batch)
+    return _keyed(follow(spark, landing_dir, _landed_schema(file_format), file_format, files_per_batch), file_format)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

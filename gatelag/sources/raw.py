@@ -53,7 +53,7 @@ class Collections:
             field_orders=MapType(schemas.TEXT, schemas.RECORD_ORDER),
         )
         if feed in EVENT_FEEDS:
-            return Table(self.name(feed), schema, ("doc_id",), scheduled_departure, _keyed_events)
+            return Table(self.name(feed), schema, ("doc_id",), scheduled_departure, _keyed_events, "dep_time_utc")
         return Table(self.name(feed), schema, ("doc_id",), from_seed=partial(with_key, key=key))
 
 

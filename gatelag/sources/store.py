@@ -5,14 +5,15 @@ to new folders, and then one small commit note that lists the current folders of
 of a job's changes or none, a job that stops leaves nothing to repair, and nothing is overwritten or deleted.
 """
 
+import copy
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from gatelag.functions.frames import join_null_safe, literal_rows, union_all
 from gatelag.functions.times import utc_date
@@ -23,7 +24,9 @@ from gatelag.sources.files import CommitLog, Location
 UNDATED = "undated"
 PERIOD_LENGTHS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 
-# A period that has been written to this often is rewritten as one folder.
+DEFAULT_PERIOD = "day"
+
+# `Store.compact` rewrites a period that has been written to this often as one folder.
 MAX_FOLDERS_PER_PERIOD = 48
 
 Periods = Collection[str] | None
@@ -35,6 +38,7 @@ class Table:
 
     `key` identifies a row. `dated_by` is the instant that partitions the table, as a column name or a function
     that builds the expression; it must never change for a key. `from_seed` adds columns that a dataset lacks.
+    Files are sorted by the column `sorted_by`, by default that instant, so that lookups can skip row groups.
     Without a `schema` the table takes that of the rows written to it.
     """
 
@@ -43,6 +47,11 @@ class Table:
     key: tuple[str, ...] = ()
     dated_by: str | Callable[[], Column] | None = None
     from_seed: Callable[[DataFrame], DataFrame] | None = None
+    sorted_by: str | None = None
+
+    @property
+    def sort_column(self) -> str | None:
+        return self.sorted_by or (self.dated_by if isinstance(self.dated_by, str) else None)
 
     @property
     def id_column(self) -> str:
@@ -53,6 +62,15 @@ class Table:
         return F.col(self.dated_by) if isinstance(self.dated_by, str) else self.dated_by()
 
 
+def _within(name: str, data_type: DataType, ranges: list[Row]) -> Column:
+    """Whether a column is null or in one of the ranges. The terms form a balanced tree, so there may be many."""
+    if len(ranges) > 1:
+        half = len(ranges) // 2
+        return _within(name, data_type, ranges[:half]) | _within(name, data_type, ranges[half:])
+    least, greatest = (F.lit(ranges[0][end] if ranges else None).cast(data_type) for end in ("least", "greatest"))
+    return F.isnull(name) | F.col(name).between(least, greatest)
+
+
 class Store:
     """The tables in `folder` as last committed, plus the changes made through this object.
 
@@ -61,12 +79,13 @@ class Store:
     None means all of them. Different tables may be written from different threads.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, seed: str | None = None, period: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str, seed: str | None = None, period: str = DEFAULT_PERIOD):
         if period not in PERIOD_LENGTHS:
             raise ValueError(f"period must be one of {sorted(PERIOD_LENGTHS)}, not {period!r}")
         self.spark = configure(spark)
         self.folder = str(folder)
         self._log = CommitLog(spark, self.folder)
+        self._numbered: dict[str, Table] = {}
         self.version = self._log.latest_version()
         if self.version:
             self._state = self._log.read(self.version)
@@ -81,11 +100,21 @@ class Store:
         """Stays when the folder is moved, and differs for a new store in the same place."""
         return self._state["identity"]
 
+    @property
+    def period(self) -> str:
+        return self._state["period"]
+
     @property
     def notes(self) -> dict:
         """JSON values that a job wants committed along with its tables."""
         return self._state["notes"]
 
+    def as_of(self, version: int) -> "Store":
+        """The tables as of an earlier commit, for reading. Version 0 is the seed."""
+        earlier = copy.copy(self)
+        earlier._state = self._log.read(version) if version else self._state | {"tables": {}}
+        return earlier
+
     def has(self, table: Table) -> bool:
         return table.name in self._state["tables"]
 
@@ -112,24 +141,58 @@ class Store:
         """Every row that changed since the table had that `write_count`, among outdated and unchanged ones."""
         return self._scan(table, (part for part in self._parts(table) if part["write"] > write_count))
 
+    def only_grew_after(self, table: Table, write_count: int) -> bool:
+        """Whether the table had that `write_count` and was not replaced since, so that `written_after` tells all."""
+        return 0 < write_count <= self.write_count(table) and self._entry(table).get("replaced", 0) <= write_count
+
+    def periods_written_after(self, table: Table, write_count: int) -> set[str]:
+        return {part["period"] for part in self._parts(table) if part["write"] > write_count}
+
     def max_id(self, table: Table) -> int:
-        """The greatest id so far, or 0. Only rows written since the last call are looked at."""
-        entry = self._state["tables"].get(table.name, {})
+        """The greatest id so far, or 0. Only rows written since the last call are looked at.
+
+        For a table with periods, the commit calls this once more, so that the next run need not open this run's.
+        """
+        entry = self._entry(table)
         greatest, as_of = entry.get("max_id", (0, 0))
-        rows = self.written_after(table, as_of) if entry else self.read(table)
-        greatest = max(greatest, rows.agg(F.max(table.id_column)).first()[0] or 0)
+        if not entry or self.periods_written_after(table, as_of):
+            rows = self.written_after(table, as_of) if entry else self.read(table)
+            greatest = max(greatest, rows.agg(F.max(table.id_column)).first()[0] or 0)
         entry["max_id"] = (greatest, self.write_count(table))
+        if table.dated_by:
+            self._numbered[table.name] = table
         return greatest
 
     def periods_of(self, table: Table, rows: DataFrame) -> Periods:
         """The periods in which `rows` belong. All, without computing `rows`, if there are none to choose from."""
         if not (self.has(table) and table.dated_by):
             return None
-        return set(rows.agg(F.collect_set(self._period(table))).first()[0])
+        return set(rows.agg(F.collect_set(self.period_of(table))).first()[0])
+
+    def matching(self, table: Table, rows: DataFrame, key: Sequence[str], **derived: Column) -> DataFrame:
+        """The stored rows that agree with one of `rows` in the columns `key` and the `derived` values.
 
-    def matching(self, table: Table, rows: DataFrame, key: Iterable[str]) -> DataFrame:
-        """The stored rows that agree with one of `rows` in `key`, which must determine the period."""
-        return join_null_safe(self.read(table, self.periods_of(table, rows)), rows.select(*key), key, "left_semi")
+        Together those must determine the period and never change for a row. Only the periods of `rows` are opened,
+        their ranges of the sort column are pushed into the scan, and versions are resolved among the matches alone.
+        """
+        wanted, key = rows.withColumns(derived).select(*key, *derived).distinct(), [*key, *derived]
+        if not self.has(table):
+            return join_null_safe(self.read(table).withColumns(derived), wanted, key, "left_semi").drop(*derived)
+        bounded = F.col(table.sort_column) if table.sort_column in key else F.lit("")
+        bounds = F.min(bounded).cast("string").alias("least"), F.max(bounded).cast("string").alias("greatest")
+        ranges = rows.groupBy(self.period_of(table).alias("period")).agg(*bounds).collect()
+        periods = {row.period for row in ranges}
+        parts = [part for part in self._parts(table) if part["period"] in periods]
+        stored = self._scan(table, parts)
+        if has_updates := any(part["updates"] for part in parts):
+            stored = stored.withColumn("_file", F.col("_metadata.file_path"))
+        if table.sort_column in key:
+            stored = stored.where(_within(table.sort_column, stored.schema[table.sort_column].dataType, ranges))
+        found = join_null_safe(stored.withColumns(derived), wanted, key, "left_semi").drop(*derived)
+        if not has_updates:
+            return found
+        age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_file")))
+        return found.withColumn("_age", age).where("_age = 1").drop("_age", "_file")
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """One copy of each row whose key was never written to the table. Rows with equal keys must be copies."""
@@ -144,23 +207,37 @@ class Store:
         if not self.has(table):
             self.replace(table, self.read(table))
 
-    def replace(self, table: Table, rows: DataFrame, periods: Periods = None) -> DataFrame:
-        """Make `rows` the whole content of those periods. Like the other writers, returns them as written."""
-        kept = [part for part in self._parts(table) if periods is not None and part["period"] not in periods]
-        return self._write(table, rows, kept)
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make `rows` the table's whole content. Like the other writers, returns them as written."""
+        written = self._write(table, rows, kept=[])
+        self._entry(table)["replaced"] = self.write_count(table)
+        return written
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows with new keys."""
-        self._make_room(table)
+        self._take_over_seed(table)
         return self._write(table, rows, self._parts(table))
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows with distinct, non-null keys, which take the place of stored rows with those keys."""
-        self._make_room(table)
+        self._take_over_seed(table)
         return self._write(table, rows, self._parts(table), updates=True)
 
+    def compact(self, table: Table, most_folders: int = MAX_FOLDERS_PER_PERIOD) -> set[str]:
+        """Rewrite as one folder each period that has that many, and return those periods. No row counts as new."""
+        folders = Counter(part["period"] for part in self._parts(table))
+        if crowded := {period for period, count in folders.items() if count >= most_folders}:
+            last_write = {part["period"]: part["write"] for part in self._parts(table)}
+            kept = [part for part in self._parts(table) if part["period"] not in crowded]
+            self._write(table, self.read(table, crowded), kept)
+            for part in self._parts(table)[len(kept) :]:
+                part["write"] = last_write[part["period"]]
+        return crowded
+
     def commit(self) -> "Store":
         """Publish the changes. Fails if another run has committed since this object was made."""
+        for table in self._numbered.values():
+            self.max_id(table)
         self._log.write(self.version + 1, self._state)
         self.version += 1
         return self
@@ -169,12 +246,17 @@ class Store:
         """The data folders that the tables consist of. Once no reader needs an older commit, others can go."""
         return {part["path"] for entry in self._state["tables"].values() for part in entry["parts"]}
 
-    def _parts(self, table: Table) -> list[dict]:
-        return self._state["tables"][table.name]["parts"] if self.has(table) else []
-
-    def _period(self, table: Table) -> Column:
+    def period_of(self, table: Table) -> Column:
+        if not table.dated_by:
+            return F.lit(UNDATED)
         day = utc_date(table.instant()).cast("string")
-        return F.coalesce(F.substring(day, 1, PERIOD_LENGTHS[self._state["period"]]), F.lit(UNDATED))
+        return F.coalesce(F.substring(day, 1, PERIOD_LENGTHS[self.period]), F.lit(UNDATED))
+
+    def _entry(self, table: Table) -> dict:
+        return self._state["tables"].get(table.name, {})
+
+    def _parts(self, table: Table) -> list[dict]:
+        return self._entry(table).get("parts", [])
 
     def _seed_of(self, table: Table) -> Location:
         return Location(self.spark, table_path(self._state["seed"] or self.folder, table.name))
@@ -195,12 +277,9 @@ class Store:
             return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
-    def _make_room(self, table: Table) -> None:
-        if self._seed_of(table).exists():
+    def _take_over_seed(self, table: Table) -> None:
+        if not self.has(table) and self._seed_of(table).exists():
             self.create(table)
-        folders = Counter(part["period"] for part in self._parts(table))
-        if crowded := {period for period, count in folders.items() if count >= MAX_FOLDERS_PER_PERIOD}:
-            self.replace(table, self.read(table, crowded), crowded)
 
     def _write(self, table: Table, rows: DataFrame, kept: list[dict], updates: bool = False) -> DataFrame:
         """Folder names begin with the number of the write, so of two files the newer has the greater path."""
@@ -213,18 +292,19 @@ class Store:
             for period, path in sorted(paths.items())
         ]
         entry = {"schema": rows.schema.jsonValue(), "writes": write, "parts": kept + parts}
-        self._state["tables"][table.name] = self._state["tables"].get(table.name, {}) | entry
+        self._state["tables"][table.name] = self._entry(table) | entry
         return self._scan(table, parts)
 
     def _write_periods(self, table: Table, rows: DataFrame, path: str) -> dict[str, str]:
-        """Rebalancing splits a large period over many tasks and keeps a small one from becoming many files."""
+        """Rebalancing splits a large period over many tasks and keeps a small one from becoming many files.
+
+        A period without rows gets no folder, so a write of nothing leaves nothing to read.
+        """
         target = Location(self.spark, f"{self.folder}/{path}")
-        if not table.dated_by:
-            rows.hint("rebalance").write.parquet(target.uri)
-            return {UNDATED: path}
-        rows = rows.withColumn("period", self._period(table)).hint("rebalance", "period")
-        if isinstance(table.dated_by, str):
-            rows = rows.sortWithinPartitions("period", table.dated_by)
+        rows = rows.withColumn("period", self.period_of(table))
+        rows = rows.hint("rebalance", "period") if table.dated_by else rows.hint("rebalance")
+        if table.sort_column:
+            rows = rows.sortWithinPartitions("period", table.sort_column)
         rows.write.partitionBy("period").parquet(target.uri)
         names = [name for name in target.modification_times() if name.startswith("period=")]
         return {name.removeprefix("period="): f"{path}/{name}" for name in names}

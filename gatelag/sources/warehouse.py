@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gatelag import schemas
 from gatelag.running import concurrently
 from gatelag.schemas import Warehouse
-from gatelag.sources.store import PERIOD_LENGTHS, Store, Table
+from gatelag.sources.store import DEFAULT_PERIOD, PERIOD_LENGTHS, Periods, Store, Table
 
 AIRPORTS = Table("airports", schemas.AIRPORTS, ("airport_id",))
 AIRLINES = Table("airlines", schemas.AIRLINES, ("airline_id",))
@@ -20,8 +20,9 @@ FLIGHT_DELAYS = Table("flight_delays", schemas.FLIGHT_DELAYS, ("delay_id",), dat
 TABLES = (AIRPORTS, AIRLINES, FLIGHTS, FLIGHT_DELAYS)
 
 
-def warehouse_of(store: Store) -> Warehouse:
-    return Warehouse(*(store.read(table) for table in TABLES))
+def warehouse_of(store: Store, periods: Periods = None) -> Warehouse:
+    """The four tables, with the facts of those periods only. By default of all."""
+    return Warehouse(*(store.read(table, periods if table.dated_by else None) for table in TABLES))
 
 
 def read_warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -38,7 +39,7 @@ def read_facts_between(store: Store, first_day: date, last_day: date) -> DataFra
     return store.read(FLIGHT_DELAYS, periods).where((departure >= start) & (departure < end))
 
 
-def write_warehouse(warehouse: Warehouse, folder: str, period: str = "month") -> Store:
+def write_warehouse(warehouse: Warehouse, folder: str, period: str = DEFAULT_PERIOD) -> Store:
     """Make those four tables, say from `database.read_database`, the warehouse in `folder`, in one commit."""
     store = Store(warehouse.flights.sparkSession, folder, period=period)
     concurrently(store.spark, [partial(store.replace, table, rows) for table, rows in zip(TABLES, warehouse)])

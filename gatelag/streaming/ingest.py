@@ -1,4 +1,8 @@
-"""Keeping the collections, the warehouse and the reports current as data lands."""
+"""Keeping the collections, the warehouse and the reports current as data lands.
+
+Like a batch job, a batch refuses to write to a folder on which another run is working. The stream then stops, and
+takes that batch up again when it is next started.
+"""
 
 from datetime import timedelta
 
@@ -8,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from gatelag.functions.frames import literal_rows, spread, union_all
 from gatelag.operators.replies import REPLY_KEY
 from gatelag.plans.collect import collect
-from gatelag.plans.cycle import Site
-from gatelag.plans.load import load
+from gatelag.plans.cycle import Site, run_site_load
 from gatelag.plans.report import run_reports
+from gatelag.running import only_run
 from gatelag.streaming.batches import for_each_batch
 
 
@@ -29,9 +33,11 @@ def start_collecting(
 
     def handle(batch: DataFrame) -> None:
         spark = batch.sparkSession
-        raw = collect(spread(batch, *REPLY_KEY), site.raw(spark), site.collections, watch_list).commit()
+        with only_run(spark, site.raw_dir):
+            replies = spread(batch, *REPLY_KEY)
+            collect(replies, site.raw(spark), site.collections, watch_list, site.refresh_period).commit()
         if load_warehouse:
-            load(raw, site.warehouse(spark), site.collections).commit()
+            run_site_load(spark, site)
         if refresh_reports:
             run_reports(spark, site.warehouse_dir, site.report_dir, filters)
 
@@ -55,9 +61,11 @@ def start_refreshing_reports(
 
     def handle(batch: DataFrame) -> None:
         spark = batch.sparkSession
-        raw = site.raw(spark)
-        raw.upsert(table, union_all([literal_rows(spark, [], table.schema), table.from_seed(batch)]))
-        load(raw.commit(), site.warehouse(spark), site.collections).commit()
+        with only_run(spark, site.raw_dir):
+            raw = site.raw(spark)
+            raw.upsert(table, union_all([literal_rows(spark, [], table.schema), table.from_seed(batch)]))
+            raw.commit()
+        run_site_load(spark, site)
         run_reports(spark, site.warehouse_dir, site.report_dir, filters)
 
     return for_each_batch(documents, handle, checkpoint_dir, every)

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from gatelag.plans.exchange import run_export, run_import
+from gatelag.plans.exchange import SharedId, run_export, run_import
 from gatelag.schemas import Warehouse
 from gatelag.sources import database as db
 from gatelag.sources.json_lines import from_lines, to_lines
@@ -48,6 +48,15 @@ def test_an_import_reads_foreign_lines_and_sets_broken_ones_aside(spark, tmp_pat
     assert values(set_aside) == sorted((line,) for line in broken)
 
 
+def test_an_import_refuses_object_ids_that_would_become_one(spark, tmp_path):
+    Store(spark, tmp_path / "raw").commit()
+    run_export(spark, tmp_path / "raw", tmp_path / "export")
+    lines = [json.dumps({"_id": {"$oid": f"69507300{middle * 9}50000ff"}}) for middle in "ab"]
+    (tmp_path / "export" / "delays_raw" / "more.json").write_text("\n".join(lines))
+    with pytest.raises(SharedId, match="delays_raw"):
+        run_import(spark, tmp_path / "export", tmp_path / "data")
+
+
 def warehouse(spark, **tables) -> Warehouse:
     return Warehouse(*(table(spark, name, tables.get(name, [])) for name in Warehouse._fields))
 

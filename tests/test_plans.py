@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gatelag import configure
 from gatelag.functions.frames import join_null_safe
+from gatelag.operators import reports
 from gatelag.queries import analysis, collection, dashboard, forecast, loading
 
 QUERIES = [
@@ -63,12 +64,25 @@ def test_flights_are_broadcast_to_the_facts_and_never_the_reverse(spark, small_d
     assert "Exchange hashpartitioning" not in steps
 
 
-@pytest.mark.parametrize("query", [dashboard.delay_heatmap, dashboard.delay_kpis, dashboard.filter_options])
+def heatmap_cells(spark, data_dir: str) -> DataFrame:
+    return reports.delay_heatmap(dashboard.filter_pairs(spark, data_dir))
+
+
+@pytest.mark.parametrize("query", [heatmap_cells, dashboard.delay_kpis, dashboard.filter_options])
 def test_reports_scan_the_facts_once(spark, small_dir, query):
     steps = plan(query(spark, small_dir), run=True)
     assert len(re.findall(r"FileScan parquet \[flight_id#\d+L,total_delay", steps)) == 1
 
 
+def test_filtered_facts_are_not_shuffled(spark, small_dir):
+    assert "Exchange hashpartitioning" not in plan(dashboard.filter_detail(spark, small_dir))
+
+
+def test_the_audit_scans_the_facts_once_per_key(spark, small_dir):
+    scans = re.findall(r"FileScan parquet \[(delay_id|flight_id#\d+L,dep_time_utc|flight_id#\d+L\].*flight_delays)", plan(loading.check_constraints(spark, small_dir), run=True))
+    assert len(scans) == 2
+
+
 def test_filters_do_not_repeat_the_parsing(spark, small_dir):
     assert plan(loading.resolve_foreign_keys(spark, small_dir)).count("from_json(") == 1
 

@@ -5,7 +5,7 @@ import pytest
 from gatelag.operators.reports import DashboardFilter
 from gatelag.plans.report import read_report, run_reports
 from gatelag.queries import dashboard
-from tests.support import at, dicts, values, write_dataset
+from tests.support import assert_same_rows, at, dicts, values, write_dataset
 
 AIRPORTS = [(1, "CDG", None, "Paris"), (2, "JFK", None, "New York"), (3, "ORY", None, None)]
 AIRLINES = [(1, "AF", None, "Alpha Air"), (2, "BA", None, "Beta Air"), (3, "ZZ", None, None)]
@@ -86,7 +86,7 @@ def test_each_refresh_replaces_the_reports(spark, data_dir, empty_dir, tmp_path)
     assert read_report(spark, tmp_path, "matrix").isEmpty()
 
 
-def test_the_wide_matrix_holds_the_cells_of_the_heatmap(spark, odd_dir):
+def test_the_wide_matrix_holds_the_cells_of_the_heatmap(spark, odd_dir, tmp_path):
     wide = dicts(dashboard.delay_matrix(spark, odd_dir))
     assert {"QZ", "qz~2"} <= wide[0].keys()
     cells = {
@@ -95,5 +95,6 @@ def test_the_wide_matrix_holds_the_cells_of_the_heatmap(spark, odd_dir):
         for name, mean in list(row.items())[2:]
         if mean is not None
     }
-    heatmap = dashboard.delay_heatmap(spark, odd_dir).dropna()
+    heatmap = dashboard.delay_heatmap(spark, odd_dir, tmp_path / "matrix").dropna()
     assert cells == set(values(heatmap, "filter_id", "airport", "airline", "avg_delay"))
+    assert_same_rows(dicts(spark.read.parquet(str(tmp_path / "matrix"))), wide)

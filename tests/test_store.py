@@ -9,7 +9,6 @@ import pytest
 
 from gatelag.plans.load import create_warehouse
 from gatelag.running import Retries, RunInProgress, only_run
-from gatelag.sources import store as store_module
 from gatelag.sources.scratch import Scratch, shared_folder
 from gatelag.sources.store import Store
 from gatelag.sources.warehouse import AIRPORTS, FLIGHT_DELAYS, TABLES, read_facts_between, read_warehouse
@@ -43,13 +42,13 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
         second.commit()
 
 
-def test_upserts_keep_the_newest_row_and_leave_earlier_readers_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PERIOD", 3)
-    store = Store(spark, tmp_path)
+def test_upserts_keep_the_newest_row_and_leave_earlier_readers_alone(spark, tmp_path):
+    store = Store(spark, tmp_path, period="month")
     store.upsert(FLIGHT_DELAYS, facts(spark, (1, "old", 0), (2, "old", 0), (3, "old", -40)))
     earlier = store.commit().read(FLIGHT_DELAYS)
     for step in range(4):
         store = Store(spark, tmp_path)
+        store.compact(FLIGHT_DELAYS, most_folders=3)
         store.upsert(FLIGHT_DELAYS, facts(spark, (1, f"v{step}", 0), (10 + step, "new", 1)))
         added = [(10 + n, "new") for n in range(step + 1)]
         assert statuses(store.read(FLIGHT_DELAYS)) == [(1, f"v{step}"), (2, "old"), (3, "old"), *added]
