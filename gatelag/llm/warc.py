@@ -226,14 +226,15 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     claims = captures.select(named.alias("record_id"), capture_id)
     choices = companions.where(F.size("concurrent_to") > 1).select("record_id", named.alias("capture_id"))
     links = claims.unionByName(choices.join(captures.select(capture_id), "capture_id", "left_semi"))
-    placed = companions.select("record_id", "concurrent_to", whole.alias("record")).join(
-        links.groupBy("record_id").agg(F.min("capture_id").alias("linked")), "record_id", "left"
+    distinct = companions.groupBy("record_id").agg(
+        F.min(whole).alias("record"), F.min(F.array_min("concurrent_to")).alias("named")
     )
+    placed = distinct.join(links.groupBy("record_id").agg(F.min("capture_id").alias("linked")), "record_id", "left")
 
     def of_type(record_type: str) -> Column:
         return F.sort_array(F.collect_set(F.when(F.col("record.record_type") == record_type, F.col("record"))))
 
-    gathered = placed.groupBy(F.coalesce("linked", F.array_min("concurrent_to"), "record_id").alias("capture_id")).agg(
+    gathered = placed.groupBy(F.coalesce("linked", "named", "record_id").alias("capture_id")).agg(
         of_type("request").alias("requests"), of_type("metadata").alias("metadata")
     )
     responses = captures.groupBy(capture_id).agg(F.min(whole).alias("response"))

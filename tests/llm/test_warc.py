@@ -45,7 +45,8 @@ def test_the_files_follow_the_format(spark, tmp_path):
         headers = dict(re.findall(r"\r\n([\w-]+): ([^\r]*)", head.decode()))
         length = int(headers["Content-Length"])
         assert head.startswith(b"WARC/1.1\r\n") and rest[length : length + 4] == b"\r\n\r\n"
-        assert re.fullmatch(r"<urn:uuid:[0-9a-f-]{36}>", headers["WARC-Record-ID"]) and headers["WARC-Date"].endswith("Z")
+        assert re.fullmatch(r"<urn:uuid:[0-9a-f-]{36}>", headers["WARC-Record-ID"])
+        assert headers["WARC-Date"].endswith("Z")
         blocks[headers["WARC-Type"]], rest = (headers, rest[:length]), rest[length + 4 :]
     assert blocks["request"][1] == b"GET /p?q HTTP/1.1\r\nHost: a.example\r\n\r\n"
     assert blocks["response"][1] == blocks["revisit"][1] + ("é" * 60).encode()
@@ -71,8 +72,8 @@ def test_links_in_either_direction_and_across_files(spark, tmp_path):
 
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     good = record("resource", "good", block=b"0123456789")
-    damaged = [b"junk", good.replace(b"Content-Length", b"Size"), good.replace(b"Length: 10", b"Length: 4"), good, good[:-9]]
-    (tmp_path / "a.warc").write_bytes(b"".join(damaged))
+    damaged = [b"junk", good.replace(b"Content-Length", b"Size"), good.replace(b"Length: 10", b"Length: 4")]
+    (tmp_path / "a.warc").write_bytes(b"".join([*damaged, good, good[:-9]]))
     errors = ("not a record", "no content length", "wrong content length", None, "cut short")
     assert tally(warc.read_records(spark, tmp_path), "error") == Counter((error,) for error in errors)
 
