@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 
 import xxhash
@@ -68,7 +68,7 @@ class Element:
     """An element that may hold the article, or whose text may have to go. Counts include its kept descendants."""
 
     prose = linked = links = score = 0
-    has_headline = has_main = dropped = False
+    has_headline = is_titled = has_main = dropped = False
 
     def __init__(self, parent: "Element | None", tag: str, label: str = "", words: Collection = (), hidden=False):
         self.parent, self.tag, self.named = parent, tag, bool(label)
@@ -81,6 +81,11 @@ class Element:
     def path(self) -> str:
         return ">".join(self.steps)
 
+    @property
+    def merit(self) -> float:
+        """The score, raised for a promising name and for a headline that stands directly in the element."""
+        return self.score * (1 + self.promising / 2 + self.is_titled / 2)
+
     def is_furniture(self, page_prose: int) -> bool:
         """Whatever its name, an element is only a wrapper if it holds `main`, or the headline and most of the prose."""
         if self.has_main and not self.hidden:
@@ -148,28 +153,39 @@ class Page:
             top = top.parent
 
     def _score(self) -> None:
-        """A container scores the characters of its own prose, and a share of the scores of the containers in it."""
+        """A container scores the characters of its own prose, and a share of its best series of like containers.
+
+        Unlike containers do not add up, or a page would outscore its article by the sidebar and the comments.
+        """
         page_prose = sum(element.prose for element in self._elements)
+        series: dict[Element, Counter] = defaultdict(Counter)
         for element in self._elements:
             element.score = element.prose
-        for element in reversed(self._elements[1:]):
+        for element in reversed(self._elements):
+            if element in series:
+                element.score += PARENT_SHARE * max(series[element].values())
+            if not (parent := element.parent):
+                break
             element.has_main |= element.tag == "main"
             element.dropped = element.is_furniture(page_prose)
-            parent = element.parent
-            parent.has_headline |= element.has_headline or element.tag == "h1"
+            parent.is_titled |= element.tag == "h1"
+            parent.has_headline |= element.has_headline or parent.is_titled
             if not element.dropped:
                 parent.has_main |= element.has_main
                 parent.prose += element.prose
                 parent.linked += element.linked
                 parent.links += element.links
-                parent.score += element.score * (PARENT_SHARE if element.tag in CONTAINERS else 1)
+                if element.tag in CONTAINERS:
+                    series[parent][element.steps[-1]] += element.score
+                else:
+                    parent.score += element.score
         for element in self._elements[1:]:
             element.dropped |= element.parent.dropped
 
     def best(self) -> Element:
-        """The page's own choice: the best-scoring container, or the `article` element of which that is a part."""
-        best = enclosing = max(self.containers, key=lambda e: e.score * (1 + e.promising / 2 + e.has_headline / 2))
-        while enclosing and enclosing.tag != "article":
+        """The page's own choice: the best container, or the article or titled post of which that is a part."""
+        best = enclosing = max(self.containers, key=lambda element: element.merit)
+        while enclosing and not (enclosing.tag == "article" or enclosing.is_titled and enclosing.promising):
             enclosing = enclosing.parent
         return enclosing or best
 
@@ -186,7 +202,7 @@ class Page:
 
     def choose(self, winning_paths: Sequence[str]) -> Element | None:
         """The best container on the first of the paths that this page has."""
-        by_path = {element.path: element for element in sorted(self.containers, key=lambda e: e.score)}
+        by_path = {element.path: element for element in sorted(self.containers, key=lambda e: e.merit)}
         return next((by_path[path] for path in winning_paths if path in by_path), None)
 
     def text(self, chosen: Element, fixed_paths: Collection[str] = ()) -> str:
@@ -216,7 +232,8 @@ class Page:
         headline, headline_block = None, 0
         for element, block, text in self._pieces:
             if element in inside and not text.isspace():
-                return {headline} if headline in around or block - headline_block <= 1 + BLOCKS_BELOW_HEADLINE else set()
+                is_near = block - headline_block <= 1 + BLOCKS_BELOW_HEADLINE
+                return {headline} if headline and (is_near or headline in around) else set()
             if element.tag == "h1" and (element in around or not element.dropped):
                 headline, headline_block = element, block
         return set()

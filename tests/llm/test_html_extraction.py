@@ -14,6 +14,7 @@ from gatelag.llm.html_page import Page
 from tests.llm.support import PAGES, frame, prose, stored, tally, with_clashing_columns
 
 LONG = prose(200, "furniture")
+SCRAPS = [*"<>/=\"' x&", "<!--", "<div", "</div>", "<p class=ad>", "<li>", "<td>", "<h1>", "<main>"]
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a></ul>'
 
 
@@ -30,24 +31,27 @@ def alone(markup: str) -> str:
         ('<title>t</title><script>"</p><p>x"</script><style>p{}</style><!-- <p>c --><p title="a>b">text', "text"),
         (f"<header>{LONG}</header><nav>{LONG}</nav><main><p>text</main><aside>{LONG}</aside><footer>{LONG}", "text"),
         (f'<div class="post"><p>text</div><div id="readerComments"><article>{LONG}</article></div>', "text"),
-        (f'<article>one<div class="ad-slot">{LONG}</div>two <span class="promo"><span>x</span>y</span></article>', "one two"),
+        (f'<article>one<div class="ad-slot">{LONG}</div>two <i class="promo"><i>x</i>y</i></article>', "one two"),
         ('<article><p class="cookie-notice">x<p>text<form><p>y</form><p hidden>z</p></article>', "text"),
         (f'<article><p>see <a href="/x">this</a></p>{MENU}<ul><li>a<li>b</ul></article>', "see this a b"),
-        (f"<article><header><h1>Title</h1>by me</header><div><p>{LONG}</div><div>end</div></article>", f"Title {LONG} end"),
+        (f"<article><header><h1>T</h1>by me</header><div><p>{LONG}</div><div>end</div></article>", f"T {LONG} end"),
         (f'<div><h1>Title</h1><div class="entry"><p>{LONG}</div></div>', f"Title {LONG}"),
         (f'<form><div class="layout sidebar-left"><h1>Title</h1><p>{LONG}</div></form>', f"Title {LONG}"),
         (f'<body class="menu"><div class="has-sidebar"><table><tr><td>{MENU}<td><p>text</table></div>', "text"),
         (f'<div class="part">{LONG}</div><div class="x">other</div><div class="part">more</div>', f"{LONG} more"),
+        (f'<div class="a">{LONG} x</div><div class="b">{LONG}</div><div class="c">{LONG}</div>', f"{LONG} x"),
+        ('<div class="a"><div>one</div><div>two</div><div>three</div></div><div class="b">four</div>', "one two three"),
+        (f'<div class="post"><h1>T</h1><div class="lead">a</div><div class="text">{LONG}</div></div>', f"T a {LONG}"),
         ("<DIV><P>unclosed <a name=x>tags</span></div></div> <b", "unclosed tags"),
     ],
-    ids=range(14),
+    ids=range(17),
 )
 def test_a_page_on_its_own(markup, text):
     assert alone(markup) == text
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' x&", "<!--", "<div", "</div>", "<p class=ad>", "<li>", "<td>", "<h1>", "<main>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_soup_parses(parts):
     text = alone("".join(parts))
     assert text == " ".join(text.split())
@@ -82,7 +86,8 @@ def test_odd_rows(spark):
     rows = [(1, url, None), (2, url, ""), (None, None, "plain"), (4, "nonsense", "<div>" * 20_000 + long)]
     rows += [(3, url, "<article>same<div>again</div></article>")] * 6
     found = extract_main_text(with_clashing_columns(frame(spark, rows, PAGES)))
-    assert tally(found, "page_id", "text") == {(1, ""): 1, (2, ""): 1, (None, "plain"): 1, (4, long): 1, (3, "same again"): 6}
+    expected = [(1, ""), (2, ""), (None, "plain"), (4, long), *[(3, "same again")] * 6]
+    assert tally(found, "page_id", "text") == Counter(expected)
 
 
 def test_no_rows(spark):
