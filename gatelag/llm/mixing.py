@@ -51,7 +51,8 @@ def source_targets(sources: DataFrame, weight: Column, share: float, max_repeats
     in_order = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "source")
     capped = F.zeroifnull(F.sum(cap).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
     spent = F.zeroifnull(F.sum("weight").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-    level = F.try_divide(F.sum("source_size").over(everything) * share - capped, F.sum("weight").over(everything) - spent)
+    words = F.sum("source_size").over(everything) * share
+    level = F.try_divide(words - capped, F.sum("weight").over(everything) - spent)
     return (
         sources.withColumn("weight", weight.cast("double"))
         .withColumn("level", F.when(F.col("weight") > 0, level))
@@ -151,7 +152,7 @@ def _plan(docs: DataFrame, weight: Column, share: float, max_repeats: int, seed:
         )
         sampled = _sample(units, targets.agg(F.max("n_lanes")).first()[0] or 1, lane_size, seed, scratch)
         copies = (F.floor(rate) + F.col("chance")).cast("int").alias("copies")
-        return materialize(sampled.select("unit", "n_rows", "doc_id", "source", "size", "source_size", "target", copies))
+        return materialize(sampled.select(*measured.columns, "n_rows", "source_size", "target", copies))
 
 
 def plan_mix(

@@ -68,7 +68,8 @@ def test_the_corpus(spark, medium_dir):
 
 def test_odd_rows(spark):
     long, both = f"{prose(200_000, 'long')}. ", "Under the MIT License. All rights reserved. "
-    docs = with_clashing_columns(frame(spark, [(1, None), (2, ""), (None, MIT), (3, both * 2000), (4, long + MIT), (1, None)]))
+    rows = [(1, None), (2, ""), (None, MIT), (3, both * 2000), (4, long + MIT), (1, None)]
+    docs = with_clashing_columns(frame(spark, rows))
     assert tally(find_licenses(docs), "doc_id", "start", "category") == Counter(
         [(None, 0, "permissive"), (3, 0, "permissive"), (3, 0, "proprietary"), (4, len(long), "permissive")]
     )

@@ -67,8 +67,8 @@ def test_a_source_of_many_lanes_is_balanced_and_repeatable(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "a"), (2, "", "a"), (3, "x y", None), (3, "x y", None), (None, "z", None), (4, "w " * 300_000, "b")]
-    docs = with_clashing_columns(frame(spark, rows))
+    rows = [(1, None, "a"), (2, "", "a"), (3, "x y", None), (3, "x y", None), (None, "z", None)]
+    docs = with_clashing_columns(frame(spark, [*rows, (4, "w " * 300_000, "b")]))
     assert tally(plan_mix(docs, repeating_weights()), "doc_id", "size", "target", "copies") == Counter(
         [(1, 0, 0, 0), (2, 0, 0, 0), (3, 2, 15, 3), (3, 2, 15, 3), (None, 1, 15, 3), (4, 300_000, 299_990, 1)]
     )

@@ -76,7 +76,8 @@ def test_pairs_are_found_in_a_bucket_whose_first_member_matches_neither(spark):
 def test_the_threshold_is_exact(spark):
     at, below = invented_words(104, "at"), invented_words(104, "below")
     rows = list(enumerate(map(" ".join, [at, at[:79], below, below[:78]])))
-    assert sorted(tally(near_duplicates(frame(spark, rows)), "doc_id", "component_id")) == [(0, 0), (1, 0), (2, 2), (3, 3)]
+    found = near_duplicates(frame(spark, rows))
+    assert sorted(tally(found, "doc_id", "component_id")) == [(0, 0), (1, 0), (2, 2), (3, 3)]
 
 
 def test_odd_rows(spark):
@@ -91,7 +92,8 @@ def test_odd_rows(spark):
 
 
 def test_dropping_keeps_the_columns_and_one_of_repeated_rows(spark):
-    docs = with_clashing_columns(frame(spark, [(1, "a b"), (1, "a b"), (2, "A B"), (3, None), (None, "c"), (None, "d")]))
+    rows = [(1, "a b"), (1, "a b"), (2, "A B"), (3, None), (None, "c"), (None, "d")]
+    docs = with_clashing_columns(frame(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert tally(kept, "doc_id", "text") == Counter([(1, "a b"), (3, None), (None, "c"), (None, "d")])

@@ -20,7 +20,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_dir):
         ids[name] = Counter(row.doc_id for row in docs.select("doc_id").collect())
     texts = dict(stored(medium_dir, "documents", "doc_id", "text"))
 
-    outcomes = Counter((toxic, doc_id in ids["toxicity"]) for doc_id, toxic in stored(medium_dir, "labels", "doc_id", "toxic"))
+    labels = stored(medium_dir, "labels", "doc_id", "toxic")
+    outcomes = Counter((toxic, doc_id in ids["toxicity"]) for doc_id, toxic in labels)
     assert outcomes[1, False] > 5 * outcomes[1, True] and outcomes[0, True] > 30 * outcomes[0, False]
     classes = by_brute_force([(doc_id, texts[doc_id]) for doc_id in ids["toxicity"]])
     assert ids["near_duplicates"] == Counter(doc_id for doc_id, _, _, kept in classes if kept)
@@ -32,7 +33,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_dir):
     assert ids["sharding"] == ids["mixing"] and docs.select("shard", "slot").distinct().count() == docs.count()
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None, None), (2, "", "a"), (3, "x y", "a"), (3, "x y", "a"), (None, "z", "a")]])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, None, None), (2, "", "a"), (3, "x y", "a"), (3, "x y", "a"), (None, "z", "a")]]
+)
 def test_empty_and_odd_corpora(spark, medium_dir, tmp_path, rows):
     table = pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in rows], DOCUMENTS)
     for name in CLASHING_NAMES:
@@ -40,4 +43,5 @@ def test_empty_and_odd_corpora(spark, medium_dir, tmp_path, rows):
     pq.write_table(table, tmp_path / "documents.parquet")
     pq.write_table(pq.read_table(f"{medium_dir}/labels.parquet").slice(0, 0), tmp_path / "labels.parquet")
     shutil.copyfile(f"{medium_dir}/benchmark.parquet", tmp_path / "benchmark.parquet")
-    assert sorted(row.text for row in corpus_pipeline.run(spark, str(tmp_path)).collect() if row.text) == (rows and ["x y", "z"])
+    sharded = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(row.text for row in sharded if row.text) == (rows and ["x y", "z"])

@@ -24,7 +24,8 @@ def test_each_size_goes_to_the_least_loaded_shard():
 
 
 def test_the_corpus_is_balanced_with_equal_texts_together(spark, medium_dir):
-    texts, rows = dict(stored(medium_dir, "documents", "doc_id", "text")), queries.balanced_shards(spark, medium_dir).collect()
+    texts = dict(stored(medium_dir, "documents", "doc_id", "text"))
+    rows = queries.balanced_shards(spark, medium_dir).collect()
     assert sorted((row.doc_id, row.size, row.text_crc32) for row in rows) == [
         (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in sorted(texts.items())
     ]
