@@ -36,7 +36,8 @@ def join_in_tiles(left: DataFrame, right: DataFrame, key: Sequence[str], side: i
     def tiled(own: str, other: str) -> DataFrame:
         placed = inputs[own].join(grids, list(key), "left").fillna(1, [own, other])
         placed = placed.withColumn(own, F.pmod(F.xxhash64(*inputs[own].columns), F.col(own)))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).repartition(tasks, *key, *inputs)
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return copied.repartition(tasks, *key, *inputs)
 
     return tiled("_left", "_right").join(tiled("_right", "_left"), [*key, *inputs]).drop(*inputs)
 

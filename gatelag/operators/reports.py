@@ -233,7 +233,8 @@ def admitting_filters(pairs: DataFrame, kept: DataFrame) -> DataFrame:
     The two are tested separately, so a pair that the delay range removed can be admitted.
     """
     airports, airlines = (kept.select("filter_id", role).distinct() for role in PAIR)
-    admitted = pairs.select(*PAIR).distinct().join(airports, "airport").join(airlines, ["filter_id", "airline"], "left_semi")
+    by_airport = pairs.select(*PAIR).distinct().join(airports, "airport")
+    admitted = by_airport.join(airlines, ["filter_id", "airline"], "left_semi")
     return admitted.groupBy(*PAIR).agg(F.collect_list("filter_id").alias("filter_ids"))
 
 

@@ -77,7 +77,8 @@ def load(raw: Store, store: Store, collections: Collections = DEFAULT_COLLECTION
 
         def load_tables() -> None:
             note_codes = partial(store.upsert, DOCUMENT_CODES, upserts.document_codes(parsed))
-            summaries, _ = concurrently(store.spark, [partial(scratch.keep, upserts.flight_summaries(delays)), note_codes])
+            summarise = partial(scratch.keep, upserts.flight_summaries(delays))
+            summaries, _ = concurrently(store.spark, [summarise, note_codes])
             load_dimensions(store, judged, _update_mentions(store, upserts.mentions(summaries), parsed, scratch))
             _load_flights(store, summaries)
             load_facts(store, delays, scratch)

@@ -101,15 +101,16 @@ def test_the_profile_tells_absent_from_null_and_digits_from_numbers(spark, tmp_p
 
 
 def test_stable_ids_tell_null_from_empty_and_one_place_from_another(spark, tmp_path):
-    flights = [(1, None, 1, 1, None), (2, None, 2, 1, 99), (3, "", 1, 1, None), (4, None, 1, None, 1), (5, "AAA", 1, None, None)]
+    flights = [(1, None, 1, 1, None), (2, None, 2, 1, 99), (3, "", 1, 1, None), (4, None, 1, None, 1)]
+    flights.append((5, "AAA", 1, None, None))
     found = values(loading.assign_stable_ids(spark, warehouse(tmp_path, [], flights)).where("table_name = 'flights'"))
-    assert [(old, sharing, first) for _, old, _, sharing, first in found] == [(1, 2, 1), (2, 2, 1), (3, 1, 3), (4, 1, 4), (5, 1, 5)]
+    assert [(row[1], *row[3:]) for row in found] == [(1, 2, 1), (2, 2, 1), (3, 1, 3), (4, 1, 4), (5, 1, 5)]
     assert found[0][2] == found[1][2] and len({row[2] for row in found}) == 4
 
 
 def test_only_facts_on_another_route_are_superseded(spark, tmp_path):
     collected = [(5, None), (1, at(1)), (5, at(2)), (1, at(2))]
-    facts = [(flight, 0, {"total_delay": 10 * n, "collected_at": when}) for n, (flight, when) in enumerate(collected, 1)]
+    facts = [(no, 0, {"total_delay": 10 * n, "collected_at": when}) for n, (no, when) in enumerate(collected, 1)]
     assert values(loading.superseded_route_facts(spark, warehouse(tmp_path, [*facts, (5, 1, {})]))) == [
         (1, "QZ1", at(0), 10, 4, 40),
         (3, "QZ1", at(0), 30, 4, 40),
@@ -239,7 +240,8 @@ def test_feed_health_by_half_hour(spark, tmp_path):
 
 def test_an_alert_is_raised_at_sixty_minutes_and_stays_listed(spark, tmp_path):
     reported = [("QZ1", 59), ("QZ1", 60), ("QZ1", 90), ("QZ1", 59), ("QZ2", 59), ("QZ3", 60), ("QZ3", None)]
-    replies = [reply(n, "delays", [ONE | {"flight_iata": code, "delayed": delay}]) for n, (code, delay) in enumerate(reported)]
+    records = [ONE | {"flight_iata": code, "delayed": delay} for code, delay in reported]
+    replies = [reply(n, "delays", [record]) for n, record in enumerate(records)]
     assert values(streams.stream_delay_alerts(spark, write_dataset(tmp_path, api_responses=replies))) == [
         ("QZ1", TEN, "AAA", at(1), 60, 59, False),
         ("QZ3", TEN, "AAA", at(5), 60, 60, True),
@@ -274,7 +276,8 @@ def test_a_sighting_matches_from_thirty_minutes_before_the_report_up_to_it(spark
 
 
 def test_airline_spellings_merge_into_the_one_that_is_spelled_right(spark, tmp_path):
-    airlines = [(1, "qz", "QZA", ""), (2, "QZ", "QZB", None), (3, "\xa0un"), (4, "un ", None, "Union"), (5, "abc"), (6, "ABC")]
+    airlines = [(1, "qz", "QZA", ""), (2, "QZ", "QZB", None), (3, "\xa0un"), (4, "un ", None, "Union")]
+    airlines += [(5, "abc"), (6, "ABC")]
     data_dir = warehouse(tmp_path, totals((1, 0, 1), (3, 0, 1), (2, 0, 1), (4, 0, 1), (99, 0, 1)), airlines=airlines)
     assert values(loading.merge_airline_spellings(spark, data_dir)) == [
         (2, "QZ", "QZB", "", 2, 3, 2),

@@ -44,7 +44,10 @@ def test_a_late_patch_withdraws_the_code_that_it_overwrites(spark, tmp_path, lat
         reply(2, "delays", [departure(2, dep_icao="OLD1", airline_icao="OLD1")], minute=1),
         reply(3, "delays", [departure(2, status="landed")], minute=10),
     ]
-    second = [reply(4, "delays", [departure(2, **late)], minute=5), reply(5, "delays", [departure(2, status="")], minute=0)]
+    second = [
+        reply(4, "delays", [departure(2, **late)], minute=5),
+        reply(5, "delays", [departure(2, status="")], minute=0),
+    ]
     site = cycle.Site.under(tmp_path / "site")
     for batch in (first, second):
         replies = follow(spark, land(tmp_path / "landing", "api_responses", batch), schemas.REPLIES)

@@ -79,8 +79,8 @@ def test_filtered_facts_are_not_shuffled(spark, small_dir):
 
 
 def test_the_audit_scans_the_facts_once_per_key(spark, small_dir):
-    scans = re.findall(r"FileScan parquet \[(delay_id|flight_id#\d+L,dep_time_utc|flight_id#\d+L\].*flight_delays)", plan(loading.check_constraints(spark, small_dir), run=True))
-    assert len(scans) == 2
+    steps = plan(loading.check_constraints(spark, small_dir), run=True)
+    assert len(re.findall(r"FileScan parquet .*flight_delays", steps)) == 2
 
 
 def test_filters_do_not_repeat_the_parsing(spark, small_dir):
