@@ -7,18 +7,19 @@ each text's worst window and learning from those.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 
 from gatelag.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
-from gatelag.llm.words import LOW_BYTES, Words, blocks, counting_within, mix, shingle_sets
+from gatelag.llm.words import Words, blocks, counting_within, mix, shingle_sets
 
-GRAM_BYTES = np.arange(4, 9)
+GRAM_BYTES = range(4, 9)
 WINDOWS_PER_PASS = 512
 TELLING_RATIO = 20
+FEWEST_OCCURRENCES = 5
 FEWEST_TEXTS_OF_A_KIND = 8
 _SEPARATORS = (string.whitespace + string.punctuation).encode()
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
@@ -64,16 +65,15 @@ class Texts:
     def codes_of(self, text: int) -> np.ndarray:
         return self.codes[self.bounds[text] : self.bounds[text + 1]]
 
-    def grams(self) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams of each distinct word with the spaces around it, and for each the word's code, ascending."""
+    def grams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length in turn: the n-grams of the distinct words with the spaces around them, and their codes."""
         example = np.empty(len(self.words), np.int64)
         example[self.codes] = np.arange(len(self.codes))
-        spans = self._words.lengths[example] + 2
-        counts = np.maximum(spans - GRAM_BYTES[0] + 1, 0)
-        owners, offsets = np.repeat(np.arange(len(spans), dtype=np.int32), counts), counting_within(counts)
-        longest = self._words.bytes_at(self._words.starts[example][owners] - 1 + offsets, 8)
-        fits = (spans[owners] - offsets)[:, None] >= GRAM_BYTES
-        return mix((longest[:, None] & LOW_BYTES[GRAM_BYTES])[fits]), np.repeat(owners, fits.sum(axis=1))
+        starts, spans = self._words.starts[example] - 1, self._words.lengths[example] + 2
+        for length in GRAM_BYTES:
+            counts = np.maximum(spans - length + 1, 0)
+            owners = np.repeat(np.arange(len(spans), dtype=np.int32), counts)
+            yield mix(self._words.bytes_at(starts[owners] + counting_within(counts), length)), owners
 
     def windows(self, width: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
         """The codes of all windows, padded with -1, and each one's text. A text's last window ends with the text."""
@@ -94,10 +94,14 @@ class Lookup:
     def __init__(self, model: "ToxicityModel", texts: Texts):
         self._model = model
         self._word_rows = pd.Index(model.words).get_indexer(texts.words)
-        grams, owners = texts.grams()
-        rows = pd.Index(model.grams).get_indexer(grams)
-        self._gram_rows = rows[rows >= 0]
-        self._gram_bounds = np.searchsorted(owners[rows >= 0], np.arange(len(texts.words) + 1))
+        vocabulary, found = pd.Index(model.grams), []
+        for grams, owners in texts.grams():
+            rows = vocabulary.get_indexer(grams)
+            found.append((rows[rows >= 0], owners[rows >= 0]))
+        rows, owners = np.hstack(found)
+        by_word = np.argsort(owners, kind="stable")
+        self._gram_rows = rows[by_word]
+        self._gram_bounds = np.searchsorted(owners[by_word], np.arange(len(texts.words) + 1))
 
     def _grams_of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         counts = self._gram_bounds[codes + 1] - self._gram_bounds[codes]
@@ -168,55 +172,69 @@ def _texts_per_word(texts: Texts, chosen: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _evidence(in_clean: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
-    """The log ratio of each feature's rates in toxic and in clean texts, or 0 where that says nothing of toxicity.
+class _Features:
+    """Words, or n-grams of one length, with the `evidence` of toxicity that has been found for each.
 
-    Some of so many features lean one way by chance, so the likelihood ratio has to exceed their number. A slight
-    lean, however certain, comes from the language or topic of the texts.
+    Occurrence i is feature `hashes[i]` in word `owners[i]`. Features that toxic texts hardly have are let go at once.
     """
-    counts = np.stack([in_clean, in_toxic], dtype=np.float32)
-    totals = counts.sum(axis=1, keepdims=True) + 1
-    expected = np.maximum(counts.sum(axis=0), 1) * (totals / totals.sum())
-    surprise = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
-    ratio = counts[1] / totals[1] / ((counts[0] + 1) / totals[0])
-    return np.log(np.where((surprise > np.log1p(len(ratio))) & (ratio > TELLING_RATIO), ratio, 1))
 
+    def __init__(self, hashes: np.ndarray, owners: np.ndarray, clean_words: np.ndarray, toxic_words: np.ndarray):
+        codes, distinct = pd.factorize(hashes)
+        eligible = np.bincount(codes, toxic_words[owners], len(distinct)) >= FEWEST_OCCURRENCES
+        kept = eligible[codes]
+        self._codes, self._owners = (np.cumsum(eligible, dtype=np.int32) - 1)[codes[kept]], owners[kept]
+        self._n_tested, self._per_word = len(distinct), np.bincount(owners, minlength=len(clean_words))
+        self.hashes, self.evidence = distinct[eligible], np.zeros(eligible.sum(), np.float32)
+        self._in_clean = self._count(clean_words)
 
-def _table(features: np.ndarray, evidence: np.ndarray, common: Sequence[int], settings: NetworkSettings) -> tuple:
+    def _count(self, words: np.ndarray) -> tuple[np.ndarray, float]:
+        return np.bincount(self._codes, words[self._owners], len(self.hashes)), words @ self._per_word + 1
+
+    def weigh(self, toxic_words: np.ndarray, strongest: np.ndarray) -> None:
+        """Raise `evidence` to the log ratio of the rates in toxic and clean texts, and `strongest` to each word's most.
+
+        Some of so many features lean one way by chance, so the likelihood ratio has to exceed their number. A slight
+        lean, however certain, comes from the language or topic of the texts.
+        """
+        (clean, all_clean), (toxic, all_toxic) = both = self._in_clean, self._count(toxic_words)
+        rate = np.maximum(clean + toxic, 1) / (all_clean + all_toxic)
+        surprise = sum(counts * np.log(np.maximum(counts, 1) / (rate * total)) for counts, total in both)
+        ratio = toxic / all_toxic / ((clean + 1) / all_clean)
+        is_telling = (surprise > np.log1p(self._n_tested)) & (ratio > TELLING_RATIO) & (toxic >= FEWEST_OCCURRENCES)
+        self.evidence[is_telling] = np.maximum(self.evidence[is_telling], np.log(ratio[is_telling]))
+        np.maximum.at(strongest, self._owners, self.evidence[self._codes])
+
+
+def _table(features: list[_Features], common: np.ndarray, settings: NetworkSettings) -> tuple[np.ndarray, np.ndarray]:
     """The common and the most telling features, and their first vectors, which hold only their evidence.
 
     From that start a few dozen toxic texts are enough. From a random one the network would learn them by heart.
     """
-    rank = evidence.copy()
-    rank[common] = np.inf
+    hashes, evidence = np.concatenate([f.hashes for f in features]), np.concatenate([f.evidence for f in features])
+    rank = np.where(np.isin(hashes, common), np.inf, evidence)
     chosen = np.argsort(-rank, kind="stable")[: min(settings.vocabulary, np.count_nonzero(rank))]
     vectors = np.zeros((len(chosen) + 1, settings.embedding), np.float32)
     vectors[:-1, 0] = evidence[chosen] / 2
-    return features[chosen], vectors
+    return hashes[chosen], vectors
 
 
 def _untrained(texts: Texts, toxic: np.ndarray, settings: NetworkSettings, rng: np.random.Generator) -> ToxicityModel:
     """Choose the vocabularies. Rare kinds of abuse stand out once the better explained half of the texts is gone."""
-    grams, owners = texts.grams()
-    gram_codes, grams = pd.factorize(grams)
-    clean_words = _texts_per_word(texts, np.flatnonzero(~toxic))
-    clean_grams = np.bincount(gram_codes, clean_words[owners], len(grams))
-    by_word, by_gram, unexplained = np.zeros(len(texts.words)), np.zeros(len(grams), np.float32), np.flatnonzero(toxic)
+    unexplained, strongest = np.flatnonzero(toxic), np.zeros(len(texts.words), np.float32)
+    clean_words, toxic_words = _texts_per_word(texts, np.flatnonzero(~toxic)), _texts_per_word(texts, unexplained)
+    words = _Features(texts.words, np.arange(len(texts.words)), clean_words, toxic_words)
+    grams = [_Features(*occurrences, clean_words, toxic_words) for occurrences in texts.grams()]
     while True:
-        toxic_words = _texts_per_word(texts, unexplained)
-        by_word = np.maximum(by_word, _evidence(clean_words, toxic_words))
-        by_gram = np.maximum(by_gram, _evidence(clean_grams, np.bincount(gram_codes, toxic_words[owners], len(grams))))
+        for features in (words, *grams):
+            features.weigh(toxic_words, strongest)
         if len(unexplained) < 2 * FEWEST_TEXTS_OF_A_KIND:
             break
-        strongest = by_word.astype(np.float32)
-        np.maximum.at(strongest, owners, by_gram[gram_codes])
         explained = [strongest[texts.codes_of(text)].mean() for text in unexplained]
         unexplained = unexplained[np.argsort(explained, kind="stable")[: len(unexplained) // 2]]
-    common = np.argsort(-clean_words, kind="stable")[: settings.common_words]
+        toxic_words = _texts_per_word(texts, unexplained)
+    common = texts.words[np.argsort(-clean_words, kind="stable")[: settings.common_words]]
     weights = initial_weights(2 * settings.embedding, settings.hidden, rng)
-    return ToxicityModel(
-        settings, *_table(texts.words, by_word, common, settings), *_table(grams, by_gram, [], settings), weights
-    )
+    return ToxicityModel(settings, *_table([words], common, settings), *_table(grams, common[:0], settings), weights)
 
 
 class _Trainer:
