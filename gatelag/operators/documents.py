@@ -101,9 +101,11 @@ def patched_documents(patches: DataFrame, stored: DataFrame, key: Sequence[str],
     targets = stored.groupBy(*key).agg(F.min_by(F.struct(*others), "doc_id").alias("target"))
     # All records of a batch may share one minute, so the patches are numbered by ranges and not by time slices.
     # No two have the same first record; a task that is run again therefore counts in the same order.
-    numbered = patches.orderBy("first_record").withColumn("doc_id", F.monotonically_increasing_id() + ids_above + 1)
-    patch = F.struct("doc_id", *_PATCH_COLUMNS).alias("patch")
-    joined = join_null_safe(numbered.select(*key, patch), targets.select(*key, "target.*"), key, "left")
+    # Only keys are sorted for this. The documents move once, by key, for both joins.
+    in_order = patches.select(*key, "first_record").orderBy("first_record")
+    new_ids = in_order.select(*key, (F.monotonically_increasing_id() + ids_above + 1).alias("doc_id"))
+    numbered = join_null_safe(patches, new_ids, key).select(*key, F.struct("doc_id", *_PATCH_COLUMNS).alias("patch"))
+    joined = join_null_safe(numbered, targets.select(*key, "target.*"), key, "left")
     return _overlay(joined).select(*stored.columns)
 
 

@@ -23,6 +23,10 @@ from gatelag.schemas import Warehouse
 PAIR = ["airport", "airline"]
 TOP_PAIRS = 10
 
+# A filter that leaves a choice open matches every row. Such rows are dealt over these keys, none of which is a
+# label or a single character, and the filter is offered to each, so that no one join key holds them all.
+OPEN_KEYS = [f"#{lane}" for lane in range(16)]
+
 # The codes offered for a prediction while the warehouse has no pairs.
 FALLBACK_AIRLINES = ("AF", "BA", "LH")
 FALLBACK_AIRPORTS = ("CDG", "JFK", "LHR")
@@ -47,6 +51,10 @@ def _place(by: Sequence[str], *order: Column | str) -> Column:
     return F.row_number().over(Window.partitionBy(*by).orderBy(*order))
 
 
+def _open_key(*columns: str) -> Column:
+    return F.get(F.lit(OPEN_KEYS), F.pmod(F.hash(*columns), F.lit(len(OPEN_KEYS))))
+
+
 def _names() -> list[Column]:
     return [F.max(f"{role}_name").alias(f"{role}_name") for role in PAIR]
 
@@ -137,11 +145,12 @@ def search_airlines(pairs: DataFrame, filters: DataFrame) -> DataFrame:
     A label can only contain a text if it has the text's first character, which gives the join its key.
     """
     labels = pairs.select(F.col("airline_label").alias("label")).distinct()
-    characters = F.array_union(F.split(F.lower("label"), ""), F.array(F.lit("")))
+    characters = F.array_union(F.split(F.lower("label"), ""), F.array(_open_key("label")))
+    first = F.when(F.col("text") == "", F.lit(OPEN_KEYS)).otherwise(F.array(F.substring("text", 1, 1)))
     searches = filters.select("filter_id", _search_text().alias("text"))
     return (
         labels.withColumn("character", F.explode(characters))
-        .join(searches.withColumn("character", F.substring("text", 1, 1)), "character")
+        .join(searches.withColumn("character", F.explode(first)), "character")
         .where(F.lower("label").contains(F.col("text")))
         .select("filter_id", "label")
     )
@@ -154,14 +163,12 @@ def _search_text() -> Column:
 def filter_pairs(pairs: DataFrame, filters: DataFrame) -> DataFrame:
     """The pairs that each filter keeps. An unnamed airport has no label, so no filter keeps its pairs.
 
-    A filter is joined only to the pairs of its chosen airports, or to those under the key for "any airport".
+    A filter is joined only to the pairs of its chosen airports, or else to all `OPEN_KEYS`.
     """
-    any_airport = F.lit("")
-    chosen = F.array_except("airport_labels", F.array(any_airport))
-    choices = F.explode(F.coalesce(chosen, F.array(any_airport)))
+    choices = F.explode(F.coalesce(F.array_except("airport_labels", F.lit(OPEN_KEYS)), F.lit(OPEN_KEYS)))
     wanted = filters.withColumn("text", _search_text()).withColumn("choice", choices)
     labelled = pairs.where(F.col("airport_label").isNotNull()).withColumn("searchable", F.lower("airline_label"))
-    offered = labelled.withColumn("choice", F.explode(F.array("airport_label", any_airport)))
+    offered = labelled.withColumn("choice", F.explode(F.array("airport_label", _open_key(*PAIR))))
     delay = F.col("avg_delay")
     return (
         offered.join(wanted, "choice")

@@ -13,6 +13,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Shuffled JSON compresses so well that the default of 1 MB leaves most cores idle on a small batch.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A table has a folder per day. By default each is listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Late rows always count, so streaming state is never evicted, and has to live on disk instead of the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 # Settings that a running session cannot change. The library also works without them.
