@@ -9,6 +9,7 @@ each text's worst window and learning from those.
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -60,16 +61,17 @@ class Texts:
     def __init__(self, texts: Sequence[bytes]):
         self._words = Words(texts)
         self.bounds = self._words.bounds
-        self.codes, self.words = pd.factorize(self._words.hashes())
+        codes, self.words = pd.factorize(self._words.hashes(), size_hint=2**16)
+        self.codes, examples = codes.astype(np.int32), np.empty(len(self.words), np.int32)
+        examples[codes] = np.arange(len(codes), dtype=np.int32)
+        self._words.keep_only(examples)
 
     def codes_of(self, text: int) -> np.ndarray:
         return self.codes[self.bounds[text] : self.bounds[text + 1]]
 
     def grams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length in turn: the n-grams of the distinct words with the spaces around them, and their codes."""
-        example = np.empty(len(self.words), np.int64)
-        example[self.codes] = np.arange(len(self.codes))
-        starts, spans = self._words.starts[example] - 1, self._words.lengths[example] + 2
+        starts, spans = self._words.starts - 1, self._words.lengths + 2
         for length in GRAM_BYTES:
             counts = np.maximum(spans - length + 1, 0)
             owners = np.repeat(np.arange(len(spans), dtype=np.int32), counts)
@@ -158,8 +160,8 @@ class ToxicityModel:
 
 def _without_copies(texts: list[bytes], toxic: np.ndarray) -> list[int]:
     """The texts that have words, with few of each group of near copies, whose every word would else look telling."""
-    words, first = Words(texts), {}
-    for index, shingles in enumerate(shingle_sets(words.hashes(), words.bounds, 5)):
+    sets, first = (shingle_sets(words.hashes(), words.bounds, 5) for words in map(Words, blocks(texts))), {}
+    for index, shingles in enumerate(chain.from_iterable(sets)):
         if len(shingles):
             first.setdefault((toxic[index], shingles[0]), index)
     return list(first.values())

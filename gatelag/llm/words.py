@@ -15,9 +15,11 @@ LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a permutation of 64-bit values in which every input bit reaches every output bit."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    mixed = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    mixed ^= mixed >> 27
+    mixed *= 0x94D049BB133111EB
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def blocks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
@@ -49,6 +51,10 @@ class Words:
         self.lengths = edges[1::2] - self.starts
         self.bounds = np.searchsorted(self.starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
 
+    def keep_only(self, words: np.ndarray) -> None:
+        """Forget all but those words, to which `bounds` then no longer applies."""
+        self.starts, self.lengths = self.starts[words], self.lengths[words]
+
     def bytes_at(self, positions: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
         """Up to eight bytes from each position, as one number. A space precedes and follows every word."""
         overlapping = np.ndarray(len(self._buffer) - 7, "<u8", self._buffer, strides=1)
