@@ -11,16 +11,26 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from gatelag.functions.frames import as_lookup
 from gatelag.llm.corpus import lookup, or_empty
 from gatelag.llm.html_page import Page
+from gatelag.sources.scratch import Scratch
 
 FEWEST_VOTES = 2
 FEWEST_PAGES_WITH_FIXED_TEXT = 5
 PATHS_PER_HOST = 32
 
 _BALLOT = pa.schema(
-    {"host": pa.string(), "path": pa.string(), "best": pa.bool_(), "digest": pa.int64(), "page_digest": pa.int64()}
+    {
+        "host": pa.string(),
+        "page": pa.int64(),
+        "path": pa.string(),
+        "best": pa.bool_(),
+        "digest": pa.int64(),
+        "page_digest": pa.int64(),
+    }
 )
 
 
@@ -32,30 +42,23 @@ def host_of(url: Column) -> Column:
 def _ballots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for host, markup in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+        for host, key, markup in zip(*(batch[name].to_pylist() for name in ("host", "page", "html"))):
             page = Page(markup)
             best, digests = page.best(), page.digests()
-            if best.prose:
-                whole = sum(digests.values())
-                rows += [(host, path, path == best.path, digest, whole) for path, digest in digests.items()]
+            whole = sum(digests.values()) if best.prose else None
+            rows += [(host, key, path, path == best.path, digest, whole) for path, digest in digests.items()]
         if rows:
             yield pa.record_batch(list(map(list, zip(*rows))), _BALLOT)
 
 
-def _with_host(pages: DataFrame) -> DataFrame:
-    return pages.select("page_id", "url", "html", host_of(or_empty("url")).alias("host"))
-
-
-def host_paths(pages: DataFrame) -> DataFrame:
-    """Per `host`: its `winning` paths, most votes first and ties by path, and its paths with `fixed` text.
+def _decide(ballots: DataFrame) -> DataFrame:
+    """The paths that win on their `host` or are `fixed` there, with a `rank`: most votes first, and ties by path.
 
     A path wins if most of the pages that have it voted for it, so a host can have several layouts. A path is fixed,
-    and thus a notice, if it holds the same text on pages that otherwise differ. A host has `PATHS_PER_HOST` of each
-    kind at most; a page with a rarer layout is extracted by its own scores.
+    and thus a notice, if it holds the same text on pages that otherwise differ. Pages without prose abstain.
     """
-    ballots = _with_host(pages).where(F.col("host") != "").select("host", "html")
     tallies = (
-        ballots.mapInArrow(_ballots, "host string, path string, best boolean, digest long, page_digest long")
+        ballots.where(F.col("page_digest").isNotNull())
         .groupBy("host", "path")
         .agg(
             F.count("*").alias("pages"),
@@ -66,18 +69,36 @@ def host_paths(pages: DataFrame) -> DataFrame:
     )
     fixed = F.col("same_text") & F.col("pages_differ") & (F.col("pages") >= FEWEST_PAGES_WITH_FIXED_TEXT)
     wins = (F.col("votes") >= FEWEST_VOTES) & (F.col("votes") * 2 > F.col("pages"))
-    ranking = Window.partitionBy("host", "fixed").orderBy(F.desc("votes"), F.desc("pages"), "path")
-
-    def in_order(wanted: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(wanted, F.struct("place", "path"))))["path"]
-
-    return (
-        tallies.withColumn("fixed", fixed)
-        .where(F.col("fixed") | wins)
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= PATHS_PER_HOST)
-        .groupBy("host")
-        .agg(in_order(~F.col("fixed")).alias("winning"), in_order(F.col("fixed")).alias("fixed"))
+    rank = F.struct((-F.col("votes")).alias("votes"), (-F.col("pages")).alias("pages"), "path")
+    return tallies.where(fixed | wins).select("host", "path", fixed.alias("fixed"), rank.alias("rank"))
+
+
+def _listed(decided: DataFrame, key: list[str], name: str) -> DataFrame:
+    """A lookup by `key` whose column `name` lists the decided paths by rank."""
+    return lookup(decided.groupBy(*key).agg(F.sort_array(F.collect_set(F.struct("rank", "fixed"))).alias(name)))
+
+
+def _with_paths(pages: DataFrame, paths_per_host: int) -> DataFrame:
+    """Add the `winning` and the `fixed` paths that can apply to each page.
+
+    A host's leading paths go to all its pages as one short list. Every further path goes only to the pages that have
+    it, so no list grows with the host, however many layouts it has.
+    """
+    voters = pages.where(F.col("host") != "").select("host", "page", "html")
+    place = F.row_number().over(Window.partitionBy("host", "fixed").orderBy("rank"))
+    with Scratch(pages.sparkSession) as scratch:
+        ballots = scratch.keep(voters.mapInArrow(_ballots, from_arrow_schema(_BALLOT)))
+        decided = scratch.keep(_decide(ballots))
+        leading = decided.withColumn("place", place).where(F.col("place") <= paths_per_host)
+        further = as_lookup(decided.join(leading, ["host", "path"], "left_anti"), decided)
+        by_host = _listed(leading, ["host"], "leading")
+        by_page = _listed(ballots.join(further, ["host", "path"]), ["host", "page"], "further")
+    paths = F.flatten(F.array_compact(F.array("leading", "further")))
+    guided = pages.join(by_host, "host", "left").join(by_page, ["host", "page"], "left")
+    return guided.select(
+        *pages.columns,
+        F.filter(paths, lambda path: ~path["fixed"])["rank"]["path"].alias("winning"),
+        F.filter(paths, lambda path: path["fixed"])["rank"]["path"].alias("fixed"),
     )
 
 
@@ -86,9 +107,9 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, paths, by_consensus = [], [], []
         for markup, winning, fixed in zip(*(batch[name].to_pylist() for name in ("html", "winning", "fixed"))):
             page = Page(markup)
-            agreed = page.choose(winning or ())
+            agreed = page.choose(winning)
             chosen = agreed or page.best()
-            texts.append(page.text(chosen, fixed or ()))
+            texts.append(page.text(chosen, frozenset(fixed)))
             paths.append(chosen.path)
             by_consensus.append(agreed is not None)
         yield pa.record_batch(
@@ -102,17 +123,25 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, paths_per_host: int = PATHS_PER_HOST) -> DataFrame:
     """One row per input row: `page_id`, `url`, `text`, the `path` it was taken from, and whether `by_consensus`.
 
     The text is the article's blocks in page order, with character references decoded and single spaces for ASCII
     white space. Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out.
+    `paths_per_host` decides how paths reach the pages, and never changes the result.
 
     Null or empty HTML gives the empty text. A page without a host, or without any of its host's winning paths, is
     extracted by its own scores, where the first of equal containers wins. Repeated rows each vote and are each
     returned, and the id may be null. Pages of any length or depth are read whole, other columns are ignored, and no
     rows give no rows.
     """
-    guided = _with_host(pages).join(lookup(host_paths(pages)), "host", "left")
-    guided = guided.withColumn("page_id", F.col("page_id").cast("long")).drop("host")
+    keyed = pages.select(
+        F.col("page_id").cast("long"),
+        "url",
+        "html",
+        host_of(or_empty("url")).alias("host"),
+        # Pages whose hashes collide are merely told more of their host's paths.
+        F.xxhash64("html").alias("page"),
+    )
+    guided = _with_paths(keyed, paths_per_host).drop("host", "page")
     return guided.mapInArrow(_extract, "page_id long, url string, text string, path string, by_consensus boolean")

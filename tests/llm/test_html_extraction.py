@@ -71,6 +71,20 @@ def test_the_host_outvotes_a_page_whose_discussion_is_longer(spark):
     assert (found[1].text, found[8].text, found[8].by_consensus) == (prose(100, 1), prose(300, -8), False)
 
 
+@pytest.mark.parametrize("paths_per_host", [1, 32, 1000])
+def test_every_layout_and_notice_of_a_host_counts(spark, paths_per_host):
+    def page(n: int) -> str:
+        layout, discussion = n // 6, 300 if n % 6 == 0 else 5
+        return (
+            f'<div class="a{layout}"><p>{prose(50, n)}</p><div class="c">Printed on recycled bytes.</div></div>'
+            f'<div class="b{layout}"><p>{prose(discussion, f"talk {n}")}</p></div>'
+        )
+
+    pages = frame(spark, [(n, f"http://a.example/{n}", page(n)) for n in range(6 * 50)], PAGES)
+    found = tally(extract_main_text(pages, paths_per_host), "page_id", "text", "by_consensus")
+    assert found == Counter((n, prose(50, n), True) for n in range(6 * 50))
+
+
 def test_the_pages_of_the_corpus(spark, medium_dir):
     def article(markup: str) -> str:
         inner = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
