@@ -210,7 +210,17 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 75, hashing: MinM
         )
 
 
+def _once_each(docs: DataFrame, repeated_ids: DataFrame) -> DataFrame:
+    """`docs` without repeated rows. Only those with one of the stored `repeated_ids` are shuffled to be compared."""
+    if repeated_ids.isEmpty():
+        return docs
+    ids, key = as_lookup(repeated_ids, repeated_ids), spare_name()
+    single, repeated = (join_null_safe(docs, ids, ["doc_id"], how) for how in ("left_anti", "left_semi"))
+    return single.union(repeated.withColumn(key, row_key(docs)).dropDuplicates([key]).drop(key))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity_percent: int = 75) -> DataFrame:
     """The rows of `docs` that `near_duplicates` keeps, with all their columns. A repeated row stays once."""
-    kept, key = without(docs, near_duplicates(docs, similarity_percent).where(~F.col("kept"))), spare_name()
-    return kept.withColumn(key, row_key(docs)).dropDuplicates(["doc_id", key]).drop(key)
+    classes = near_duplicates(docs, similarity_percent)
+    repeated_ids = materialize(classes.where("kept").groupBy("doc_id").count().where("count > 1").drop("count"))
+    return _once_each(without(docs, classes.where(~F.col("kept"))), repeated_ids)
