@@ -27,6 +27,11 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def side_by_side(start_independent_tests):
+    """Starts the threads from a test of this folder, because only those can see the fixtures that they share."""
+
+
 def given_dataset(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.exit("set TEST_DATA_DIR to the folder that holds the datasets sf0.001 and sf0.01", returncode=4)
