@@ -18,6 +18,9 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
 
+    def parent(self) -> "Location":
+        return Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -62,6 +65,13 @@ class OwnFolder(Location):
     def touch(self, now: float) -> None:
         self._fs.setTimes(self._path, int(now * 1000), -1)
 
+    def move(self, name: str, target: Location) -> None:
+        """Give a finished file or folder in here its final name. An existing `target` is an error."""
+        if target.exists():
+            raise FileExistsError(f"{target.uri} already exists")
+        if not self._fs.rename((self / name)._path, target._path):
+            raise OSError(f"could not create {target.uri}")
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
