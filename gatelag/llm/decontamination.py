@@ -6,6 +6,8 @@ template, and joined with the benchmark's windows. Windows that line up with an
 consistency: had the second text ended "before Carl rests", it would be a different question.
 
 Only the windows that pass a bitmap of fixed size are shuffled, so the corpus is read once and stays where it is.
+Documents that quote the same passages are lined up with the items as one. An instruction that opens thousands of
+items and stands in a third of the corpus thus costs the sum of the two, and not their product.
 """
 
 from dataclasses import dataclass
@@ -13,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatelag.functions.frames import as_lookup, join_null_safe
 from gatelag.llm.corpus import or_empty, without
 from gatelag.sources.scratch import materialize
 
@@ -128,14 +131,27 @@ def _document_windows(docs: DataFrame, item_windows: DataFrame, widths: list[int
     )
 
 
+def _quotations(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Per document its `windows` that some item has, counted from the first of them, and their digest `quotation`."""
+    known = as_lookup(item_windows.select("key").distinct(), item_windows)
+    first = F.col("windows")[0]["start"]
+    return (
+        join_null_safe(windows, known, ["key"])
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_set(F.struct("start", "key", "found"))).alias("windows"))
+        .withColumn("windows", F.transform("windows", lambda one: one.withField("start", one["start"] - first)))
+        .withColumn("quotation", F.unhex(F.sha2(F.to_json("windows"), 256)))
+    )
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
-    """Per document, item and offset between the two: the item's `places` that count as matched.
+    """Per quotation, item and offset between the two: the item's `places` that count as matched.
 
     Windows that match as written always count. Those that match as templates count if the slots are consistent:
     each value of the item is replaced by one value throughout, and different names stay different.
     """
     tokens = hits.select(
-        "doc_id",
+        "quotation",
         "item",
         "item_id",
         "item_tokens",
@@ -145,7 +161,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
         F.posexplode(F.arrays_zip("kind", "original", "found")).alias("step", "token"),
     )
     place = F.col("item_start") + F.col("step")
-    aligned = tokens.groupBy("doc_id", "item", "item_id", "item_tokens", "offset").agg(
+    aligned = tokens.groupBy("quotation", "item", "item_id", "item_tokens", "offset").agg(
         F.collect_set(place).alias("places"),
         F.collect_set(F.when(F.col("verbatim"), place)).alias("verbatim_places"),
         F.collect_set(F.when(F.col("token.kind").isin(NUMBER, UNIT, NAME), F.col("token"))).alias("slots"),
@@ -165,30 +181,42 @@ def _alignments(hits: DataFrame) -> DataFrame:
     )
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """A row per document and leaked item: `doc_id`, `item_id`, `item_tokens`, `matched_tokens`, `changed_slots`.
-
-    `benchmark` has `item_id` and `text`. Case, punctuation and spacing are ignored. `changed_slots` counts the
-    numbers, units and names that the document has replaced.
-
-    Null and empty texts, on either side, and documents without an id match nothing. An item without an id is
-    still found. Repeated rows count once. Texts of any length are read whole, other columns are ignored, and if
-    either table is empty so is the result.
-    """
+def _leaks_by_quotation(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, DataFrame]:
+    """The `quotation` of each document that has one, and a row per distinct quotation and item that it leaks."""
     items = materialize(canonicalise(benchmark, "item_id")).where(F.size("tokens") >= rule.shortest_item)
     widths = sorted(items.agg(F.collect_set(F.least(F.size("tokens"), F.lit(rule.window)))).first()[0])
     widths = widths or [rule.window]
     item_windows = materialize(_item_windows(items, widths))
-    hits = _document_windows(docs, item_windows, widths).join(item_windows, "key")
+    quoting = materialize(_quotations(_document_windows(docs, item_windows, widths), item_windows))
+    hits = quoting.dropDuplicates(["quotation"]).select("quotation", F.inline("windows")).join(item_windows, "key")
     matched = F.col("matched_tokens")
-    return (
+    leaks = (
         _alignments(hits)
         .withColumn("place", F.explode("places"))
-        .groupBy("doc_id", "item", "item_id", "item_tokens")
+        .groupBy("quotation", "item", "item_id", "item_tokens")
         .agg(F.size(F.collect_set("place")).alias("matched_tokens"), F.max("changed_slots").alias("changed_slots"))
         .where((matched >= rule.min_tokens) | (matched >= F.col("item_tokens") * rule.min_share))
         .drop("item")
     )
+    return quoting.drop("windows"), leaks
+
+
+def _per_document(quoting: DataFrame, by_quotation: DataFrame) -> DataFrame:
+    return join_null_safe(quoting, by_quotation, ["quotation"]).drop("quotation")
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """A row per document and leaked item: `doc_id`, `item_id`, `item_tokens`, `matched_tokens`, `changed_slots`.
+
+    `benchmark` has `item_id` and `text`. Case, punctuation and spacing are ignored. `changed_slots` counts the
+    numbers, units and names that the document has replaced.
+
+    Null and empty texts, on either side, and documents without an id match nothing. An item without an id is
+    still found. Repeated rows count once. Texts of any length are read whole, other columns are ignored, and if
+    either table is empty so is the result.
+    """
+    quoting, leaks = _leaks_by_quotation(docs, benchmark, rule)
+    return _per_document(quoting, leaks)
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -197,10 +225,11 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = L
     Gives `doc_id`, `contaminated`, `n_items`, the `matched_tokens` of all those items, and whether any of them
     was `reparameterised`.
     """
-    leaks = find_leaks(docs, benchmark, rule).groupBy("doc_id").agg(
+    quoting, leaks = _leaks_by_quotation(docs, benchmark, rule)
+    totals = leaks.groupBy("quotation").agg(
         F.count("*").alias("n_items"), F.sum("matched_tokens").alias("tokens"), F.max("changed_slots").alias("changed")
     )
-    return docs.select("doc_id").join(leaks, "doc_id", "left").select(
+    return docs.select("doc_id").join(_per_document(quoting, totals), "doc_id", "left").select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.zeroifnull("n_items").alias("n_items"),
@@ -211,4 +240,5 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = L
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_leaks` finds nothing."""
-    return without(docs, find_leaks(docs, benchmark, rule))
+    quoting, leaks = _leaks_by_quotation(docs, benchmark, rule)
+    return without(docs, _per_document(quoting, leaks.select("quotation").distinct()))

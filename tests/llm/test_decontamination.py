@@ -50,6 +50,17 @@ def test_a_row_of_numbers_matches_only_as_written(spark):
     assert tally(leaks, "doc_id") == {(1,): 1}
 
 
+def test_an_instruction_shared_by_many_items_and_documents(spark):
+    """Lining up every document with every item would take over a billion rows."""
+    instruction, n_items, n_docs = prose(20, "instruction"), 1500, 9000
+    benchmark = frame(spark, [(n, f"{instruction} {prose(10, f'item {n}')}") for n in range(n_items)], BENCHMARK)
+    texts = [f"{prose(n % 7, n)} {instruction} {prose(3, f'after {n}')}" for n in range(n_docs)]
+    texts += [f"{instruction} {prose(10, 'item 5')}", prose(12, "instruction")]
+    found = flag_contamination(frame(spark, enumerate(texts)), benchmark)
+    expected = {(n_items, 20 * n_items): n_docs, (n_items, 20 * n_items + 10): 1, (0, 0): 1}
+    assert tally(found, "n_items", "matched_tokens") == expected
+
+
 def test_the_corpus_matches_a_plain_search(spark, medium_dir):
     def spaced(text: str) -> str:
         return " ".join(re.findall(r"[^\W\d_]+|\d+", text.lower()))
