@@ -6,6 +6,7 @@ and read by Spark's own sources, so any file system works, and a lost task leave
 """
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import groupby
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gatelag.llm.corpus import lookup, or_empty
+from gatelag.sources.files import Location, OwnFolder
 
 SMALLEST_REVISITED_PAYLOAD = 100
 IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -25,6 +27,9 @@ BATCH_BYTES = 4 * 2**20
 
 _OPENING = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+# Spark's text sink ends every row with a separator. This one is also the last byte of a gzip member under 16 MB.
+_ROW_END = b"\0"
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 
 _RECORD = pa.schema(
@@ -57,7 +62,7 @@ def _record(headers: dict[str, Column | str], block: Column) -> Column:
     return F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit(""), block)
 
 
-def _transaction(date: str) -> Column:
+def _transaction(date: str) -> list[Column]:
     """A page's request, its response or revisit, and the metadata that holds its id."""
     capture, original = F.col("capture_id"), F.col("original_id")
     is_revisit = original.isNotNull()
@@ -87,16 +92,45 @@ def _transaction(date: str) -> Column:
         "WARC-Refers-To-Target-URI": F.when(is_revisit, F.col("first_url")),
         "WARC-Refers-To-Date": F.when(is_revisit, date),
     }
-    return F.concat_ws(
-        _BLANK_LINE.decode(),
+    return [
         companion("request", "application/http;msgtype=request", request),
         _record(response_headers, response),
         companion("metadata", "application/warc-fields", metadata),
-    )
+    ]
+
+
+def _members(records: Iterable[bytes]) -> bytes:
+    """A gzip member per record, short of the `_ROW_END` that the sink adds. An empty member supplies it if need be."""
+    members = b"".join(zlib.compress(record + _BLANK_LINE, zlib.Z_BEST_SPEED, _GZIP_FORMAT) for record in records)
+    if not members.endswith(_ROW_END):
+        members += zlib.compress(b"", wbits=_GZIP_FORMAT)
+    return members.removesuffix(_ROW_END)
+
+
+def _write_records(rows: DataFrame, records: list[Column], target: Location) -> None:
+    """Write each row's `records` to a draft beside `target`, which takes its place once all files have their names."""
+
+    @F.arrow_udf("binary")
+    def zipped(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(_members, zip(*(column.to_pylist() for column in columns))), pa.binary())
+
+    content = rows.select(zipped(*(record.cast("binary") for record in records)).cast("string"))
+    draft = OwnFolder(rows.sparkSession, target.parent().uri, "_draft")
+    try:
+        parts = draft / "parts"
+        content.write.text(parts.uri, compression="none", lineSep=_ROW_END.decode())
+        for name in parts.modification_times():
+            if name.endswith(".txt"):
+                draft.move(f"parts/{name}", parts / f"{name.removesuffix('.txt')}.warc.gz")
+        draft.move("parts", target)
+    finally:
+        draft.remove()
 
 
 def write_archives(pages: DataFrame, folder: str, captured_at: datetime | None = None) -> None:
-    """Write a transaction per page to gzipped archives in `folder`, which must not exist yet.
+    """Write a transaction per page to `*.warc.gz` files in `folder`, which must not exist yet and appears whole.
+
+    Every record is a gzip member of its own, as the standard recommends, so that indexes can point at it.
 
     Of equal payloads of at least 100 bytes, the one with the smallest id is stored and the others revisit it; rows
     without an id come last, and ties go by URL. Null HTML is an empty payload, a null or empty URL is written as
@@ -104,6 +138,9 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime | None =
     `assemble_captures` folds into one capture. Pages of any length are written whole, other columns are ignored,
     and no rows give an archive without records.
     """
+    target = Location(pages.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(f"{folder} already exists")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     url = F.regexp_replace(F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank")), r"[\x00-\x20]", "%20")
     pages = pages.select("page_id", url.alias("url"), or_empty("html").alias("html"))
@@ -123,8 +160,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime | None =
             "original_id": F.when(is_copy, _record_id("capture", "first_id", "first_url")),
         }
     )
-    writer = identified.select(_transaction(date)).write.option("zlib.compress.level", "BEST_SPEED")
-    writer.text(str(folder), compression="gzip", lineSep=_BLANK_LINE.decode())
+    _write_records(identified, _transaction(date), target)
 
 
 def _headers(head: bytes) -> dict[str, list[str]]:

@@ -2,9 +2,11 @@
 
 import gzip
 import re
+import zlib
 from collections import Counter
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from gatelag.llm import warc
@@ -54,6 +56,32 @@ def test_the_files_follow_the_format(spark, tmp_path):
     assert blocks["revisit"][0]["WARC-Payload-Digest"] == f"sha256:{sha256(('é' * 60).encode()).hexdigest()}"
 
 
+@pytest.mark.parametrize("path_length", [1, 2**24])
+def test_every_record_can_be_unzipped_on_its_own(spark, tmp_path, path_length):
+    rows = [(n, "http://a.example/" + "p" * (path_length if n == 3 else 1), f"page {n}") for n in range(20)]
+    warc.write_archives(frame(spark, rows, PAGES).coalesce(1), tmp_path / "out")
+    (archive,) = (tmp_path / "out").glob("*.warc.gz")
+    rest, members = archive.read_bytes(), []
+    while rest:
+        member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(member.decompress(rest))
+        assert member.eof
+        rest = member.unused_data
+    kinds = [re.findall(rb"WARC/1\.1\r\nWARC-Type: (\w+)", member) for member in members if member]
+    assert kinds == [[b"request"], [b"response"], [b"metadata"]] * len(rows)
+    assert [entry.name for entry in tmp_path.iterdir()] == ["out"]
+
+
+def test_an_existing_folder_is_left_alone_and_a_failed_write_leaves_nothing(spark, tmp_path):
+    pages = frame(spark, [(1, "http://a.example/", "text")], PAGES)
+    with pytest.raises(FileExistsError):
+        warc.write_archives(pages, tmp_path)
+    unreadable = materialize(pages).withColumn("page_id", F.when(F.col("page_id") > 0, F.raise_error(F.lit("lost"))))
+    with pytest.raises(Exception, match="lost"):
+        warc.write_archives(unreadable.withColumn("page_id", F.col("page_id").cast("long")), tmp_path / "out")
+    assert not any(tmp_path.iterdir())
+
+
 def test_links_in_either_direction_and_across_files(spark, tmp_path):
     zipped = [record("warcinfo", "i"), record("request", "q1"), record("response", "r2", block=b"\xff\xfe")]
     plain = [record("response", "r1", "q1"), record("metadata", "m1", "q1", "r1"), record("metadata", "m2", "r1")]
