@@ -15,15 +15,18 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatelag.functions.frames import as_lookup, join_null_safe, union_all
 from gatelag.llm.corpus import WORD, lookup, or_empty, repeat, spare_name
+from gatelag.operators.sequences import running_total
 from gatelag.sources.scratch import Scratch, materialize
 
 DOCUMENTS_PER_LANE = 1024
 ROUNDING_ERROR = 1e-9
+# `monotonically_increasing_id` counts a partition's rows in this many bits, below the partition's number.
+ROW_BITS = 33
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Column:
@@ -36,29 +39,44 @@ def named_weights(weights: Mapping[str | None, float]) -> Column:
 
 def repeating_weights(cycle: Sequence[float] = (1, 2, 3)) -> Column:
     """Weights dealt in turn to the sources, ordered by code point with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.get(F.lit([float(weight) for weight in cycle]), place % len(cycle))
+    return F.get(F.lit([float(weight) for weight in cycle]), (F.col("source_no") % len(cycle)).cast("int"))
+
+
+def _numbered(sources: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add `source_no`, from 0 by code point with null last. Each range of names is counted on its own."""
+    ordered = sources.orderBy(F.asc_nulls_last("source")).withColumn("place", F.monotonically_increasing_id())
+    counted = running_total(
+        scratch.keep(ordered), "source_no", F.lit(1), key=[], order=["place"], slice_by=F.shiftright("place", ROW_BITS)
+    )
+    return counted.withColumn("source_no", F.col("source_no") - 1).drop("place")
+
+
+def _words_per_weight(weighed: DataFrame, cap: Column, share: float) -> float:
+    """Share out the words that capped sources cannot give until no further source passes its cap.
+
+    Each step is one aggregate. Weights are added as decimals, so that their order cannot change the result.
+    """
+    level = 0.0
+    while True:
+        is_capped = cap < F.col("weight") * level
+        open_words = F.sum("source_size") * share - F.zeroifnull(F.sum(F.when(is_capped, cap)))
+        open_weight = F.sum(F.when(~is_capped, F.col("weight").cast("decimal(38,18)"))).cast("double")
+        (raised,) = weighed.agg(F.try_divide(open_words, open_weight)).first()
+        if raised is None or raised <= level:
+            return level
+        level = raised
 
 
 def source_targets(sources: DataFrame, weight: Column, share: float, max_repeats: int) -> DataFrame:
     """Add `target` to one row per source: its weight's part of the words, with the excess over any cap reshared.
 
-    Sources reach their caps in the order of cap per weight. Supposing that exactly those before a source are capped
-    gives a level of words per weight, and the highest of these levels is the one at which resharing ends.
+    No task sees all sources, so they may be as many as a crawl has hosts. A null or negative weight counts as 0.
     """
-    everything = Window.partitionBy()
-    cap = F.col("source_size") * max_repeats
-    in_order = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "source")
-    capped = F.zeroifnull(F.sum(cap).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-    spent = F.zeroifnull(F.sum("weight").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-    words = F.sum("source_size").over(everything) * share
-    level = F.try_divide(words - capped, F.sum("weight").over(everything) - spent)
-    return (
-        sources.withColumn("weight", weight.cast("double"))
-        .withColumn("level", F.when(F.col("weight") > 0, level))
-        .withColumn("target", F.least(cap, F.zeroifnull(F.max("level").over(everything) * F.col("weight"))))
-        .drop("weight", "level")
-    )
+    cap, weight = F.col("source_size") * max_repeats, F.greatest(weight.cast("double"), F.lit(0.0))
+    with Scratch(sources.sparkSession) as scratch:
+        weighed = materialize(_numbered(sources, scratch).select(*sources.columns, weight.alias("weight")))
+    target = F.least(cap, F.col("weight") * _words_per_weight(weighed, cap, share))
+    return weighed.withColumn("target", target).drop("weight")
 
 
 def fly(chances: Sequence[float], sizes: Sequence[int], counts: Sequence[int], rng: random.Random) -> list[float]:
@@ -145,7 +163,7 @@ def _plan(docs: DataFrame, weight: Column, share: float, max_repeats: int, seed:
             F.sum(F.col("size") * F.col("n_rows")).alias("source_size"),
             F.ceil(F.count("*") / lane_size).alias("n_lanes"),
         )
-        targets = scratch.keep(source_targets(sources, weight, share, max_repeats))
+        targets = source_targets(sources, weight, share, max_repeats)
         rate = F.zeroifnull(F.try_divide("target", "source_size"))
         units = join_null_safe(units, as_lookup(targets, targets), ["source"]).withColumns(
             {"chance": rate - F.floor(rate), "lane": F.pmod(F.xxhash64("unit", F.lit(seed)), F.col("n_lanes"))}
@@ -165,9 +183,10 @@ def plan_mix(
 ) -> DataFrame:
     """One row per input row: `doc_id`, `source`, `size`, `source_size`, `target` and the `copies` to take.
 
-    Sizes are words between ASCII white space. `weight` is evaluated on one row per source, with `source` and
-    `source_size`; see `named_weights` and `repeating_weights`. The mix holds `share` of the corpus's words, and no
-    document more than `max_repeats` times. The same rows and seed give the same mix under any partitioning.
+    Sizes are words between ASCII white space. `weight` is evaluated on one row per source, with `source`,
+    `source_size` and `source_no`; see `named_weights` and `repeating_weights`. The mix holds `share` of the corpus's
+    words, and no document more than `max_repeats` times. The same rows and seed give the same mix under any
+    partitioning.
 
     Null is a source like any other. A null text has no words, and a source without words gives nothing. Rows that
     are equal in id, source and text each count, and share one decision; the id may be null. Documents of equal

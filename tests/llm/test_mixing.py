@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from gatelag import configure
 from gatelag.llm import queries
 from gatelag.llm.mixing import fly, land, mix_sources, named_weights, plan_mix, repeating_weights, source_targets
 from tests.llm.support import frame, stored, tally, with_clashing_columns
@@ -44,6 +45,17 @@ def test_the_excess_over_caps_is_reshared(spark, share):
     assert found == pytest.approx(reshared(sizes, weights | {"unnamed": 0}, share * sum(sizes.values())))
 
 
+def test_sources_in_many_partitions_are_weighed_in_turn(spark):
+    session, rng = configure(spark.newSession()), random.Random(3)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = [*sorted(f"{rng.choice('aZéｚ😀')}{n}" for n in range(3000)), None]
+    sizes = {name: int(rng.lognormvariate(5, 3)) for name in names}
+    sources = session.createDataFrame(rng.sample(list(sizes.items()), len(sizes)), "source string, source_size long")
+    found = dict(source_targets(sources, repeating_weights(), 1.0, 3).select("source", "target").collect())
+    weights = {name: n % 3 + 1 for n, name in enumerate(names)}
+    assert found == pytest.approx(reshared(sizes, weights, sum(sizes.values())))
+
+
 def test_every_source_of_the_corpus_lands_on_its_target(spark, medium_dir):
     sizes, taken = Counter(), Counter()
     for source, text in stored(medium_dir, "documents", "source", "text"):
