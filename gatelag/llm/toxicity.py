@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelag.llm.toxicity_model import NetworkSettings, ToxicityModel, fit
@@ -65,6 +65,15 @@ def train_toxicity(
     return fit(sample["text"].to_pylist(), [toxic[ticket] for ticket in sample["ticket"].to_pylist()], settings)
 
 
+def save_toxicity_model(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
+    """Write the model to a new folder, so that later crawls can be held to the same standard without labels."""
+    spark.createDataFrame(pa.table({"model": [model.to_bytes()]})).write.parquet(str(folder))
+
+
+def load_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    return ToxicityModel.from_bytes(spark.read.parquet(str(folder)).first().model)
+
+
 def toxicity(model: ToxicityModel, text: Column | str = "text") -> Column:
     """The score of a text, from 0 to 1: the highest of all its overlapping windows."""
 

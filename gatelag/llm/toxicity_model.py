@@ -6,9 +6,11 @@ windows, and is as toxic as its worst window. Labels belong to whole texts, so t
 each text's worst window and learning from those.
 """
 
+import io
+import json
 import string
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import chain
 
 import numpy as np
@@ -22,6 +24,7 @@ WINDOWS_PER_PASS = 512
 TELLING_RATIO = 20
 FEWEST_OCCURRENCES = 5
 FEWEST_TEXTS_OF_A_KIND = 8
+_TABLES = ("words", "word_vectors", "grams", "gram_vectors")
 _SEPARATORS = (string.whitespace + string.punctuation).encode()
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 
@@ -138,6 +141,19 @@ class ToxicityModel:
     gram_vectors: np.ndarray
     weights: Weights
 
+    def to_bytes(self) -> bytes:
+        """Plain arrays and JSON, so that reading a model never runs code."""
+        buffer, tables = io.BytesIO(), {name: getattr(self, name) for name in _TABLES}
+        np.savez(buffer, settings=json.dumps(asdict(self.settings)), **tables, **self.weights)
+        return buffer.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> "ToxicityModel":
+        arrays = dict(np.load(io.BytesIO(content)))
+        settings = NetworkSettings(**json.loads(arrays.pop("settings").item()))
+        tables = {name: arrays.pop(name) for name in _TABLES}
+        return cls(settings, **tables, weights=arrays)
+
     def window_logits(self, embedded: np.ndarray, windows: np.ndarray) -> np.ndarray:
         logits = np.empty(len(windows))
         for start in range(0, len(windows), WINDOWS_PER_PASS):
