@@ -9,6 +9,7 @@ import pytest
 
 from gatelag.plans.load import create_warehouse
 from gatelag.running import Retries, RunInProgress, only_run
+from gatelag.sources.files import OwnFolder
 from gatelag.sources.scratch import Scratch, shared_folder
 from gatelag.sources.store import Store
 from gatelag.sources.warehouse import AIRPORTS, FLIGHT_DELAYS, TABLES, read_facts_between, read_warehouse
@@ -96,6 +97,18 @@ def test_scratch_lies_in_the_shared_folder_and_is_removed(spark):
     assert folder.parent.exists()
 
 
+def test_a_finished_file_never_replaces_another(spark, tmp_path):
+    draft = OwnFolder(spark, tmp_path, "draft")
+    target = draft.parent() / "note.json"
+    for name in ("first", "second"):
+        (draft / name).create_json({"name": name})
+    draft.move("first", target)
+    with pytest.raises(FileExistsError):
+        draft.move("second", target)
+    draft.remove()
+    assert target.read_json() == {"name": "first"}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
