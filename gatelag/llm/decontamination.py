@@ -47,12 +47,16 @@ class LeakRule:
     """A document leaks an item if matching windows cover `min_tokens` of the item's tokens, or `min_share` of them.
 
     An item shorter than `window` must match whole. One shorter than `shortest_item` is too common a phrase to count.
+
+    Slots alone would fit any table or heading. So a passage with other values needs `min_fixed_words` tokens that are
+    not slots, or one fewer if it covers the whole item.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_share: float = 0.7
     shortest_item: int = 5
+    min_fixed_words: int = 4
 
 
 def _placeholder(token: Column, folded: Column) -> Column:
@@ -95,17 +99,17 @@ def _in_window(array: str) -> Column:
     return F.slice(array, F.col("start") + 1, F.col("width"))
 
 
-def _by_key(windows: DataFrame, use_template: Column) -> DataFrame:
+def _by_key(windows: DataFrame) -> DataFrame:
     """A row with `key` for each window as written, and one for its template if that differs."""
-    template_key = F.when(use_template & (F.col("template_key") != F.col("verbatim_key")), F.col("template_key"))
+    template_key = F.when(F.col("template_key") != F.col("verbatim_key"), F.col("template_key"))
     return windows.withColumn("key", F.explode(F.array("verbatim_key", template_key))).where("key IS NOT NULL")
 
 
 def _item_windows(items: DataFrame, widths: list[int]) -> DataFrame:
-    """The benchmark's windows. One that is mostly slots would fit any table or heading, and only counts as written."""
+    """The benchmark's windows. A `wordy` one is at most half slots, and a `blank` key is a template of slots only."""
     slots = F.filter(_in_window("template"), lambda token: token.isin(NUMBER, UNIT, NAME))
     windows = _windows(items, widths).where(F.col("width") == F.least(F.size("tokens"), F.lit(max(widths))))
-    return _by_key(windows, F.size(slots) * 2 <= F.col("width")).select(
+    return _by_key(windows).select(
         "key",
         "item_id",
         F.xxhash64("item_id", "tokens").alias("item"),
@@ -113,6 +117,8 @@ def _item_windows(items: DataFrame, widths: list[int]) -> DataFrame:
         F.col("start").alias("item_start"),
         _in_window("tokens").alias("original"),
         _in_window("template").alias("kind"),
+        (F.size(slots) * 2 <= F.col("width")).alias("wordy"),
+        ((F.size(slots) == F.col("width")) & (F.col("key") != F.col("verbatim_key"))).alias("blank"),
     )
 
 
@@ -123,7 +129,7 @@ def _document_windows(docs: DataFrame, item_windows: DataFrame, widths: list[int
     bitmap = item_windows.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
     windows = _windows(canonicalise(docs.where(F.col("doc_id").isNotNull()), "doc_id"), widths)
     return (
-        _by_key(windows, F.lit(True))
+        _by_key(windows)
         .withColumn("cell", cell)
         .join(F.broadcast(bitmap), "cell")
         .where(F.col("bits").bitwiseAND(bit) != 0)
@@ -144,11 +150,29 @@ def _quotations(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     )
 
 
-def _alignments(hits: DataFrame) -> DataFrame:
+def _hits(quoted: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The quotations' windows with the items' windows of the same key, and the `offset` between the two.
+
+    A blank key would pair every row of numbers with every other. It is only looked up at the offsets where another
+    window has lined the item up, which loses nothing, because no match consists of blank windows alone.
+    """
+    anchors = quoted.join(item_windows.where(~F.col("blank")), "key")
+    anchors = anchors.withColumn("offset", F.col("start") - F.col("item_start"))
+    blanks = (
+        anchors.select("quotation", "item", "offset")
+        .distinct()
+        .join(item_windows.where("blank"), "item")
+        .withColumn("start", F.col("item_start") + F.col("offset"))
+    )
+    return anchors.unionByName(blanks.join(quoted, ["quotation", "start", "key"]))
+
+
+def _alignments(hits: DataFrame, rule: LeakRule) -> DataFrame:
     """Per quotation, item and offset between the two: the item's `places` that count as matched.
 
-    Windows that match as written always count. Those that match as templates count if the slots are consistent:
-    each value of the item is replaced by one value throughout, and different names stay different.
+    Windows that match as written always count. Those that match as templates count if together they hold enough fixed
+    words and the slots are consistent: each value of the item is replaced by one value throughout, and different names
+    stay different. Failing that, the wordy ones are judged alone, so that other data does not hide a copied question.
     """
     tokens = hits.select(
         "quotation",
@@ -156,28 +180,39 @@ def _alignments(hits: DataFrame) -> DataFrame:
         "item_id",
         "item_tokens",
         "item_start",
-        (F.col("start") - F.col("item_start")).alias("offset"),
+        "offset",
+        "wordy",
         (F.col("original") == F.col("found")).alias("verbatim"),
         F.posexplode(F.arrays_zip("kind", "original", "found")).alias("step", "token"),
     )
-    place = F.col("item_start") + F.col("step")
+    place, is_slot = F.col("item_start") + F.col("step"), F.col("token.kind").isin(NUMBER, UNIT, NAME)
+
+    def match_of(windows: Column) -> Column:
+        return F.struct(
+            F.collect_set(F.when(windows, place)).alias("places"),
+            F.size(F.collect_set(F.when(windows & ~is_slot, place))).alias("fixed_words"),
+            F.collect_set(F.when(windows & is_slot, F.col("token"))).alias("slots"),
+        )
+
     aligned = tokens.groupBy("quotation", "item", "item_id", "item_tokens", "offset").agg(
-        F.collect_set(place).alias("places"),
+        match_of(F.lit(True)).alias("full_match"),
+        match_of(F.col("wordy") | F.col("verbatim")).alias("wordy_match"),
         F.collect_set(F.when(F.col("verbatim"), place)).alias("verbatim_places"),
-        F.collect_set(F.when(F.col("token.kind").isin(NUMBER, UNIT, NAME), F.col("token"))).alias("slots"),
     )
 
     def all_differ(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
 
-    names = F.filter("slots", lambda slot: slot["kind"] == NAME)
-    consistent = all_differ(F.col("slots.original")) & all_differ(names["found"])
-    changed = F.size(F.filter("slots", lambda slot: slot["original"] != slot["found"]))
-    return aligned.withColumns(
-        {
-            "places": F.when(consistent, F.col("places")).otherwise(F.col("verbatim_places")),
-            "changed_slots": F.when(consistent, changed).otherwise(0),
-        }
+    def if_sound(match: Column) -> Column:
+        names = F.filter(match["slots"], lambda slot: slot["kind"] == NAME)
+        consistent = all_differ(match["slots"]["original"]) & all_differ(names["found"])
+        is_whole = F.size(match["places"]) == F.col("item_tokens")
+        return F.when(consistent & (match["fixed_words"] >= rule.min_fixed_words - is_whole.cast("int")), match)
+
+    judged = aligned.withColumn("match", F.coalesce(if_sound(F.col("full_match")), if_sound(F.col("wordy_match"))))
+    changed = F.array_size(F.filter("match.slots", lambda slot: slot["original"] != slot["found"]))
+    return judged.withColumns(
+        {"places": F.coalesce("match.places", "verbatim_places"), "changed_slots": F.zeroifnull(changed)}
     )
 
 
@@ -188,10 +223,10 @@ def _leaks_by_quotation(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -
     widths = widths or [rule.window]
     item_windows = materialize(_item_windows(items, widths))
     quoting = materialize(_quotations(_document_windows(docs, item_windows, widths), item_windows))
-    hits = quoting.dropDuplicates(["quotation"]).select("quotation", F.inline("windows")).join(item_windows, "key")
+    quoted = quoting.dropDuplicates(["quotation"]).select("quotation", F.inline("windows"))
     matched = F.col("matched_tokens")
     leaks = (
-        _alignments(hits)
+        _alignments(_hits(quoted, item_windows), rule)
         .withColumn("place", F.explode("places"))
         .groupBy("quotation", "item", "item_id", "item_tokens")
         .agg(F.size(F.collect_set("place")).alias("matched_tokens"), F.max("changed_slots").alias("changed_slots"))

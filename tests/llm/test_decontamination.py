@@ -50,6 +50,34 @@ def test_a_row_of_numbers_matches_only_as_written(spark):
     assert tally(leaks, "doc_id") == {(1,): 1}
 
 
+def test_questions_that_are_mostly_slots_leak_with_other_parameters(spark):
+    # The questions and the table are made up for the test.
+    race = "{} ran {} km in {} minutes. {} ran {} km in {} minutes. Who ran faster?"
+    mean, table = "Find the mean of" + " {}" * 20, "{} {} {} {} {} {} {} total " * 2
+    items = [race.format("Ann", 3, 20, "Bob", 5, 30), mean.format(*range(20)), table.format(*range(14))]
+    texts = [
+        race.format("Eva", 4, 25, "Tom", 6, 45),
+        mean.format(*range(100, 120)),
+        table.format(*range(100, 114)),
+        items[2],
+        race.format("Eva", 4, 25, "Eva", 6, 45),
+        "Eva ran 4 km in 25 minutes. Tom ran home.",
+        " ".join(map(str, range(100, 200))),
+    ]
+    leaks = find_leaks(frame(spark, enumerate(texts)), frame(spark, enumerate(items), BENCHMARK))
+    assert tally(leaks, "doc_id", "item_id", "matched_tokens", "changed_slots") == Counter(
+        [(0, 0, 17, 6), (1, 1, 24, 20), (3, 2, 16, 0)]
+    )
+
+
+def test_an_inconsistent_row_of_numbers_does_not_hide_the_question_before_it(spark):
+    # The question is made up for the test.
+    question = "{0} rolls a die while {1} writes down what {0} gets and asks for the mode of {2}"
+    docs = frame(spark, [(1, question.format("Eva", "Tom", "2 3 4 5 6 1 6 1 6"))])
+    benchmark = frame(spark, [(1, question.format("Ann", "Bob", "1 2 3 4 1 1 2 2 1"))], BENCHMARK)
+    assert tally(find_leaks(docs, benchmark), "doc_id", "matched_tokens") == {(1, 17 + 4): 1}
+
+
 def test_an_instruction_shared_by_many_items_and_documents(spark):
     """Lining up every document with every item would take over a billion rows."""
     instruction, n_items, n_docs = prose(20, "instruction"), 1500, 9000
