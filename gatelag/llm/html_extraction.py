@@ -45,7 +45,7 @@ def _ballots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, key, markup in zip(*(batch[name].to_pylist() for name in ("host", "page", "html"))):
             page = Page(markup)
             best, digests = page.best(), page.digests()
-            whole = sum(digests.values()) if best.prose else None
+            whole = digests[page.containers[0].path] if best.prose else None
             rows += [(host, key, path, path == best.path, digest, whole) for path, digest in digests.items()]
         if rows:
             yield pa.record_batch(list(map(list, zip(*rows))), _BALLOT)
@@ -55,7 +55,7 @@ def _decide(ballots: DataFrame) -> DataFrame:
     """The paths that win on their `host` or are `fixed` there, with a `rank`: most votes first, and ties by path.
 
     A path wins if most of the pages that have it voted for it, so a host can have several layouts. A path is fixed,
-    and thus a notice, if it holds the same text on pages that otherwise differ. Pages without prose abstain.
+    and thus a notice, if all its text is the same on pages that otherwise differ. Pages without prose abstain.
     """
     tallies = (
         ballots.where(F.col("page_digest").isNotNull())

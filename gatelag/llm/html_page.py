@@ -190,14 +190,22 @@ class Page:
         return enclosing or best
 
     def digests(self) -> dict[str, int]:
-        """For each path of a container, a hash of the text that stands directly in it. That of no text is 0."""
-        own = dict.fromkeys(self.containers, 0)
-        for element, _, text in self._pieces:
-            if element in own and not text.isspace():
-                own[element] += xxhash.xxh32_intdigest(text.encode())
-        by_path = Counter()
-        for element, digest in own.items():
-            by_path[element.path] += digest
+        """For each path of a container, a hash of all the kept text in and below it, in order. That of no text is 0.
+
+        A fixed path is left out with everything below it, so all of that has to repeat.
+        """
+        by_path = {element.path: 0 for element in self.containers}
+        parts = defaultdict(list)
+        for place, (element, _, text) in enumerate(self._pieces):
+            if not element.dropped and not text.isspace():
+                parts[element].append((place, xxhash.xxh3_64_digest(text.encode())))
+        for element in reversed(self._elements):
+            if element in parts:
+                places, hashes = zip(*sorted(parts[element]))
+                digest = xxhash.xxh3_64_digest(b"".join(hashes))
+                parts[element.parent].append((places[0], digest))
+                if (path := element.path) in by_path:
+                    by_path[path] = xxhash.xxh3_64_intdigest(digest, seed=by_path[path]) >> 1
         return by_path
 
     def choose(self, winning_paths: Sequence[str]) -> Element | None:

@@ -85,6 +85,27 @@ def test_every_layout_and_notice_of_a_host_counts(spark, paths_per_host):
     assert found == Counter((n, prose(50, n), True) for n in range(6 * 50))
 
 
+@pytest.mark.parametrize("n_pages", [4, 6])
+def test_a_constant_heading_does_not_make_a_notice_of_what_is_below_it(spark, n_pages):
+    layouts = {
+        "nested": '<div class="body"><h2>Details</h2><div class="text">{}</div></div>',
+        "listed": "<section><h2>Details</h2><ul><li>{}</ul></section>",
+    }
+    rows, expected = [], Counter()
+    for host, layout in layouts.items():
+        for n in range(n_pages):
+            url, lead, body = f"http://{host}.example/{n}", prose(20, f"lead {n}"), prose(60, n)
+            rows.append((n, url, f"<article><h1>Title {n}</h1><p>{lead}</p>{layout.format(body)}</article>"))
+            expected[url, f"Title {n} {lead} Details {body}"] += 1
+    assert tally(extract_main_text(frame(spark, rows, PAGES)), "url", "text") == expected
+
+
+def test_digests_follow_the_order_of_the_text_and_ignore_furniture():
+    markup = '<section><div>{}</div><div>{}</div><p class="ad">{}</p></section>'
+    first, other_advert, swapped = (Page(markup.format(*texts)).digests() for texts in ("abx", "aby", "bax"))
+    assert first == other_advert and all(first[path] != swapped[path] for path in first)
+
+
 def test_the_pages_of_the_corpus(spark, medium_dir):
     def article(markup: str) -> str:
         inner = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
