@@ -8,7 +8,7 @@ was stored without such a note is older than any record.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatelag.functions import json_values as J
@@ -18,6 +18,9 @@ from gatelag.operators.replies import explode_records, of_feeds, record_order
 EVENT_KEY = ["flight_iata", "dep_time_utc"]
 REFERENCE_KEY = ["iata_code"]
 
+# Up to this many records of a key, each with its own set of field names, are folded within one row.
+FEW_RECORDS = 32
+
 _LINEAGE = ("airport", "collected_at", "source")
 _PATCH_COLUMNS = ("doc", "field_orders", "first_record", "last_record", *_LINEAGE)
 
@@ -39,14 +42,48 @@ def reference_records(first_records: DataFrame, feed: str) -> DataFrame:
     return of_feeds(first_records, feed).withColumn("record", J.field_map("doc"))
 
 
-def fold_records(records: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One patch per key: the document that the key's records would make of an empty one."""
+def fold_records(records: DataFrame, key: Sequence[str], few_records: int = FEW_RECORDS) -> DataFrame:
+    """One patch per key: the document that the key's records would make of an empty one.
+
+    Only a key whose records have many sets of field names costs a row per field. The patch is the same either way.
+    """
+    is_few = F.count("*").over(Window.partitionBy(*key)) <= few_records
+    last = _last_records(records, key).withColumn("is_few", is_few)
+    return _fold_whole(last.where("is_few"), key).unionByName(_fold_by_field(last.where("NOT is_few"), key))
+
+
+def _fold_whole(records: DataFrame, key: Sequence[str]) -> DataFrame:
+    def last_value(name: Column) -> Column:
+        having = F.filter("records", lambda own: F.map_contains_key(own["record"], name))
+        return F.transform(
+            having, lambda own: F.struct(own["record"][name].alias("value"), own["order"].alias("order"))
+        )[0]
+
+    newest_first = F.array_sort(
+        F.collect_list(F.struct("order", "last.*")),
+        lambda one, other: (one["order"] < other["order"]).cast("int") - (one["order"] > other["order"]).cast("int"),
+    )
+    gathered = records.groupBy(*key).agg(newest_first.alias("records"), F.min("first").alias("first_record"))
+    names = F.sort_array(F.array_distinct(F.flatten(F.transform("records", lambda own: F.map_keys(own["record"])))))
+    fields = gathered.withColumn("names", names).withColumn("fields", F.transform("names", last_value))
+    newest = F.col("records")[0]
+    return fields.select(
+        *key,
+        F.to_json(F.map_from_arrays("names", "fields.value")).alias("doc"),
+        F.map_from_arrays("names", "fields.order").alias("field_orders"),
+        "first_record",
+        newest["order"].alias("last_record"),
+        *(newest[name].alias(name) for name in ("airport", "source")),
+        newest["order"]["collected_at"].alias("collected_at"),
+    )
+
 
+def _fold_by_field(records: DataFrame, key: Sequence[str]) -> DataFrame:
     def by_name(value: str) -> Column:
         return F.map_from_entries(F.collect_list(F.when(F.col("name").isNotNull(), F.struct("name", value))))
 
     # What is gathered per key is one value for each field of its document.
-    patches = _last_values(_last_records(records, key), key).groupBy(*key).agg(
+    patches = _last_values(records, key).groupBy(*key).agg(
         F.to_json(by_name("last.value")).alias("doc"),
         by_name("order").alias("field_orders"),
         F.min("first").alias("first_record"),
@@ -85,7 +122,7 @@ def _last_values(records: DataFrame, key: Sequence[str]) -> DataFrame:
     One more row, without a name, carries the last record's lineage. It also keeps a record that has no fields.
     """
     fields_and_one_more = F.array_append(F.map_entries("last.record"), None)
-    entries = records.repartition(*key).withColumn("entry", F.explode(fields_and_one_more))
+    entries = records.withColumn("entry", F.explode(fields_and_one_more))
     origin = F.when(F.col("entry").isNull(), F.struct("last.airport", "last.source")).alias("origin")
     values = entries.withColumns({"name": F.col("entry.key"), "last": F.struct("entry.value", origin)})
     return _latest(values, *key, "name")
