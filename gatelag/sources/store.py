@@ -10,12 +10,13 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from gatelag.functions.frames import join_null_safe, literal_rows, union_all
+from gatelag.functions.frames import join_null_safe, literal_rows, sift, union_all
 from gatelag.functions.times import utc_date
 from gatelag.session import configure
 from gatelag.sources.datasets import table_path
@@ -29,6 +30,9 @@ DEFAULT_PERIOD = "day"
 # `Store.compact` rewrites a period that has been written to this often as one folder.
 MAX_FOLDERS_PER_PERIOD = 48
 
+# Every row of a scan is compared with all of its ranges, so `Store.matching` reads this many periods in one.
+PERIODS_PER_SCAN = 12
+
 Periods = Collection[str] | None
 
 
@@ -62,7 +66,7 @@ class Table:
         return F.col(self.dated_by) if isinstance(self.dated_by, str) else self.dated_by()
 
 
-def _within(name: str, data_type: DataType, ranges: list[Row]) -> Column:
+def _within(name: str, data_type: DataType, ranges: Sequence[Row]) -> Column:
     """Whether a column is null or in one of the ranges. The terms form a balanced tree, so there may be many."""
     if len(ranges) > 1:
         half = len(ranges) // 2
@@ -183,12 +187,20 @@ class Store:
         ranges = rows.groupBy(self.period_of(table).alias("period")).agg(*bounds).collect()
         periods = {row.period for row in ranges}
         parts = [part for part in self._parts(table) if part["period"] in periods]
-        stored = self._scan(table, parts)
-        if has_updates := any(part["updates"] for part in parts):
-            stored = stored.withColumn("_file", F.col("_metadata.file_path"))
-        if table.sort_column in key:
-            stored = stored.where(_within(table.sort_column, stored.schema[table.sort_column].dataType, ranges))
-        found = join_null_safe(stored.withColumns(derived), wanted, key, "left_semi").drop(*derived)
+        has_updates = any(part["updates"] for part in parts)
+
+        def scan(own: Sequence[Row]) -> DataFrame:
+            own_periods = {row.period for row in own}
+            scanned = self._scan(table, (part for part in parts if part["period"] in own_periods))
+            if has_updates:
+                scanned = scanned.withColumn("_file", F.col("_metadata.file_path"))
+            if table.sort_column in key:
+                scanned = scanned.where(_within(table.sort_column, scanned.schema[table.sort_column].dataType, own))
+            return scanned
+
+        is_ranged = table.sort_column in key and ranges
+        stored = union_all(map(scan, batched(sorted(ranges), PERIODS_PER_SCAN) if is_ranged else [ranges]))
+        found = join_null_safe(sift(stored.withColumns(derived), wanted, key), wanted, key, "left_semi").drop(*derived)
         if not has_updates:
             return found
         age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_file")))

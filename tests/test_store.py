@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from gatelag.functions import frames
 from gatelag.plans.load import create_warehouse
 from gatelag.running import Retries, RunInProgress, only_run
 from gatelag.sources.files import OwnFolder
@@ -27,6 +28,28 @@ def statuses(rows):
     return values(rows, "delay_id", "status")
 
 
+@pytest.mark.parametrize("words", [1, frames.SIEVE_WORDS])
+def test_sifting_loses_no_wanted_row_however_full_the_sieve(spark, monkeypatch, words):
+    for name, value in {"SMALLEST_SIFTED_BYTES": 0, "SIFTED_PER_KEY_BYTE": 0, "SIEVE_WORDS": words}.items():
+        monkeypatch.setattr(frames, name, value)
+    stored = spark.range(5000).selectExpr("id", "nullif(id, 0) AS key")
+    wanted = stored.where("id % 250 = 0").selectExpr("int(key) AS key")
+    passed = [row.id for row in frames.sift(stored, wanted.union(wanted), ["key"]).collect()]
+    assert set(range(0, 5000, 250)) <= set(passed) and len(passed) == len(set(passed)) < (2500 if words == 1 else 25)
+
+
+def test_a_lookup_over_many_days_sifts_the_rows_and_compares_each_with_few_ranges(spark, tmp_path, monkeypatch):
+    for name in ("SMALLEST_SIFTED_BYTES", "SIFTED_PER_KEY_BYTE"):
+        monkeypatch.setattr(frames, name, 0)
+    store = Store(spark, tmp_path)
+    store.append(FLIGHT_DELAYS, facts(spark, *((n, "old", n / 2) for n in range(60))))
+    store.upsert(FLIGHT_DELAYS, facts(spark, (40, "new", 20)))
+    found = store.matching(FLIGHT_DELAYS, facts(spark, *((None, None, day) for day in range(30))), ["dep_time_utc"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 3 and "bit_or" in plan
+    assert statuses(found) == [(n, "new" if n == 40 else "old") for n in range(0, 60, 2)]
+
+
 def test_changes_appear_only_with_their_commit(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.append(FLIGHT_DELAYS, facts(spark, (1, "a", 0)))
