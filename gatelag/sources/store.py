@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from gatelag.functions.frames import join_null_safe, literal_rows, sift, union_all
+from gatelag.functions.frames import join_null_safe, literal_rows, sift, union_all, without_keys
 from gatelag.functions.times import utc_date
 from gatelag.session import configure
 from gatelag.sources.datasets import table_path
@@ -136,7 +136,7 @@ class Store:
         updates = updates.withColumn("_file", F.col("_metadata.file_path"))
         newest = updates.groupBy(*table.key).agg(F.max("_file").alias("_file"))
         current = updates.join(newest, [*table.key, "_file"], "left_semi").drop("_file")
-        return union_all([settled, older.join(updates, list(table.key), "left_anti"), current])
+        return union_all([settled, without_keys(older, updates, table.key), current])
 
     def write_count(self, table: Table) -> int:
         return self._state["tables"][table.name]["writes"] if self.has(table) else 0
@@ -317,6 +317,6 @@ class Store:
         rows = rows.hint("rebalance", "period") if table.dated_by else rows.hint("rebalance")
         if table.sort_column:
             rows = rows.sortWithinPartitions("period", table.sort_column)
-        rows.write.partitionBy("period").parquet(target.uri)
+        rows.write.partitionBy("period").parquet(target.uri, compression="zstd")
         names = [name for name in target.modification_times() if name.startswith("period=")]
         return {name.removeprefix("period="): f"{path}/{name}" for name in names}

@@ -50,6 +50,19 @@ def test_a_lookup_over_many_days_sifts_the_rows_and_compares_each_with_few_range
     assert statuses(found) == [(n, "new" if n == 40 else "old") for n in range(0, 60, 2)]
 
 
+@pytest.mark.parametrize("words", [1, frames.SIEVE_WORDS])
+def test_rows_without_an_update_bypass_the_join(spark, tmp_path, monkeypatch, words):
+    for name, value in {"SMALLEST_SIFTED_BYTES": 0, "SIFTED_PER_KEY_BYTE": 0, "SIEVE_WORDS": words}.items():
+        monkeypatch.setattr(frames, name, value)
+    store, ids = Store(spark, tmp_path), [None, 1, *range(1, 300)]
+    store.append(FLIGHT_DELAYS, facts(spark, *((n, "old", 0) for n in ids)))
+    store.upsert(FLIGHT_DELAYS, facts(spark, *((n, "new", 0) for n in range(10, 300, 10))))
+    found = store.read(FLIGHT_DELAYS)
+    assert "bit_or" in found._jdf.queryExecution().executedPlan().toString()
+    assert all(path.endswith(".zstd.parquet") for path in found.inputFiles())
+    assert statuses(found) == [(n, "new" if n in range(10, 300, 10) else "old") for n in ids]
+
+
 def test_changes_appear_only_with_their_commit(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.append(FLIGHT_DELAYS, facts(spark, (1, "a", 0)))
